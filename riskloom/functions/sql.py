@@ -7,7 +7,7 @@ objects, each of which costs a call into the JVM, and yields the same plan.
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral
 
 INFINITY = "double('Infinity')"
@@ -55,6 +55,14 @@ def only_if(condition: str, expression: str) -> str:
     return f"CASE WHEN {condition} THEN {expression} END"
 
 
+def added(terms: Sequence[str]) -> str:
+    """The sum of doubles, bracketed in halves so that thousands of terms do not nest deeply."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0D"
+    half = len(terms) // 2
+    return f"({added(terms[:half])} + {added(terms[half:])})"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     """A quotient in doubles that is 0 where it is undefined."""
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"

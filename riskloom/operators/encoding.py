@@ -5,12 +5,13 @@ encoders keep theirs in a table and join it, so a column may have any number of
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import flag, literal, mapped, one_of, only_if, quoted, texts_where
-from riskloom.operators.frames import aggregate, collect_bounded, derive, melt, pick, sized_for_join
+from riskloom.operators.frames import aggregate, collect_bounded, derive, melt, pick
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
 from riskloom.runtime import checkpoint
 from riskloom.schema import LABEL, text_columns
@@ -28,12 +29,12 @@ def _levels(frame: DataFrame, columns: Sequence[str], null_level: str | None, *k
     return cells.where("level IS NOT NULL")
 
 
-def _look_up(frame: DataFrame, table: DataFrame, column: str, keys: dict[str, str], value: str) -> DataFrame:
+def _look_up(frame: DataFrame, lookup: Lookup, column: str, keys: dict[str, str], value: str) -> DataFrame:
     """Add `_found`: the `value` of the table's line for this column whose keys equal the expressions."""
-    lines = table.where(f"feature = {literal(column)}")
+    lines = lookup.table.where(f"feature = {literal(column)}")
     lines = pick(lines, **{f"_{key}": key for key in keys}, _found=value)
     sought = {f"_{key}": sql for key, sql in keys.items()}
-    return derive(frame, **sought).join(lines, list(sought), "left").drop(*sought)
+    return replace(lookup, table=lines).join_to(derive(frame, **sought), list(sought), "left").drop(*sought)
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,11 @@ class OneHotEncoder:
             entries.append((one_of(level, self._kept(column)), f"concat({literal(column + '=')}, {level})"))
         return texts_where(entries)
 
+    def listed_from_columns(self) -> str:
+        """The same list as `active_dummies`, for a table that holds the `dummy_columns` instead of the levels."""
+        named = sorted(zip(self.dummies(), self.dummy_columns()))
+        return texts_where((f"{quoted(column)} = 1", literal(name)) for name, column in named)
+
     def unseen_levels(self) -> str:
         """An expression for how many of the row's levels did not occur in fitting."""
         seen = (one_of(_level(column, self.null_level), levels) for column, levels in self.levels.items())
@@ -102,10 +108,10 @@ class OneHotEncoder:
 class LevelEncoder:
     """Label-free numbers for levels: their rank in sorted order, or their share of the rows.
 
-    `table` has the columns feature, level, code and share.
+    `lookup` has the columns feature, level, code and share.
     """
 
-    table: DataFrame
+    lookup: Lookup
     usual_codes: dict[str, int]
 
     @classmethod
@@ -117,12 +123,12 @@ class LevelEncoder:
         ranked = running_totals(counts, ["feature"], ["number", "level"], place="1", rows="n")
         table = checkpoint(pick(ranked, "feature", "level", code="int(place - 1)", share="n / rows_total"))
         usual = dict(aggregate(table, ["feature"], code="min_by(code, struct(-share, code))").collect())
-        return cls(sized_for_join(table), {name: usual.get(name, -1) for name in columns})
+        return cls(Lookup.of(table), {name: usual.get(name, -1) for name in columns})
 
     def with_codes(self, frame: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
         """Code levels from 0. A null counts as the most frequent level, and unseen levels get -1."""
         for name in columns:
-            found = _look_up(frame, self.table, name, {"level": _level(name, None)}, "code")
+            found = _look_up(frame, self.lookup, name, {"level": _level(name, None)}, "code")
             code = f"IF({quoted(name)} IS NULL, {self.usual_codes[name]}, coalesce(_found, -1))"
             frame = derive(found, **{name + suffix: code}).drop("_found")
         return frame
@@ -130,7 +136,7 @@ class LevelEncoder:
     def with_frequencies(self, frame: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
         """Give each level its share of the fitted non-null values, 0 if it is unseen."""
         for name in columns:
-            found = _look_up(frame, self.table, name, {"level": _level(name, None)}, "share")
+            found = _look_up(frame, self.lookup, name, {"level": _level(name, None)}, "share")
             frame = derive(found, **{name + suffix: "coalesce(_found, 0D)"}).drop("_found")
         return frame
 
@@ -139,11 +145,11 @@ class LevelEncoder:
 class TargetEncoder:
     """Replaces a level by its default rate. Unseen levels get the overall rate, `prior`.
 
-    `table` has the columns feature, level, fold and rate. Fold 0 holds the rates of all fitted rows,
+    `lookup` has the columns feature, level, fold and rate. Fold 0 holds the rates of all fitted rows,
     and any other fold those of the rows outside it.
     """
 
-    table: DataFrame
+    lookup: Lookup
     columns: list[str]
     prior: float
     null_level: str | None = MISSING_LEVEL
@@ -177,12 +183,12 @@ class TargetEncoder:
         weight = "try_divide(n * p * (1 - p), n * p * (1 - p) + m * (1 - m))" if smooth else "1D"
         rate = f"coalesce({weight} * m + (1 - {weight}) * p, p)"
         table = checkpoint(pick(rates, "feature", "level", "fold", rate=rate))
-        return cls(sized_for_join(table), list(columns), priors[0], null_level)
+        return cls(Lookup.of(table), list(columns), priors[0], null_level)
 
     def transform(self, frame: DataFrame, fold: str = "0") -> DataFrame:
         """Replace the fitted columns. Rows with a fold get rates that their own label took no part in."""
         for name in self.columns:
             keys = {"level": _level(name, self.null_level), "fold": f"coalesce({fold}, 0)"}
-            found = _look_up(frame, self.table, name, keys, "rate")
+            found = _look_up(frame, self.lookup, name, keys, "rate")
             frame = derive(found, **{name: f"coalesce(_found, {literal(self.prior)})"}).drop("_found")
         return frame

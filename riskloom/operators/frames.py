@@ -1,6 +1,7 @@
 """Shorthands for wide projections, named aggregates and small tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -11,9 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import quoted
-from riskloom.schema import text_columns
-
-BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
@@ -43,13 +41,13 @@ def totals(frame: DataFrame, expressions: Mapping[Any, str]) -> dict[Any, Any]:
     return dict(zip(expressions, row))
 
 
-def first_by(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """Keep each group's row that is least by the SQL expressions in `order`.
+def last_by(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Keep each group's row that is greatest by the SQL expressions in `order`.
 
     Unlike a ranking window this is reduced inside every task first, so a huge group is harmless.
     """
     others = ", ".join(quoted(name) for name in frame.columns if name not in keys)
-    winners = aggregate(frame, keys, _row=f"min_by(struct({others}), struct({', '.join(order)}))")
+    winners = aggregate(frame, keys, _row=f"max_by(struct({others}), struct({', '.join(order)}))")
     return winners.select(*keys, "_row.*")
 
 
@@ -69,6 +67,17 @@ def melt(
     return frame.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), name, value)
 
 
+def per_feature(
+    frame: DataFrame, columns: Sequence[str] | Mapping[str, str], keep: Sequence[str] = (), **expressions: str
+) -> DataFrame:
+    """Compute SQL aggregates over each column's non-null cells, which they see as `value`.
+
+    Every column gets a line under its name in `feature`; that of a column without values holds nulls.
+    """
+    found = aggregate(melt(frame, columns, keep).where("value IS NOT NULL"), ["feature"], **expressions)
+    return small_frame(frame.sparkSession, zip(columns), "feature string").join(found, "feature", "left")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Make a table from a few local rows. Through Arrow it needs no job, and Spark knows its size."""
     struct = StructType.fromDDL(schema)
@@ -89,17 +98,9 @@ def as_dicts(report: DataFrame) -> list[dict[str, Any]]:
     return collect_bounded(report, 10**6, "lines in a report")
 
 
-def sized_for_join(stored: DataFrame) -> DataFrame:
-    """Measure a stored lookup table and mark it for a broadcast join only if it is small.
-
-    Beyond `spark.riskloom.broadcastBytes` both sides are shuffled, and adaptive execution splits
-    the partitions of hot keys.
-    """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(stored)]
-    row_bytes = " + ".join([str(16 * len(stored.columns)), *texts])
-    size = totals(stored, {"bytes": f"coalesce(sum({row_bytes}), 0)"})["bytes"]
-    return stored.hint("broadcast" if size <= limit else "merge")
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables that have the same columns."""
+    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

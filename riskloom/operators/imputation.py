@@ -37,6 +37,7 @@ GAP_FLAGS = (
 )
 # The share of nulls, in percent, that separates stray gaps from gaps that carry meaning.
 STRAY_GAPS_PCT = 5
+UNKNOWN_LEVEL = "Unknown"
 
 _IDLE = one_of("client_income_type", IDLE_INCOME_TYPES)
 
@@ -170,7 +171,7 @@ class MedianImputer:
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
         """Fill the gaps and list the row's often-missing columns that had one in `missing_flags`."""
-        fills = self.medians | dict.fromkeys(CATEGORIES, "Unknown")
+        fills = self.medians | dict.fromkeys(CATEGORIES, UNKNOWN_LEVEL)
         return derive(
             cleaned,
             **{name: f"coalesce({name}, {literal(value)})" for name, value in fills.items()},

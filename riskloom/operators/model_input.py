@@ -6,7 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.encoding import LevelEncoder, OneHotEncoder, TargetEncoder
-from riskloom.operators.frames import derive, sized_for_join
+from riskloom.operators.frames import derive
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.preparation import PREPARED_FEATURES
 from riskloom.operators.scaling import Scale, Standardizer
 from riskloom.runtime import concurrently
@@ -66,7 +67,7 @@ class FeatureEncoder:
         return dict(zip(columns, [*self.one_hot.dummies(), *self.numbers]))
 
     def transform(self, prepared: DataFrame, fold: str = "0") -> DataFrame:
-        """Encode the features in place and append the dummies, as columns and as the list `dummies`.
+        """Encode the features in place and append the dummies.
 
         Name the `fold` column when the table holds the rows that the encoder was fitted on.
         """
@@ -74,12 +75,12 @@ class FeatureEncoder:
             prepared = self.target.transform(prepared, fold)
         if self.ordinal:
             prepared = self.ordinal.with_codes(prepared, list(self.ordinal.usual_codes))
-        scaled = self.standardizer.transform(prepared)
-        return derive(scaled, dummies=self.one_hot.active_dummies(), **self.one_hot.dummy_columns())
+        codes = {name: f"double({name})" for name in ORDINAL_COLUMNS if name in self.features}
+        return derive(self.standardizer.transform(prepared), **codes, **self.one_hot.dummy_columns())
 
     def save(self, output: Output) -> None:
         parts = {"target_rates": self.target, "level_codes": self.ordinal}
-        output.section("encoders").write_all(**{name: part.table for name, part in parts.items() if part})
+        output.section("encoders").write_all(**{name: part.lookup.table for name, part in parts.items() if part})
         settings = {
             "features": self.features,
             "one_hot": asdict(self.one_hot),
@@ -93,8 +94,8 @@ class FeatureEncoder:
     def load(cls, output: Output) -> "FeatureEncoder":
         saved = output.read_json("encoders/settings")
 
-        def table(name: str) -> DataFrame:
-            return sized_for_join(output.read(f"encoders/{name}"))
+        def table(name: str) -> Lookup:
+            return Lookup.of(output.read(f"encoders/{name}"))
 
         return cls(
             saved["features"],

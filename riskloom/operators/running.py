@@ -63,3 +63,8 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def report_rank(order: str) -> str:
     """Number the rows of a report that has one line per feature or model."""
     return f"row_number() OVER (ORDER BY {order})"
+
+
+def in_order(column: str) -> str:
+    """An aggregate that lists a column of `top_rows` by place."""
+    return f"sort_array(collect_list(struct(place, {column}))).{column}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import flag, literal, only_if, percent
 from riskloom.operators.distributions import Distributions, order_statistics
-from riskloom.operators.frames import aggregate, derive, pick, totals
+from riskloom.operators.frames import aggregate, as_dicts, derive, pick, totals
 from riskloom.schema import ID, LABEL
 
 SEED = 42
@@ -84,6 +84,12 @@ def split_columns(
     return {"split": f"IF({part} = 0, 'test', 'train')", "fold": f"nullif({part}, 0)"}
 
 
+def side_sizes(divided: DataFrame) -> dict[str, dict]:
+    """The rows, defaults and default share of each side of a split."""
+    sides = aggregate(divided, ["split"], rows="count(*)", defaults=f"sum({LABEL})", default_share=f"avg({LABEL})")
+    return {line.pop("split"): line for line in as_dicts(sides)}
+
+
 def exact_sample(frame: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Draw `size` rows uniformly without replacement, numbered by rising id in `sample_no`."""
     drawn = draw("sample", seed)

@@ -1,5 +1,8 @@
 """Small-file access on any file system that Spark can read: local, HDFS or an object store."""
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,16 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when one of the files is added, dropped or rewritten."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        system, location = _locate(spark, path)
+        status = system.getFileStatus(location)
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new UTF-8 file. An existing file is never replaced."""
     system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -103,6 +103,15 @@ def find_published(spark: SparkSession, output_dir: str) -> Output | None:
     return None
 
 
+def publish_once(spark: SparkSession, output_dir: str, write: Callable[[Output], Any]) -> Output:
+    """The newest complete version in an output folder, which `write` is asked to fill only if there is none."""
+    if finished := find_published(spark, output_dir):
+        return finished
+    with publishing(spark, output_dir) as output:
+        write(output)
+    return output
+
+
 def published(spark: SparkSession, output_dir: str) -> Output:
     """The newest complete version in an output folder."""
     output = find_published(spark, output_dir)
