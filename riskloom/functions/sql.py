@@ -63,6 +63,11 @@ def added(terms: Sequence[str]) -> str:
     return f"({added(terms[:half])} + {added(terms[half:])})"
 
 
+def steady_mean(expression: str) -> str:
+    """An aggregate for the mean that has no rounding error when all values are equal."""
+    return f"IF(min({expression}) = max({expression}), min({expression}), avg({expression}))"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     """A quotient in doubles that is 0 where it is undefined."""
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"

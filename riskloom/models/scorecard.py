@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskloom.functions.metrics import DECISION
-from riskloom.functions.sql import added, flag, literal
+from riskloom.functions.sql import added, flag, literal, steady_mean
 from riskloom.operators.frames import aggregate, collect_bounded, derive, melt, small_frame
 from riskloom.schema import CATEGORIES, NUMERIC_ATTRIBUTES
 
@@ -67,7 +67,8 @@ class Scorecard:
         def means(frame: DataFrame, series: dict[str, str]) -> dict[str, tuple[float, float]]:
             found = dict.fromkeys(series, (None, None))
             if series:
-                averages = aggregate(melt(frame, series), ["feature"], plain="avg(value)", size="avg(abs(value))")
+                cells = melt(frame, series)
+                averages = aggregate(cells, ["feature"], plain=steady_mean("value"), size="avg(abs(value))")
                 found.update((key, (plain, size)) for key, plain, size in averages.collect())
             return found
 
