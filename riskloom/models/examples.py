@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import doubles
 from riskloom.models.learners import held_back
-from riskloom.operators.frames import aggregate, derive, pick
-from riskloom.operators.model_input import MODEL_FEATURES, FeatureEncoder
-from riskloom.operators.sampling import SEED, ClassCounts, split_columns
+from riskloom.operators.frames import derive, pick
+from riskloom.operators.model_input import FeatureEncoder
+from riskloom.operators.sampling import SEED, ClassCounts, side_sizes
 from riskloom.runtime import checkpoint
 from riskloom.schema import ID, LABEL
 
@@ -19,15 +19,6 @@ _FEWEST_ROWS_PER_TASK = 12_000
 _MOST_ROWS_PER_TASK = 250_000
 
 
-def split_and_encode(
-    prepared: DataFrame, features: Sequence[str] = MODEL_FEATURES, seed: int = SEED
-) -> tuple[DataFrame, FeatureEncoder]:
-    """Add `split` and `fold`, fit the encoders on the training rows and encode both sides."""
-    divided = checkpoint(pick(prepared, ID, LABEL, *features, **split_columns(prepared, seed=seed)))
-    encoder = FeatureEncoder.fit(divided.where("split = 'train'"), features)
-    return encoder.transform(divided, fold="fold"), encoder
-
-
 def laid_out(rows: DataFrame, count: int) -> DataFrame:
     """Store rows in an order that follows from their ids, on which seeded fits are repeatable."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -50,11 +41,10 @@ class Examples:
 
     @classmethod
     def of(cls, encoded: DataFrame, encoder: FeatureEncoder, seed: int = SEED) -> "Examples":
-        """Pack the result of `split_and_encode`."""
-        points = checkpoint(pick(encoded, ID, "split", "fold", LABEL, point=doubles(encoder.names)))
-        sides = aggregate(points, ["split"], rows="count(*)", defaults=f"sum({LABEL})").collect()
+        """Pack the result of `encode_sides`."""
         counts = dict.fromkeys(("train", "test"), ClassCounts(0, 0))
-        counts.update((side, ClassCounts(rows, defaults)) for side, rows, defaults in sides)
+        counts.update((side, ClassCounts(size["rows"], size["defaults"])) for side, size in side_sizes(encoded).items())
+        points = pick(encoded, ID, "split", "fold", LABEL, point=doubles(encoder.names))
         table = laid_out(points, sum(side.rows for side in counts.values()))
         return cls(table, list(encoder.names.values()), list(encoder.names), counts, seed)
 
@@ -77,12 +67,15 @@ class Examples:
         )
 
     def with_synthetic(self, synthetic: DataFrame, count: int) -> DataFrame:
-        """The training rows plus the first `count` synthetic defaults, each held back if its base is."""
+        """The training rows plus the first `count` synthetic defaults.
+
+        Boosting leaves out the synthetic rows whose base it holds back, or they would give those rows away.
+        """
         made = pick(
             synthetic.where(f"sample_no <= {count}"),
             "point",
             **{ID: "-sample_no", LABEL: "1"},
-            held_back=held_back(self.seed, "base_id"),
+            held_back=f"IF({held_back(self.seed, 'base_id')}, NULL, false)",
         )
         both = pick(self.train, ID, LABEL, "point", held_back=held_back(self.seed)).unionByName(made)
         return laid_out(both, self.counts["train"].rows + count)

@@ -5,6 +5,8 @@ Learners read tables with an id, the label and the features as one array of doub
 
 import math
 import time
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,6 +26,10 @@ from riskloom.sources.outputs import Output
 
 _MODEL_CLASSES = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
+# The held-back rows are too few to judge the first rounds, which are always worth keeping.
+_FEWEST_ROUNDS = 3
+_ROUNDS_PER_CHECKPOINT = 10
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -128,37 +134,57 @@ class Boosting:
     def fit(self, train: DataFrame, seed: int = SEED) -> Classifier:
         """Fit until `patience` trees in a row have not raised the watched area by over `least_gain`.
 
-        The rows marked in the column `held_back` are only watched; without that column a tenth is drawn.
+        Rows are fitted where the column `held_back` is false and watched where it is true. Without that
+        column a tenth of them is drawn for watching.
         """
         started = time.monotonic()
         if "held_back" not in train.columns:
             train = derive(train, held_back=held_back(seed))
         counts = _class_counts(train.where("NOT held_back"))
-        default_weight = self.default_weight or counts.others / counts.defaults
-        prior = math.log(default_weight * counts.defaults / counts.others)
         rows = pick(_with_vector(train), "features", LABEL, "held_back", margin="0D")
 
-        forests, grown = [], 0
-        best_area, best_rounds, gained_at = -math.inf, 0, 0
-        while grown < self.most_trees and grown - gained_at < self.patience:
-            trees = min(self.trees_per_round, self.most_trees - grown)
-            step = trees * self.learning_rate
-            # The first round starts from the prior log-odds and carries them in its leaves.
-            targets = _newton_targets(rows, default_weight, 0.0 if forests else prior, step)
-            forests.append(self._grower(trees, counts.rows, seed + len(forests)).fit(targets))
-            advanced = derive(forests[-1].transform(rows), margin=f"margin + {literal(step)} * prediction")
-            rows = checkpoint(advanced.select(rows.columns))
-            grown += trees
-
-            area = _areas(rows.where("held_back")).get(self.watched, 0.0)
-            if area > best_area + self.least_gain:
-                gained_at = grown
-            if area > best_area:
-                best_area, best_rounds = area, len(forests)
+        forests, best_area, best_rounds, gained_at = [], -math.inf, None, 0
+        with closing(self._rounds(rows, counts, seed)) as rounds:
+            for forest, advanced in rounds:
+                forests.append(forest)
+                if len(forests) < _FEWEST_ROUNDS:
+                    continue
+                area = _areas(advanced.where("held_back")).get(self.watched, 0.0)
+                if area > best_area + self.least_gain:
+                    gained_at = len(forests)
+                if area > best_area:
+                    best_area, best_rounds = area, len(forests)
+                if (len(forests) - gained_at) * self.trees_per_round >= self.patience:
+                    break
 
         model = _as_one_model(train.sparkSession, forests[:best_rounds], self.learning_rate)
         return Classifier(model, {"trees": model.getNumTrees, "seconds": time.monotonic() - started})
 
+    def _rounds(
+        self, rows: DataFrame, counts: ClassCounts, seed: int
+    ) -> Iterator[tuple[RandomForestRegressionModel, DataFrame]]:
+        """Grow one round of trees after another; give each with the rows and their `margin` after it."""
+        default_weight = self.default_weight or counts.others / counts.defaults
+        prior = math.log(default_weight * counts.defaults / counts.others)
+        cached = [rows.persist()]
+        try:
+            for round_no, grown in enumerate(range(0, self.most_trees, self.trees_per_round), 1):
+                trees = min(self.trees_per_round, self.most_trees - grown)
+                step = trees * self.learning_rate
+                # The first round starts from the prior log-odds and carries them in its leaves.
+                targets = _newton_targets(rows, default_weight, 0.0 if grown else prior, step)
+                forest = self._grower(trees, counts.rows, seed + round_no).fit(targets)
+                while len(cached) > 1:
+                    cached.pop(0).unpersist()
+                moved = derive(forest.transform(rows), margin=f"margin + {literal(step)} * prediction")
+                rows = moved.select(rows.columns)
+                rows = checkpoint(rows) if round_no % _ROUNDS_PER_CHECKPOINT == 0 else rows
+                cached.append(rows.persist())
+                yield forest, rows
+        finally:
+            for frame in cached:
+                frame.unpersist()
+
     def _grower(self, trees: int, rows: int, seed: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             labelCol="target",

@@ -162,12 +162,13 @@ def order_statistics(
             return found
         ranges = small_frame(
             frame.sparkSession,
-            wide[["feature", "coarse", "low", "high"]].itertuples(index=False),
-            f"feature string, coarse bigint, start {kind}, stop {kind}",
+            wide[["feature", "coarse", "low", "high", "rows"]].itertuples(index=False),
+            f"feature string, coarse bigint, start {kind}, stop {kind}, held bigint",
         )
         parts = max(2, min(_MOST_PARTS, _MOST_BUCKETS_PER_PASS // len(wide)))
-        inside = values.join(F.broadcast(ranges), ["feature", "coarse"]).where("value BETWEEN start AND stop")
-        inside = derive(inside, part=f"floor((value - start) / (stop - start) * {parts})")
+        inside = values.join(F.broadcast(ranges), ["feature", "coarse"]).where("value >= start AND value <= stop")
+        # A bucket that has no more rows than it may have parts is taken apart into its values.
+        inside = derive(inside, part=f"IF(held <= {parts}, value, floor((value - start) / (stop - start) * {parts}))")
         finer = _summaries(inside, ["feature", "coarse", "start", "part"]).to_pandas()
         buckets = pd.concat([buckets.drop(wide.index), finer[buckets.columns]])
 

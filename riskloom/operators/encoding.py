@@ -24,8 +24,8 @@ def _level(column: str, null_level: str | None) -> str:
     return f"coalesce(string({quoted(column)}), {literal(null_level)})"
 
 
-def _levels(frame: DataFrame, columns: Sequence[str], null_level: str | None, *keep: str) -> DataFrame:
-    cells = melt(frame, {name: _level(name, null_level) for name in columns}, keep, value="level")
+def _levels(frame: DataFrame, columns: Sequence[str], null_level: str | None) -> DataFrame:
+    cells = melt(frame, {name: _level(name, null_level) for name in columns}, value="level")
     return cells.where("level IS NOT NULL")
 
 
@@ -121,9 +121,9 @@ class LevelEncoder:
         counts = aggregate(_levels(frame, columns, None), ["feature", "level"], n="count(*)")
         counts = derive(counts, number=only_if(one_of("feature", sorted(numeric)), "double(level)"))
         ranked = running_totals(counts, ["feature"], ["number", "level"], place="1", rows="n")
-        table = checkpoint(pick(ranked, "feature", "level", code="int(place - 1)", share="n / rows_total"))
-        usual = dict(aggregate(table, ["feature"], code="min_by(code, struct(-share, code))").collect())
-        return cls(Lookup.of(table), {name: usual.get(name, -1) for name in columns})
+        codes = Lookup.of(pick(ranked, "feature", "level", code="int(place - 1)", share="n / rows_total"))
+        usual = dict(aggregate(codes.table, ["feature"], code="min_by(code, struct(-share, code))").collect())
+        return cls(codes, {name: usual.get(name, -1) for name in columns})
 
     def with_codes(self, frame: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
         """Code levels from 0. A null counts as the most frequent level, and unseen levels get -1."""
@@ -168,13 +168,14 @@ class TargetEncoder:
         Smoothing shrinks a level's rate towards the overall rate by an empirical Bayes weight, the
         more so the rarer the level is and the more its labels disagree.
         """
-        cells = _levels(derive(labelled, fold=fold), columns, null_level, "fold", LABEL)
+        levels = {name: _level(name, null_level) for name in columns}
+        cells = melt(derive(labelled, fold=fold), levels, keep=["fold", LABEL], value="level")
         own = checkpoint(aggregate(cells, ["feature", "level", "fold"], n="count(*)", d=f"sum({LABEL})"))
         whole = derive(aggregate(own, ["feature", "level"], n="sum(n)", d="sum(d)"), fold="0")
         others = {name: f"sum({name}) OVER (PARTITION BY feature, level) - {name}" for name in "nd"}
         counts = whole.unionByName(derive(own.where("fold > 0"), **others))
 
-        folds = aggregate(pick(labelled, LABEL, fold=fold), ["fold"], n="count(*)", d=f"sum({LABEL})").collect()
+        folds = aggregate(own.where(f"feature = {literal(columns[0])}"), ["fold"], n="sum(n)", d="sum(d)").collect()
         rows, defaults = sum(row.n for row in folds), sum(row.d for row in folds)
         priors = {row.fold: (defaults - row.d) / max(rows - row.n, 1) for row in folds}
         priors[0] = defaults / max(rows, 1)
@@ -182,8 +183,7 @@ class TargetEncoder:
         rates = derive(counts, p=mapped("fold", priors), m="try_divide(d, n)")
         weight = "try_divide(n * p * (1 - p), n * p * (1 - p) + m * (1 - m))" if smooth else "1D"
         rate = f"coalesce({weight} * m + (1 - {weight}) * p, p)"
-        table = checkpoint(pick(rates, "feature", "level", "fold", rate=rate))
-        return cls(Lookup.of(table), list(columns), priors[0], null_level)
+        return cls(Lookup.of(pick(rates, "feature", "level", "fold", rate=rate)), list(columns), priors[0], null_level)
 
     def transform(self, frame: DataFrame, fold: str = "0") -> DataFrame:
         """Replace the fitted columns. Rows with a fold get rates that their own label took no part in."""

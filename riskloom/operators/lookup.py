@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from riskloom.functions.sql import one_of, quoted
 from riskloom.operators.frames import derive, pick, totals
+from riskloom.runtime import checkpoint
 from riskloom.schema import ID
 
 BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
@@ -25,15 +26,16 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, stored: DataFrame) -> "Lookup":
-        """Measure a stored table against `spark.riskloom.broadcastBytes`."""
-        limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Store a table and measure it against `spark.riskloom.broadcastBytes`."""
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
         lengths = [
             f"coalesce(octet_length(string({quoted(field.name)})), 0)"
-            for field in stored.schema
+            for field in table.schema
             if not isinstance(field.dataType, NumericType)
         ]
-        row_bytes = " + ".join([str(16 * len(stored.columns)), *lengths])
+        row_bytes = " + ".join([str(16 * len(table.columns)), *lengths])
+        stored = checkpoint(table)
         return cls(stored, totals(stored, {"bytes": f"coalesce(sum({row_bytes}), 0)"})["bytes"] <= limit)
 
     def join_to(self, frame: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = ID) -> DataFrame:

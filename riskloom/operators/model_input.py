@@ -6,11 +6,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.encoding import LevelEncoder, OneHotEncoder, TargetEncoder
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, pick
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.preparation import PREPARED_FEATURES
 from riskloom.operators.scaling import Scale, Standardizer
-from riskloom.runtime import concurrently
+from riskloom.runtime import checkpoint, concurrently
+from riskloom.schema import ID, LABEL
 from riskloom.sources.outputs import Output
 
 ONE_HOT_COLUMNS = (
@@ -104,3 +105,10 @@ class FeatureEncoder:
             saved["ordinal"] and LevelEncoder(table("level_codes"), saved["ordinal"]),
             Standardizer({name: Scale(*scale) for name, scale in saved["scales"].items()}),
         )
+
+
+def encode_sides(divided: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> tuple[DataFrame, FeatureEncoder]:
+    """Fit the encoders on the training side of prepared rows with a `split` and `fold`, and encode both sides."""
+    stored = checkpoint(pick(divided, ID, "split", "fold", *features, LABEL))
+    encoder = FeatureEncoder.fit(stored.where("split = 'train'"), features)
+    return encoder.transform(stored, fold="fold"), encoder

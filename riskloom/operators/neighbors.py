@@ -35,8 +35,10 @@ from riskloom.schema import ID
 NEIGHBORS = 5
 CELL_POINTS_SETTING = "spark.riskloom.cellPoints"
 
-# Bounds the broadcast centres to a few megabytes.
+# With fewer cells a point would visit nearly all of them. The upper limit bounds the broadcast centres.
+_FEWEST_CELLS = 12
 _MOST_CELLS = 2**14
+_MOST_TILE_POINTS = 2**13
 _MOST_TASKS = 2**18
 _RECALL_SAMPLE = 500
 _DISTANCES_AT_ONCE = 2**19
@@ -130,25 +132,25 @@ class _Cells:
     """Points filed under their nearest centre in the column `cell`."""
 
     points: DataFrame
-    centres: Broadcast
+    centres: Broadcast | None
     sizes: np.ndarray
     tile_points: int
 
     @classmethod
     def build(cls, points: DataFrame, rows: int, cell_points: int, seed: int) -> "_Cells":
-        cells = min(math.ceil(rows / cell_points), _MOST_CELLS)
+        context, tile_points = points.sparkSession.sparkContext, min(4 * cell_points, _MOST_TILE_POINTS)
+        cells = min(rows // cell_points, _MOST_CELLS)
+        if cells < _FEWEST_CELLS:
+            return cls(derive(points, cell="0"), None, np.array([rows]), tile_points // 2)
+        # A fixed layout of the sample, and rounding, make the centres the same in every run.
         sample = points.where(f"{uniform('centres', seed)} < {literal(64 * cells / rows)}")
-        if cells == 1:
-            centres = np.zeros((1, len(points.first()["point"])))
-        else:
-            # A fixed layout of the sample, and rounding, make the centres the same in every run.
-            laid_out = sample.repartition(math.ceil(cells / 128), ID).sortWithinPartitions(ID)
-            vectors = checkpoint(laid_out.select(array_to_vector("point").alias("features")))
-            centres = np.round(KMeans(k=cells, initMode="random", maxIter=6, seed=seed).fit(vectors).clusterCenters(), 4)
-        shared = points.sparkSession.sparkContext.broadcast(centres)
+        laid_out = sample.repartition(math.ceil(cells / 128), ID).sortWithinPartitions(ID)
+        vectors = checkpoint(laid_out.select(array_to_vector("point").alias("features")))
+        centres = np.round(KMeans(k=cells, initMode="random", maxIter=6, seed=seed).fit(vectors).clusterCenters(), 4)
+        shared = context.broadcast(centres)
         filed = checkpoint(points.mapInArrow(partial(_with_home, shared), f"{ID} long, point array<double>, cell int"))
         counts = dict(filed.groupBy("cell").count().collect())
-        return cls(filed, shared, np.array([counts.get(cell, 0) for cell in range(len(centres))]), 4 * cell_points)
+        return cls(filed, shared, np.array([counts.get(cell, 0) for cell in range(len(centres))]), tile_points)
 
     def _routed(self, points: DataFrame, router: partial) -> DataFrame:
         return checkpoint(points.mapInArrow(router, f"{points.schema.toDDL()}, cells array<int>"))
@@ -209,7 +211,7 @@ def _closest(found: DataFrame, count: int) -> DataFrame:
 def _neighbors_of_late_copies(points: DataFrame, first_copies: DataFrame, count: int) -> DataFrame:
     """A point with more than `count` earlier copies has the first of these as its neighbours."""
     crowds = aggregate(first_copies, ["point"], firsts=in_order(ID)).where(f"size(firsts) > {count}")
-    late = Lookup.of(checkpoint(crowds)).join_to(points, ["point"]).where(f"{ID} > firsts[{count}]")
+    late = Lookup.of(crowds).join_to(points, ["point"]).where(f"{ID} > firsts[{count}]")
     pairs = late.selectExpr(ID, f"posexplode(slice(firsts, 1, {count})) AS (at, neighbor_id)")
     return pick(pairs, ID, "neighbor_id", distance="0D", place="at + 1")
 

@@ -9,11 +9,11 @@ from riskloom.functions.metrics import STANDARD_COSTS
 from riskloom.models.examples import Examples
 from riskloom.models.learners import Classifier
 from riskloom.models.scorer import Scorer
-from riskloom.operators.frames import last_by, pick
+from riskloom.operators.frames import derive, last_by, pick
 from riskloom.operators.model_input import FeatureEncoder
 from riskloom.operators.preparation import BINARY_FEATURES, Preparer
 from riskloom.operators.quality import check_report, check_table
-from riskloom.operators.sampling import SEED
+from riskloom.operators.sampling import SEED, split_columns
 from riskloom.plans.encoding import write_encoded
 from riskloom.plans.ingestion import write_ingested
 from riskloom.plans.preparation import write_features
@@ -39,7 +39,7 @@ def _check_and_encode(selected: DataFrame, seed: int, output: Output) -> None:
     checks, _ = concurrently(
         output.spark,
         lambda: check_table(selected, kept, [name for name in BINARY_FEATURES if name in kept]),
-        lambda: write_encoded(selected, output, kept, seed),
+        lambda: write_encoded(derive(selected, **split_columns(selected, seed=seed)), output, kept),
     )
     output.write("checks", check_report(output.spark, checks))
     if failed := [check.check_name for check in checks if check.check_name in _BLOCKING_CHECKS and not check.passed]:

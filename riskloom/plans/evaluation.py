@@ -140,7 +140,7 @@ def monthly_recalibration(spark: SparkSession, data_dir: str, output_dir: str |
     """Recalibrate each model every month on all earlier outcomes, and measure what that gains."""
     keys = [*MODEL, "scored_month"]
     scored = checkpoint(_scored(spark, data_dir, scored_month=utc_month("scored_at")))
-    months = Lookup.of(checkpoint(scored.select(*keys).distinct()))
+    months = Lookup.of(scored.select(*keys).distinct())
     earlier = scored.withColumnRenamed("scored_month", "own_month")
     histories = months.join_to(earlier, MODEL).where("own_month < scored_month")
     with publishing(spark, output_dir) as output:

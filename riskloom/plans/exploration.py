@@ -13,6 +13,7 @@ from riskloom.plans.inputs import cleaned_loans, raw_loans
 from riskloom.runtime import concurrently
 from riskloom.schema import CATEGORIES, ID, MEASURES, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import publishing
+from riskloom.sources.tables import working_copy
 
 KEY_MEASURES = ("client_income", "credit_amount", "loan_annuity", "age_days", "employed_days")
 PREVIEW_ROWS = 5
@@ -21,7 +22,7 @@ PREVIEW_ROWS = 5
 def explore_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the profile of the loan book and return the default rate of every category level."""
     raw = raw_loans(spark, data_dir)
-    cleaned = clean(raw)
+    cleaned = working_copy(clean(raw))
     with publishing(spark, output_dir) as output:
         return concurrently(
             spark,

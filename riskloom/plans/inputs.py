@@ -1,18 +1,23 @@
 """The inputs that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.examples import Examples, split_and_encode
+from riskloom.models.examples import Examples
 from riskloom.operators.cleaning import clean
+from riskloom.operators.frames import derive
+from riskloom.operators.model_input import encode_sides
 from riskloom.operators.preparation import Preparer
-from riskloom.operators.sampling import SEED
-from riskloom.schema import APPLICATION_TYPES, ID, LABEL, require_columns
-from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, read_spread, read_table
+from riskloom.operators.sampling import SEED, split_columns
+from riskloom.runtime import concurrently
+from riskloom.schema import APPLICATION_TYPES, ATTRIBUTES, ID, LABEL, require_columns
+from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, read_table, working_copy
 
 
 def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decided applications as they are stored, checked to have their 40 columns."""
-    return require_columns(read_spread(spark, data_dir, LOANS), APPLICATION_TYPES)
+    return require_columns(read_table(spark, data_dir, LOANS), APPLICATION_TYPES)
 
 
 def outcomes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
@@ -27,15 +32,28 @@ def cleaned_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications without an outcome, with their true types."""
-    return clean(read_spread(spark, data_dir, NEW_APPLICATIONS))
+    return clean(read_table(spark, data_dir, NEW_APPLICATIONS))
+
+
+def loans_to_learn_from(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The id, cleaned attributes and label of the decided applications, for a job that reads them repeatedly."""
+    return working_copy(cleaned_loans(spark, data_dir).select(ID, *attributes, LABEL))
 
 
 def prepared_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 56 prepared features of the decided applications, with id and label."""
-    cleaned = cleaned_loans(spark, data_dir)
+    cleaned = loans_to_learn_from(spark, data_dir)
     return Preparer.fit(cleaned).transform(cleaned)
 
 
+def divided_loans(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The prepared features of the decided applications with their `split` and `fold`."""
+    prepared, parts = concurrently(
+        spark, lambda: prepared_loans(spark, data_dir), lambda: split_columns(outcomes(spark, data_dir), seed=seed)
+    )
+    return derive(prepared, **parts)
+
+
 def loan_examples(spark: SparkSession, data_dir: str, seed: int = SEED) -> Examples:
     """The decided applications prepared, split and encoded for modelling."""
-    return Examples.of(*split_and_encode(prepared_loans(spark, data_dir), seed=seed), seed)
+    return Examples.of(*encode_sides(divided_loans(spark, data_dir, seed)), seed)

@@ -9,11 +9,11 @@ from riskloom.functions.sql import quoted
 from riskloom.operators import profiling, summaries
 from riskloom.operators.frames import aggregate, as_dicts
 from riskloom.operators.quality import later_copies
-from riskloom.plans.inputs import cleaned_loans, raw_loans
+from riskloom.plans.inputs import cleaned_loans, loans_to_learn_from, raw_loans
 from riskloom.runtime import checkpoint, concurrently
 from riskloom.schema import ATTRIBUTES, LABEL, MEASURES, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import publishing
-from riskloom.sources.tables import DICTIONARY, LOANS, read_table
+from riskloom.sources.tables import DICTIONARY, LOANS, read_table, working_copy
 
 # Stray text that is known to have broken numeric loading.
 SUSPECT_FRAGMENTS = ("[5E-1]", "$", "#")
@@ -21,7 +21,7 @@ SUSPECT_FRAGMENTS = ("[5E-1]", "$", "#")
 
 def diagnose_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every raw column and recommend its true type, with the evidence for it."""
-    raw = raw_loans(spark, data_dir)
+    raw = working_copy(raw_loans(spark, data_dir))
     columns = raw.drop(LABEL)
     numbers = {name: finite(f"double({quoted(name)})") for name, kind in columns.dtypes if kind != "string"}
     with publishing(spark, output_dir) as output:
@@ -63,7 +63,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cleaned numeric attribute, with exact quartiles."""
-    return summaries.describe(cleaned_loans(spark, data_dir), NUMERIC_ATTRIBUTES)
+    return summaries.describe(loans_to_learn_from(spark, data_dir, NUMERIC_ATTRIBUTES), NUMERIC_ATTRIBUTES)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.operators.neighbors import nearest_neighbors
 from riskloom.operators.oversampling import NEIGHBOR_RECALL, shortfall, synthetic_defaults
 from riskloom.operators.sampling import SEED, ClassCounts
 from riskloom.operators.scaling import Standardizer
-from riskloom.plans.inputs import cleaned_loans, outcomes
+from riskloom.plans.inputs import loans_to_learn_from, outcomes
 from riskloom.schema import ID, LABEL, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import publishing
 from riskloom.sources.tables import LOANS, read_table
@@ -42,7 +42,7 @@ def background_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed
 
 
 def _standardized_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = cleaned_loans(spark, data_dir)
+    cleaned = loans_to_learn_from(spark, data_dir, NUMERIC_ATTRIBUTES)
     standardized = Standardizer.fit(cleaned, NUMERIC_ATTRIBUTES).transform(cleaned)
     return pick(standardized, ID, LABEL, point=doubles(NUMERIC_ATTRIBUTES))
 

@@ -4,37 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import literal
 from riskloom.models import shapley
-from riskloom.models.examples import Examples, split_and_encode
+from riskloom.models.examples import Examples
 from riskloom.models.scorecard import Scorecard
 from riskloom.models.scorer import Scorer
 from riskloom.models.trees import LEAF, TreeModels, node_table, split_gains
 from riskloom.models.validation import fit_and_test
 from riskloom.operators import curves
 from riskloom.operators.association import correlations
-from riskloom.operators.frames import aggregate, as_dicts, melt, pick
+from riskloom.operators.frames import aggregate, as_dicts, derive, melt, pick
+from riskloom.operators.model_input import encode_sides
 from riskloom.operators.preparation import Preparer
-from riskloom.operators.sampling import SEED
+from riskloom.operators.sampling import SEED, split_columns
 from riskloom.plans.evaluation import MODEL
-from riskloom.plans.inputs import cleaned_loans, cleaned_new, loan_examples
+from riskloom.plans.inputs import cleaned_loans, cleaned_new, loan_examples, loans_to_learn_from
 from riskloom.plans.training import CANDIDATES
 from riskloom.runtime import checkpoint, concurrently
 from riskloom.schema import ID, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import Output, output_folder, published, publishing
-from riskloom.sources.tables import NEW_APPLICATIONS, SCORECARD_TERMS, TREE_NODES, read_spread, read_table
+from riskloom.sources.tables import NEW_APPLICATIONS, SCORECARD_TERMS, TREE_NODES, read_table, working_copy
 
 LEADING_FEATURES = 15
 
 
-def score_with_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score new applications with the saved linear scorecard."""
-    return Scorecard.load(read_table(spark, data_dir, SCORECARD_TERMS)).score(cleaned_new(spark, data_dir), [ID])
+def _saved(spark: SparkSession, data_dir: str, model_dir: str | None, table: str) -> DataFrame:
+    return read_table(spark, published(spark, model_dir).folder if model_dir else data_dir, table)
 
 
-def explain_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_linear_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score new applications with the data folder's linear scorecard, or the one published in `model_dir`."""
+    scorecard = Scorecard.load(_saved(spark, data_dir, model_dir, SCORECARD_TERMS))
+    return scorecard.score(cleaned_new(spark, data_dir), [ID])
+
+
+def explain_linear_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the scorecard's terms by how far they move new applications away from the average past one."""
-    scorecard = Scorecard.load(read_table(spark, data_dir, SCORECARD_TERMS))
+    scorecard = Scorecard.load(_saved(spark, data_dir, model_dir, SCORECARD_TERMS))
     return scorecard.explain(cleaned_new(spark, data_dir), background=cleaned_loans(spark, data_dir))
 
 
@@ -73,7 +78,7 @@ def inspect_saved_tree_models(spark: SparkSession, data_dir: str, output_dir: st
     """Report which attributes drive the saved tree models, by split gain and by mean contribution."""
     with publishing(spark, output_dir) as output:
         nodes = read_table(spark, data_dir, TREE_NODES)
-        return write_inspection(nodes, cleaned_new(spark, data_dir), NUMERIC_ATTRIBUTES, output)
+        return write_inspection(nodes, working_copy(cleaned_new(spark, data_dir)), NUMERIC_ATTRIBUTES, output)
 
 
 def inspect_trained_model(
@@ -88,7 +93,7 @@ def inspect_trained_model(
     rows = pick(examples.test, ID, **{name: f"point[{at}]" for at, name in enumerate(examples.columns)})
     with publishing(spark, output_dir) as output:
         if model_dir:
-            nodes = read_table(spark, published(spark, model_dir).folder, TREE_NODES)
+            nodes = _saved(spark, data_dir, model_dir, TREE_NODES)
         else:
             CANDIDATES["boosted"].fit(examples.train, seed).save(output)
             nodes = output.write(f"{TREE_NODES}.parquet", node_table(output, "boosted", examples.columns))
@@ -97,8 +102,10 @@ def inspect_trained_model(
 
 def train_scorer(cleaned: DataFrame, seed: int = SEED) -> Scorer:
     """Learn fill values, encoders and the boosted candidate, and price its threshold on the test rows."""
-    preparer = Preparer.fit(cleaned)
-    encoded, encoder = split_and_encode(preparer.transform(cleaned), seed=seed)
+    preparer, parts = concurrently(
+        cleaned.sparkSession, lambda: Preparer.fit(cleaned), lambda: split_columns(cleaned, seed=seed)
+    )
+    encoded, encoder = encode_sides(derive(preparer.transform(cleaned), **parts))
     classifiers, scores = fit_and_test(Examples.of(encoded, encoder, seed), {"boosted": CANDIDATES["boosted"]})
     cheapest = curves.evaluate(curves.curve(scores, MODEL), MODEL, ["cheapest"]).first()
     return Scorer(preparer, encoder, classifiers["boosted"].noting(threshold=cheapest["threshold"]))
@@ -108,7 +115,7 @@ def score_new_applications(
     spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score new applications with nothing but what was published in `model_dir`."""
-    scores = Scorer.load(published(spark, model_dir)).score(read_spread(spark, data_dir, NEW_APPLICATIONS))
+    scores = Scorer.load(published(spark, model_dir)).score(read_table(spark, data_dir, NEW_APPLICATIONS))
     with publishing(spark, output_dir) as output:
         return output.write("scores", scores)
 
@@ -119,5 +126,5 @@ def train_save_and_score(
     """Train and publish a complete scorer, then load it again to score the new applications."""
     root = output_folder(spark, output_dir)
     with publishing(spark, f"{root}/scorer") as output:
-        train_scorer(cleaned_loans(spark, data_dir), seed).save(output)
+        train_scorer(loans_to_learn_from(spark, data_dir), seed).save(output)
     return score_new_applications(spark, data_dir, f"{root}/scorer", f"{root}/scores")

@@ -20,7 +20,7 @@ from riskloom.operators.running import report_rank
 from riskloom.operators.sampling import SEED, ClassCounts
 from riskloom.operators.scaling import Standardizer
 from riskloom.plans.evaluation import MODEL, business_case, curve_points
-from riskloom.plans.inputs import cleaned_loans, loan_examples, outcomes
+from riskloom.plans.inputs import loan_examples, loans_to_learn_from, outcomes
 from riskloom.runtime import checkpoint, concurrently, for_each
 from riskloom.schema import ID, LABEL, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import Output, publishing
@@ -69,7 +69,7 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str
 
     The model is saved with its fill values and scaling as a scorecard, in the form that the scoring jobs load.
     """
-    cleaned = cleaned_loans(spark, data_dir)
+    cleaned = loans_to_learn_from(spark, data_dir, NUMERIC_ATTRIBUTES)
     counts = ClassCounts.of(outcomes(spark, data_dir))
     terms, notes = [], {"iterations": 0, "converged": False}
     if counts.has_both:

@@ -2,9 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 PARALLEL_ACTIONS_SETTING = "spark.riskloom.parallelActions"
 
+_METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """Open a session: a local one on `cores` threads, or else whatever spark-submit configured."""
@@ -24,6 +27,9 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if cores:
         builder = (
@@ -34,19 +40,30 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     return builder.getOrCreate()
 
 
+def suit_to_wide_tables(spark: SparkSession) -> None:
+    """Have Spark split generated methods over 8,000 bytes, unless the session sets its own limit.
+
+    The JVM never compiles a longer method. A stage that touches forty columns easily makes one,
+    and then runs about three times slower.
+    """
+    if spark.conf.get(_METHOD_BYTES_SETTING, None) is None:
+        spark.conf.set(_METHOD_BYTES_SETTING, "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+            folder = tempfile.mkdtemp(prefix="riskloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -56,19 +73,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the passes made inside the block. Lost partitions are recomputed."""
-    level = frame.storageLevel
-    if level.useMemory or level.useDisk:
-        yield frame
-        return
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -4,6 +4,8 @@ Spark's CSV reader mends broken quoting and reads '18d' as a number, so it canno
 to refuse. Lines are instead checked and split by patterns, which take linear time on any junk.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.parsing import decimal_value, integer_value, is_finite
@@ -14,7 +16,7 @@ from riskloom.operators.running import running_totals
 from riskloom.runtime import checkpoint
 from riskloom.schema import APPLICATION_TYPES, ID, LABEL
 from riskloom.sources import files
-from riskloom.sources.tables import EXPORT_LINES, read_spread, table_path
+from riskloom.sources.tables import EXPORT_LINES, read_table, table_path
 
 ACCEPTED = "ok"
 
@@ -44,7 +46,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         "value AS line_text",
     )
     numbered = checkpoint(running_totals(lines, [], ["file_name", "block", "step"], line_id="1"))
-    starts = Lookup.of(checkpoint(aggregate(numbered, ["file_name"], first_id="min(line_id)")))
+    starts = Lookup.of(aggregate(numbered, ["file_name"], first_id="min(line_id)"))
     placed = starts.join_to(numbered, ["file_name"], spread_by="line_id")
     return pick(placed, "line_id", "file_name", line_no="int(line_id - first_id + 1)", line_text="line_text")
 
@@ -52,13 +54,13 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 def export_files(spark: SparkSession, location: str) -> list[str]:
     """The files that `read_exports` would read."""
     table = table_path(location, EXPORT_LINES)
-    return spark.read.text(table if files.exists(spark, table) else location).inputFiles()
+    return list(map(unquote, spark.read.text(table if files.exists(spark, table) else location).inputFiles()))
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The lines at a location, which is a data folder with the table of export lines, or else CSV files."""
     if files.exists(spark, table_path(location, EXPORT_LINES)):
-        return read_spread(spark, location, EXPORT_LINES, key="line_id")
+        return read_table(spark, location, EXPORT_LINES)
     return read_export_files(spark, location)
 
 

@@ -1,9 +1,11 @@
 """The input tables. Each is a Parquet file or folder called `<name>.parquet` in a data folder."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.runtime import checkpoint, suit_to_wide_tables
 from riskloom.schema import ID, ddl
 from riskloom.sources import files
 
@@ -16,8 +18,8 @@ SCORECARD_TERMS = "linear_model_terms"
 TREE_NODES = "tree_model_nodes"
 DICTIONARY = "data_dictionary"
 
-_WORTH_SPREADING_BYTES = 900_000
-_ROW_GROUP_BYTES = 128 * 2**20
+_SMALL_FILE_BYTES = 64 * 2**20
+_BYTES_WORTH_A_TASK = 2**19
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,26 +29,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as it is stored."""
+    suit_to_wide_tables(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, key: str = ID) -> DataFrame:
-    """Read a table for work that costs much more per row than the scan does.
+def working_copy(frame: DataFrame, key: str = ID) -> DataFrame:
+    """Ready the rows read from a table for several passes, or for one that costs far more than the scan.
 
-    A table no larger than one Parquet row group is scanned by a single task, so its rows are dealt
-    out to all cores by their unique `key`. Larger tables split by themselves and are not shuffled.
+    A small file is scanned by a single task, so its rows are dealt out to the cores by their unique
+    `key` and stored. A large table splits by itself and is cheaper to scan again than to copy.
     """
-    frame = read_table(spark, data_dir, name)
-    if len(frame.inputFiles()) == 1:
-        if _WORTH_SPREADING_BYTES < files.size(spark, table_path(data_dir, name)) <= _ROW_GROUP_BYTES:
-            return frame.repartition(spark.sparkContext.defaultParallelism, key)
-    return frame
+    spark, inputs = frame.sparkSession, frame.inputFiles()
+    if len(inputs) != 1 or (size := files.size(spark, unquote(inputs[0]))) > _SMALL_FILE_BYTES:
+        return frame
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return checkpoint(frame.repartition(tasks, key) if tasks > 1 else frame)
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str], files_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of arriving files, against its declared schema."""
+    suit_to_wide_tables(spark)
     # Spark watches folders and patterns but not single files; a one-choice pattern fits both layouts.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -7,7 +7,7 @@ from riskloom.models.scorecard import Scorecard
 from riskloom.operators.cleaning import clean
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.preparation import Preparer
-from riskloom.plans.inputs import cleaned_loans
+from riskloom.plans.inputs import loans_to_learn_from
 from riskloom.schema import FEED_TYPES, ID
 from riskloom.sources.outputs import output_folder, publish_once
 from riskloom.sources.tables import FEED, SCORECARD_TERMS, read_stream, read_table
@@ -20,7 +20,7 @@ def stream_prepare_features(
     """Append the 56 prepared features of each message, with fill values learnt once from past applications."""
     root = output_folder(spark, output_dir)
     learnt = publish_once(
-        spark, f"{root}/fill_values", lambda output: Preparer.fit(cleaned_loans(spark, data_dir)).save(output)
+        spark, f"{root}/fill_values", lambda output: Preparer.fit(loans_to_learn_from(spark, data_dir)).save(output)
     )
     messages = read_stream(spark, data_dir, FEED, FEED_TYPES, files_per_batch).drop("received_at")
     features = Preparer.load(learnt).transform(clean(once_each(messages, ["message_id"])))
