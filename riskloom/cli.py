@@ -7,8 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import quoted
-from riskloom.operators.frames import derive
 from riskloom.plans import (
     encoding,
     end_to_end,
@@ -24,6 +22,7 @@ from riskloom.plans import (
     training,
 )
 from riskloom.runtime import build_session
+from riskloom.sources.exports import write_csv
 from riskloom.sources.outputs import published, publishing
 from riskloom.streaming import applications, monitors
 
@@ -97,14 +96,6 @@ def _run(parser: argparse.ArgumentParser, given: argparse.Namespace) -> None:
     result.show()
 
 
-def _export(given: argparse.Namespace) -> None:
-    table = published(build_session(given.cores), given.output_dir).read(given.table)
-    lists = {name: f"to_json({quoted(name)})" for name, kind in table.dtypes if kind.startswith("array")}
-    derive(table, **lists).write.csv(
-        given.target, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
@@ -113,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.command == "run":
         _run(parser, given)
     elif given.command == "export":
-        _export(given)
+        write_csv(published(build_session(given.cores), given.output_dir).read(given.table), given.target)
     else:
         for name, job in jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")

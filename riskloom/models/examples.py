@@ -15,7 +15,7 @@ from riskloom.runtime import checkpoint
 from riskloom.schema import ID, LABEL
 
 # Model fits make many short passes, so their tasks should be neither tiny nor too large to cache.
-_FEWEST_ROWS_PER_TASK = 12_000
+_FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 250_000
 
 

@@ -11,12 +11,13 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import literal
+from riskloom.models.ensembles import BoostedTrees, ForestGrower
 from riskloom.operators.curves import CLASS_COUNTS
 from riskloom.operators.frames import aggregate, derive, pick
 from riskloom.operators.sampling import SEED, ClassCounts, uniform
@@ -24,8 +25,6 @@ from riskloom.runtime import checkpoint
 from riskloom.schema import ID, LABEL
 from riskloom.sources.outputs import Output
 
-_MODEL_CLASSES = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
-
 # The held-back rows are too few to judge the first rounds, which are always worth keeping.
 _FEWEST_ROUNDS = 3
 _ROUNDS_PER_CHECKPOINT = 10
@@ -35,7 +34,7 @@ _ROUNDS_PER_CHECKPOINT = 10
 class Classifier:
     """A fitted Spark ML model with notes on how the fit went."""
 
-    model: LogisticRegressionModel | GBTClassificationModel
+    model: LogisticRegressionModel | BoostedTrees
     notes: dict[str, Any] = field(default_factory=dict)
 
     def noting(self, **notes: Any) -> "Classifier":
@@ -54,7 +53,9 @@ class Classifier:
     @classmethod
     def load(cls, output: Output) -> "Classifier":
         notes = output.read_json("notes")
-        return cls(_MODEL_CLASSES[notes.pop("kind")].load(output.path("model")), notes)
+        if notes.pop("kind") == BoostedTrees.__name__:
+            return cls(BoostedTrees.load(output.spark, output.path("model")), notes)
+        return cls(LogisticRegressionModel.load(output.path("model")), notes)
 
 
 def _class_counts(train: DataFrame) -> ClassCounts:
@@ -157,12 +158,12 @@ class Boosting:
                 if (len(forests) - gained_at) * self.trees_per_round >= self.patience:
                     break
 
-        model = _as_one_model(train.sparkSession, forests[:best_rounds], self.learning_rate)
-        return Classifier(model, {"trees": model.getNumTrees, "seconds": time.monotonic() - started})
+        model = BoostedTrees.gather(train.sparkSession, forests[:best_rounds], self.learning_rate)
+        return Classifier(model, {"trees": model.tree_count(), "seconds": time.monotonic() - started})
 
     def _rounds(
         self, rows: DataFrame, counts: ClassCounts, seed: int
-    ) -> Iterator[tuple[RandomForestRegressionModel, DataFrame]]:
+    ) -> Iterator[tuple[Transformer, DataFrame]]:
         """Grow one round of trees after another; give each with the rows and their `margin` after it."""
         default_weight = self.default_weight or counts.others / counts.defaults
         prior = math.log(default_weight * counts.defaults / counts.others)
@@ -185,8 +186,8 @@ class Boosting:
             for frame in cached:
                 frame.unpersist()
 
-    def _grower(self, trees: int, rows: int, seed: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
+    def _grower(self, trees: int, rows: int, seed: int) -> ForestGrower:
+        return ForestGrower(
             labelCol="target",
             weightCol="weight",
             numTrees=trees,
@@ -229,20 +230,4 @@ def _areas(watched: DataFrame) -> dict[str, float]:
     }
 
 
-def _as_one_model(
-    spark: SparkSession, forests: list[RandomForestRegressionModel], learning_rate: float
-) -> GBTClassificationModel:
-    """Gather the trees in a standard boosted model, whose margin is half the log-odds.
-
-    The model's constructor is public, but only on the JVM side.
-    """
-    ml, new_array = spark._jvm.org.apache.spark.ml, spark.sparkContext._gateway.new_array
-    grown = [tree for forest in forests for tree in forest._java_obj.trees()]
-    trees = new_array(ml.regression.DecisionTreeRegressionModel, len(grown))
-    weights = new_array(spark._jvm.double, len(grown))
-    for at, tree in enumerate(grown):
-        trees[at], weights[at] = tree, learning_rate / 2
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(f"boosted_{forests[0].uid}", trees, weights))
-
-
 Learner = Logistic | Boosting

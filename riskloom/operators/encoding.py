@@ -76,9 +76,10 @@ class OneHotEncoder:
         }
 
     def dummy_columns(self) -> dict[str, str]:
-        """The dummies under column names. Spark ignores case in those, so a clash gets a '#'."""
+        """The dummies under names fit for columns, in which Spark ignores case and expands '${...}'."""
         columns, taken = {}, set()
-        for name, sql in self.dummies().items():
+        for dummy, sql in self.dummies().items():
+            name = dummy.replace("${", "$_{")
             while name.casefold() in taken:
                 name += "#"
             taken.add(name.casefold())

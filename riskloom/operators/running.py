@@ -18,12 +18,13 @@ def running_totals(
 
     The amount "1" gives a rank. `keys` must not be null, and `order` should leave no ties.
 
-    A plain window sends each group to one task, which is only done when the whole table has at most
-    `spark.riskloom.windowRows` rows. A larger table is cut into sorted slices of even size. Each
+    A plain window sends each group to one task, which is only done when no group has more than
+    `spark.riskloom.windowRows` rows. Otherwise the table is cut into sorted slices of even size. Each
     slice sums its own rows and adds the totals of the slices before it.
     """
     stored = checkpoint(frame)
-    if stored.count() <= int(frame.sparkSession.conf.get(WINDOW_ROWS_SETTING, "1000000")):
+    most = int(frame.sparkSession.conf.get(WINDOW_ROWS_SETTING, "1000000"))
+    if stored.count() <= most or aggregate(stored, keys, n="count(*)").where(f"n > {most}").isEmpty():
         return _windowed(stored, keys, order, amounts)
 
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.

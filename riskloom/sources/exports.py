@@ -1,4 +1,4 @@
-"""Strict reading of the CSV exports of decided applications.
+"""CSV exports: strict reading of decided applications, and writing any table in the same dialect.
 
 Spark's CSV reader mends broken quoting and reads '18d' as a number, so it cannot tell which lines
 to refuse. Lines are instead checked and split by patterns, which take linear time on any junk.
@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.parsing import decimal_value, integer_value, is_finite
-from riskloom.functions.sql import literal, mapped, one_of, only_if
+from riskloom.functions.sql import literal, mapped, one_of, only_if, quoted
 from riskloom.operators.frames import aggregate, derive, pick
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
@@ -34,6 +34,16 @@ _FIELDS = f"""CASE
     END"""
 
 
+def write_csv(table: DataFrame, folder: str) -> None:
+    """Write a table into a new folder as CSV files with a header each. Lists become JSON."""
+    spelled = {name: f"to_json({quoted(name)})" for name, kind in table.dtypes if kind.startswith("array")} | {
+        name: f"replace(string({quoted(name)}), 'Infinity', 'inf')" for name, kind in table.dtypes if kind == "double"
+    }
+    derive(table, **spelled).write.csv(
+        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as a table of lines: (line_id, file_name, line_no, line_text).
 

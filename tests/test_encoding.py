@@ -104,7 +104,7 @@ def test_the_wide_table_is_capped_filled_and_numeric(spark, small_tables):
         if fence["is_capped"]:
             filled[fence["feature"]] = filled[fence["feature"]].clip(fence["lower_bound"], fence["upper_bound"])
     expected = filled.join(by_id(sql_result(encoding_sql.LABEL_FREE_ENCODINGS, small_tables))).assign(
-        credit_income_ratio=lambda rows: rows["credit_amount"] / (rows["client_income"] + 1),
+        credit_income_ratio=lambda rows: rows["credit_amount"] / (rows["client_income"] + 1).replace(0, np.nan),
         employment_years=lambda rows: (-rows["employed_days"] / 365).round(1),
         own_house_age_missing_flag=lambda rows: rows["missing_flags"].map(lambda names: "own_house_age" in names),
     )

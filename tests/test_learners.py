@@ -58,7 +58,7 @@ def test_a_saved_model_and_its_node_table_score_alike(spark, points, boosted, tm
     leaves = lines[lines["feature"] == "leaf"].groupby("tree_no").size()
     assert len(leaves) == boosted.notes["trees"] <= 40 and leaves.max() <= 31
     gains = lines.groupby("feature")["gain"].sum()[names]
-    np.testing.assert_allclose(boosted.model.featureImportances.toArray(), gains / gains.sum())
+    np.testing.assert_allclose(boosted.model.gain_shares(), gains / gains.sum())
 
 
 def test_boosting_stops_when_there_is_nothing_to_learn(points):

@@ -45,7 +45,9 @@ def test_the_selected_table_holds_the_kept_features(spark, small_tables, tmp_pat
 def test_only_yes_no_columns_are_converted(spark, awkward_tables, tmp_path):
     profiling.detect_yes_no_columns(spark, awkward_tables, str(tmp_path))
     raw = by_id(read_table(spark, awkward_tables, LOANS))
-    expected = raw.assign(client_contact_work_tag=raw["client_contact_work_tag"].str.lower().map({"yes": 1, "no": 0}))
+    answers = raw["client_contact_work_tag"].str.lower().map({"yes": 1, "no": 0})
+    # A column of nulls holds nothing but yes and no either.
+    expected = raw.assign(client_contact_work_tag=answers, accompany_client=float("nan"))
     pd.testing.assert_frame_equal(by_id(published(spark, str(tmp_path)).read("applications")), expected)
 
 
