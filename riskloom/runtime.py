@@ -1,14 +1,16 @@
 """Session set-up, durable intermediate results and concurrent Spark actions."""
 
+import pickle
 import re
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
@@ -16,7 +18,6 @@ Result = TypeVar("Result")
 
 PARALLEL_ACTIONS_SETTING = "spark.riskloom.parallelActions"
 
-_METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -28,6 +29,9 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        # The JVM never compiles a method over 8,000 bytes, which a stage with forty columns easily makes.
+        # Such a stage runs about three times faster without whole-stage code generation.
+        .config("spark.sql.codegen.hugeMethodLimit", 8000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
@@ -40,16 +44,6 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     return builder.getOrCreate()
 
 
-def suit_to_wide_tables(spark: SparkSession) -> None:
-    """Have Spark split generated methods over 8,000 bytes, unless the session sets its own limit.
-
-    The JVM never compiles a longer method. A stage that touches forty columns easily makes one,
-    and then runs about three times slower.
-    """
-    if spark.conf.get(_METHOD_BYTES_SETTING, None) is None:
-        spark.conf.set(_METHOD_BYTES_SETTING, "8000")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -73,6 +67,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: compressed, and later scans read only the columns that they need."""
+    path = scratch_path(frame.sparkSession)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class _WithCode:
+    """Unpickles as the wrapped value, with the code of this package's classes travelling along."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast an object of bounded size to executors that need not have this package installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

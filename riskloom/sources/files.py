@@ -41,16 +41,21 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return digest.hexdigest()[:16]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new UTF-8 file. An existing file is never replaced."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file. An existing file is never replaced."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a whole UTF-8 file."""
     system, location = _locate(spark, path)

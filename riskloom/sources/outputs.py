@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import quoted
-from riskloom.runtime import for_each, shared_folder
+from riskloom.runtime import for_each, scratch_path
 from riskloom.sources import files
 
 _LOG = logging.getLogger("riskloom")
@@ -76,7 +76,7 @@ class Output:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that the caller named, or else a fresh one in the cluster's shared folder."""
-    return output_dir or f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
+    return output_dir or scratch_path(spark)
 
 
 def _versions(spark: SparkSession, output_dir: str) -> list[str]:
