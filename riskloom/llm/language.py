@@ -202,7 +202,7 @@ def _calibrated(model: LanguageModel, examples: list[tuple[np.ndarray, int]]) ->
     sizes = np.array([len(subwords) for subwords, _ in examples], np.float64)
     hard = np.eye(len(model.languages))[[target for _, target in examples]]
     soft = (hard * len(examples) + 1) / (len(examples) + len(model.languages))
-    scalings = product(np.geomspace(1 / 64, 64, 49).tolist(), (0.0, 0.25, 0.5))
+    scalings = product(np.geomspace(2**-10, 2**6, 65).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0))
     best = max(
         (replace(model, sharpness=sharpness, length_power=power) for sharpness, power in scalings),
         key=lambda scaled: np.sum(soft * np.log(scaled.probabilities(means, sizes) + 1e-300)),
