@@ -6,6 +6,8 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
+from riskloom.functions.statistics import chi_squared_tail
+
 # Alphabets as their classes of characters, narrowest first. A string has the first that holds all of it.
 ENCODINGS = {
     "decimal": (string.digits,),
@@ -20,8 +22,9 @@ ENCODINGS = {
 }
 _ALPHABETS = {name: "".join(classes) for name, classes in ENCODINGS.items()}
 
-# By how much each character of ordinary text (words, names, paths) scales up the battery's statistic, at least.
-_DRIFT_PER_CHAR = 0.2
+# What each character adds to the battery's statistic in the most random-looking ordinary text, names in code.
+_DRIFT_PER_CHAR = 1.1
+_MIXTURE_TERMS = 40
 
 
 def infer_encoding(token: str) -> str | None:
@@ -35,16 +38,6 @@ def infer_encoding(token: str) -> str | None:
     return next((name for name, alphabet in _ALPHABETS.items() if chars.issubset(alphabet)), None)
 
 
-def chi_squared_tail(statistic: float, freedom: int) -> float:
-    """The chance that a chi-squared variable with whole degrees of freedom exceeds `statistic`."""
-    half = statistic / 2
-    if half <= 0:
-        return 1.0
-    powers = (freedom % 2 / 2 + step for step in range(freedom // 2))
-    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return min(1.0, series + (math.erfc(math.sqrt(half)) if freedom % 2 else 0.0))
-
-
 def _two_sided(deviations: float) -> float:
     return math.erfc(abs(deviations) / math.sqrt(2))
 
@@ -92,15 +85,21 @@ def chance_if_ordinary(token: str, encoding: str) -> float:
     """The chance that ordinary text of this length would pass the battery as well as the token does.
 
     Fisher's statistic over the battery is about chi-squared for a random token. Ordinary text fails the
-    tests the more clearly the longer it is, which is modelled as the same distribution scaled up with the
+    tests the more clearly the longer it is, which is modelled as a noncentrality that grows with the
     length. Passing thus says little about a short token and much about a long one. The result is 1 where
-    the battery rules out randomness, at the level of one in ten thousand.
+    the battery rules out randomness, at the level of one in a thousand.
     """
     p_values = battery(token, encoding)
     statistic = -2 * sum(math.log(max(p_value, 1e-300)) for p_value in p_values)
-    if chi_squared_tail(statistic, 2 * len(p_values)) < 1e-4:
+    if chi_squared_tail(statistic, 2 * len(p_values)) < 1e-3:
         return 1.0
-    return 1 - chi_squared_tail(statistic / (1 + _DRIFT_PER_CHAR * len(token)), 2 * len(p_values))
+    # A noncentral chi-squared variable is a Poisson mixture of central ones with more degrees of freedom.
+    mean = _DRIFT_PER_CHAR * len(token) / 2
+    return sum(
+        math.exp(extra * math.log(mean) - mean - math.lgamma(extra + 1))
+        * (1 - chi_squared_tail(statistic, 2 * (len(p_values) + extra)))
+        for extra in range(_MIXTURE_TERMS)
+    )
 
 
 def false_discovery_rates(p_values: Sequence[float], weights: Sequence[float]) -> list[float]:
