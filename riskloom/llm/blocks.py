@@ -152,9 +152,9 @@ class Blocks:
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
         return cls(numbered.repartitionById(count, "block"), count, text_bytes)
 
-    def counters(self, cells_per_byte: int) -> ShardedTable:
+    def counters(self, cells_per_byte: float) -> ShardedTable:
         """A table of counts that grows with the corpus. Only its occupied cells take up space."""
-        return ShardedTable(self.count, min(64, (self.text_bytes * cells_per_byte).bit_length()))
+        return ShardedTable(self.count, min(64, math.ceil(self.text_bytes * cells_per_byte).bit_length()))
 
     def apply(self, function: Callable[..., pa.Table], schema: pa.Schema, *totals: DataFrame) -> DataFrame:
         """Call `function(block, documents, *totals)` on every block, with that block's share of each of the totals.

@@ -27,7 +27,7 @@ def sketch_cells(fingerprints: np.ndarray, depth: int) -> np.ndarray:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, sketch_depth: int = 2, sketch_cells_per_byte: int = 2
+    docs: DataFrame, window: int = 13, sketch_depth: int = 2, sketch_cells_per_byte: float = 2
 ) -> DataFrame:
     """Remove each word covered by `window` consecutive words that also occur in a document with a smaller id.
 
