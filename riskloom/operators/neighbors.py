@@ -1,14 +1,16 @@
-"""Nearest neighbours by Euclidean distance, exact or to a measured recall.
+"""Nearest neighbours by Euclidean distance, exact or to a measured recall. Each has one method at every size.
 
-The points are divided into cells around k-means centres, and each point visits only some cells:
+The points are divided around k-means centres on two levels: into regions, and each region into as many
+cells as its population calls for. There are about as many regions as a region has cells. Only the regions'
+centres are broadcast, some 44,000 for a trillion points; the cells' centres stay in a table.
 
-* In the exact search it first visits its own, which bounds the distance of its neighbours, and then
-  the cells that the bound does not rule out.
-* In the approximate search it visits the nearest few. How many is measured beforehand, by searching
-  exactly for a sample of the points.
+* In the approximate search a point looks at the cells of its nearest regions and visits the nearest of those.
+  How many is measured beforehand, by searching exactly for a sample of the points.
+* In the exact search it first visits its own region, which bounds the distance of its neighbours, and then
+  the regions that the bound does not rule out. With dozens of dimensions that is most of them, so the cost
+  is quadratic, though evenly spread.
 
-A cell's residents and visitors meet in tiles of bounded size, however crowded the cell is. Copies of
-one point beyond the first few never enter the search, because their neighbours are known.
+Copies of one point beyond the first few never enter a search, because their neighbours are known.
 """
 
 import math
@@ -19,80 +21,60 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal
+from riskloom.functions.sql import INFINITY, literal
 from riskloom.operators.frames import aggregate, derive, pick, small_frame, totals
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import in_order, top_rows
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.runtime import checkpoint
+from riskloom.operators.tiles import point_matrix, squared_distances, visit_cells
+from riskloom.runtime import checkpoint, concurrently
 from riskloom.schema import ID
 
 NEIGHBORS = 5
 CELL_POINTS_SETTING = "spark.riskloom.cellPoints"
 
-# With fewer cells a point would visit nearly all of them. The upper limit bounds the broadcast centres.
-_FEWEST_CELLS = 12
-_MOST_CELLS = 2**14
-_MOST_TILE_POINTS = 2**13
-_MOST_TASKS = 2**18
-_RECALL_SAMPLE = 500
-_DISTANCES_AT_ONCE = 2**19
-# A cell's residents are dealt onto shelves and its visitors into lanes; a tile is one of each.
-_TILE = ("cell", "shelf", "lane")
+_SAMPLE_PER_CENTRE = 64
+_LLOYD_STEPS = 6
+_CELLS_PER_TILE = 8
+# A thousand points tell the recall to about half a percent, however many there are in all.
+_RECALL_SAMPLE = 1000
+_FIRST_REGIONS = 8
+_CELLS_PER_REGION_SEEN = 4
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    flat = (points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points).flatten()
-    return flat.to_numpy().reshape(len(points), -1)
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For one run of points after another, their squared distances to the others and a bound on the error."""
-    lengths, doubled = (others**2).sum(axis=1), -2 * others.T
-    step = max(1, _DISTANCES_AT_ONCE // len(others))
-    for start in range(0, len(points), step):
-        run = slice(start, start + step)
-        own = (points[run] ** 2).sum(axis=1, keepdims=True)
-        squares = points[run] @ doubled
-        squares += lengths
-        squares += own
-        yield run, squares, 1e-13 * (own + lengths.max())
-
-
-def _with_home(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        runs = _squared_distances(_matrix(batch["point"]), centres.value)
-        homes = np.concatenate([squares.argmin(axis=1) for _, squares, _ in runs])
-        yield batch.append_column("cell", pa.array(homes, pa.int32()))
+def _k_means(sample: pa.Table) -> np.ndarray:
+    """Centres for a sample (drawn, point), starting from its first draws. Centres that attract nothing fall away."""
+    points = point_matrix(sample.sort_by("drawn")["point"])
+    centres = points[: math.ceil(len(points) / _SAMPLE_PER_CENTRE)]
+    for _ in range(_LLOYD_STEPS):
+        homes = np.concatenate([squares.argmin(axis=1) for _, squares, _ in squared_distances(points, centres)])
+        _, starts, sizes = np.unique(np.sort(homes), return_index=True, return_counts=True)
+        centres = np.add.reduceat(points[np.argsort(homes, kind="stable")], starts) / sizes[:, None]
+    return centres
 
 
 def _with_cells(batch: pa.RecordBatch, cells: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
     offsets = np.r_[0, chosen.sum(axis=1).cumsum()].astype(np.int32)
-    return batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells[chosen].astype(np.int32)))
+    return batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells[chosen].astype(np.int64)))
 
 
-def _to_nearest_cells(
-    centres: Broadcast, sizes: np.ndarray, probes: int, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """List each point's nearest cells: `probes` of them, or as many as hold `count` other points."""
+def _to_nearest(count: int, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each point's `count` nearest regions."""
     for batch in filter(len, batches):
-        for run, squares, _ in _squared_distances(_matrix(batch["point"]), centres.value):
-            cells = squares.argsort(axis=1, kind="stable")
-            lacking = sizes[cells].cumsum(axis=1) - sizes[cells] <= count
-            yield _with_cells(batch[run], cells, lacking | (np.arange(len(sizes)) < probes))
+        for run, squares, _ in squared_distances(point_matrix(batch["point"]), centres.value):
+            nearest = squares.argpartition(min(count, squares.shape[1]) - 1, axis=1)[:, :count]
+            yield _with_cells(batch[run], nearest, np.ones(nearest.shape, bool))
 
 
-def _to_cells_in_reach(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the other cells whose dividing plane with the point's own cell lies within its `reach`."""
+def _to_those_in_reach(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the other regions whose dividing plane with the point's own lies within its `reach`."""
     for batch in filter(len, batches):
         homes, reach = batch["cell"].to_numpy()[:, None], batch["reach"].to_numpy()[:, None]
-        to_centres = _squared_distances(_matrix(batch["point"]), centres.value)
-        between_centres = _squared_distances(centres.value[homes[:, 0]], centres.value)
+        to_centres = squared_distances(point_matrix(batch["point"]), centres.value)
+        between_centres = squared_distances(centres.value[homes[:, 0]], centres.value)
         for (run, squares, error), (_, apart, apart_error) in zip(to_centres, between_centres):
             excess = squares - np.take_along_axis(squares, homes[run], axis=1)
             cells = np.broadcast_to(np.arange(len(centres.value)), squares.shape)
@@ -100,112 +82,94 @@ def _to_cells_in_reach(centres: Broadcast, batches: Iterator[pa.RecordBatch]) ->
             yield _with_cells(batch[run], cells, in_reach & (cells != homes[run]))
 
 
-def _search_tile(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """Each visitor's `count` nearest residents within its `reach`.
+def _routed(points: DataFrame, router: partial) -> DataFrame:
+    return points.mapInArrow(router, f"{points.schema.toDDL()}, cells array<bigint>")
 
-    A matrix product shortlists the residents. Their distances are then taken from the differences,
-    so that copies lie at exactly 0 and equal distances are exactly equal.
-    """
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    ids, resident_ids = visitors[ID].to_numpy(), residents[ID].to_numpy()
-    if len(visitors) and len(residents):
-        points, others, reach = _matrix(visitors["point"]), _matrix(residents["point"]), visitors["reach"].to_numpy()
-        last = min(count, len(others) - 1)
-        for run, squares, error in _squared_distances(points, others):
-            limit = reach[run, None] ** 2
-            loose = np.count_nonzero(squares <= limit, axis=1) > 4 * count
-            limit[loose, 0] = np.partition(squares[loose], last, axis=1)[:, last]
-            who, whom = np.divmod(np.flatnonzero(squares <= limit + 4 * error), len(others))
-            who += run.start
-            who, whom = (side[ids[who] != resident_ids[whom]] for side in (who, whom))
-            distance = np.sqrt(((points[who] - others[whom]) ** 2).sum(axis=1))
-            order = np.lexsort((resident_ids[whom], distance, who))
-            leading = order[np.arange(len(who)) - np.searchsorted(who, who) < count]
-            found.append((who[leading], whom[leading], distance[leading]))
-    who, whom, distance = map(np.concatenate, zip(*found))
-    probe = visitors["probe"].to_numpy()[who]
-    return pa.table({ID: ids[who], "neighbor_id": resident_ids[whom], "distance": distance, "probe": probe})
+
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return top_rows(pairs.select(ID, "distance", "neighbor_id"), [ID], ["distance", "neighbor_id"], count)
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """Points filed under their nearest centre in the column `cell`."""
+class _Search:
+    """A search for `count` neighbours among `rows` points, which are filed under their region as `cell`."""
 
     points: DataFrame
-    centres: Broadcast | None
-    sizes: np.ndarray
-    tile_points: int
+    rows: int
+    centres: Broadcast
+    cell_points: int
+    count: int
+    seed: int
 
     @classmethod
-    def build(cls, points: DataFrame, rows: int, cell_points: int, seed: int) -> "_Cells":
-        context, tile_points = points.sparkSession.sparkContext, min(4 * cell_points, _MOST_TILE_POINTS)
-        cells = min(rows // cell_points, _MOST_CELLS)
-        if cells < _FEWEST_CELLS:
-            return cls(derive(points, cell="0"), None, np.array([rows]), tile_points // 2)
-        # A fixed layout of the sample, and rounding, make the centres the same in every run.
-        sample = points.where(f"{uniform('centres', seed)} < {literal(64 * cells / rows)}")
-        laid_out = sample.repartition(math.ceil(cells / 128), ID).sortWithinPartitions(ID)
-        vectors = checkpoint(laid_out.select(array_to_vector("point").alias("features")))
-        centres = np.round(KMeans(k=cells, initMode="random", maxIter=6, seed=seed).fit(vectors).clusterCenters(), 4)
-        shared = context.broadcast(centres)
-        filed = checkpoint(points.mapInArrow(partial(_with_home, shared), f"{ID} long, point array<double>, cell int"))
-        counts = dict(filed.groupBy("cell").count().collect())
-        return cls(filed, shared, np.array([counts.get(cell, 0) for cell in range(len(centres))]), tile_points)
-
-    def _routed(self, points: DataFrame, router: partial) -> DataFrame:
-        return checkpoint(points.mapInArrow(router, f"{points.schema.toDDL()}, cells array<int>"))
-
-    def search(self, routed: DataFrame, count: int) -> DataFrame:
-        """The nearest points within `reach` in each of the `cells` that a point lists; `probe` says in which."""
-        spark = routed.sparkSession
-        visits = routed.selectExpr(ID, "point", "reach", "posexplode(cells) AS (probe, cell)")
-        cuts = [
-            (cell, math.ceil(self.sizes[cell] / self.tile_points), math.ceil(visitors / self.tile_points))
-            for cell, visitors in visits.groupBy("cell").count().collect()
-            if self.sizes[cell]
-        ]
-        tiling = F.broadcast(small_frame(spark, cuts, "cell int, shelf_count int, lane_count int"))
-        # Tiles cost far more time than their bytes suggest, so Spark is not left to size the tasks.
-        tiles = sum(shelves * lanes for _, shelves, lanes in cuts)
-        tasks = min(max(spark.sparkContext.defaultParallelism, tiles // 32), tiles + 1, _MOST_TASKS)
-
-        def tiled(side: DataFrame, columns: list[str], dealt_to: str, copied_to: str) -> GroupedData:
-            places = {
-                dealt_to: f"pmod(hash({ID}), {dealt_to}_count)",
-                copied_to: f"explode(sequence(0, {copied_to}_count - 1))",
-            }
-            placed = pick(side.join(tiling, "cell"), **{name: name for name in columns}, **places)
-            return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
-
-        visitors = tiled(visits, visits.columns, dealt_to="lane", copied_to="shelf")
-        residents = tiled(self.points, self.points.columns, dealt_to="shelf", copied_to="lane")
-        schema = f"{ID} long, neighbor_id long, distance double, probe int"
-        return visitors.cogroup(residents).applyInArrow(lambda left, right: _search_tile(count, left, right), schema)
-
-    def search_nearest(self, points: DataFrame, probes: int, count: int) -> DataFrame:
-        router = partial(_to_nearest_cells, self.centres, self.sizes, probes, count)
-        return _closest(self.search(self._routed(derive(points, reach=literal(math.inf)), router), count), count)
-
-    def search_exactly(self, count: int) -> DataFrame:
-        at_home = derive(self.points, cells="array(cell)", reach=literal(math.inf))
-        nearby = _closest(self.search(at_home, count), count)
-        if len(self.sizes) == 1:
-            return nearby
-        nearby = checkpoint(nearby)
-        reaches = pick(nearby.where(f"place = {count}"), ID, reach="distance")
-        bounded = self.points.join(reaches, ID, "left").fillna({"reach": math.inf})
-        abroad = self.search(self._routed(bounded, partial(_to_cells_in_reach, self.centres)), count)
-        return _closest(nearby.drop("place").unionByName(abroad), count)
-
-    def probes_for(self, recall: float, count: int, seed: int) -> int:
-        """How many nearest cells hold the share `recall` of the true neighbours of a sample."""
-        sample = self.points.orderBy(F.expr(draw("recall", seed))).limit(_RECALL_SAMPLE)
-        truth = self.search_nearest(sample, len(self.sizes), count)
-        return totals(truth, {"probes": f"int(ceil(percentile(probe, {literal(recall)}))) + 1"})["probes"]
-
-
-def _closest(found: DataFrame, count: int) -> DataFrame:
-    return top_rows(found, [ID], ["distance", "neighbor_id"], count)
+    def among(cls, points: DataFrame, rows: int, count: int, seed: int) -> "_Search":
+        cell_points = int(points.sparkSession.conf.get(CELL_POINTS_SETTING, "512"))
+        wanted = _SAMPLE_PER_CENTRE * math.ceil(math.sqrt(rows / cell_points))
+        drawn = pick(points, "point", drawn=uniform("regions", seed)).where(f"drawn < {literal(2 * wanted / rows)}")
+        centres = points.sparkSession.sparkContext.broadcast(_k_means(drawn.orderBy("drawn").limit(wanted).toArrow()))
+        filed = pick(_routed(points, partial(_to_nearest, 1, centres)), ID, "point", cell="cells[0]", reach=INFINITY)
+        return cls(checkpoint(filed), rows, centres, cell_points, min(count, rows - 1), seed)
+
+    def _visit(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
+        found = visit_cells(visitors, residents, self.count, _CELLS_PER_TILE * self.cell_points)
+        return _closest(found.selectExpr(ID, "inline(found)"), self.count)
+
+    def _everywhere(self, few: DataFrame) -> DataFrame:
+        return self._visit(derive(few, cells=f"sequence(0L, {len(self.centres.value) - 1}L)"), self.points)
+
+    def exactly(self) -> DataFrame:
+        nearby = checkpoint(self._visit(derive(self.points, cells="array(cell)"), self.points))
+        reaches = pick(nearby.where(f"place = {self.count}"), ID, reach="distance")
+        bounded = self.points.drop("reach").join(reaches, ID, "left").fillna({"reach": math.inf})
+        abroad = self._visit(checkpoint(_routed(bounded, partial(_to_those_in_reach, self.centres))), self.points)
+        return _closest(nearby.unionByName(abroad), self.count)
+
+    def approximately(self, recall: float) -> DataFrame:
+        sample = self.points.orderBy(F.expr(draw("recall", self.seed))).limit(_RECALL_SAMPLE)
+        directory, regions = self._cell_centres(), _FIRST_REGIONS
+        truth, routed = concurrently(
+            self.points.sparkSession,
+            lambda: checkpoint(self._everywhere(checkpoint(sample))),
+            lambda: self._with_nearest_cells(directory, regions),
+        )
+        while not (probes := self._probes_for(recall, truth, routed)):
+            regions *= 2
+            routed = self._with_nearest_cells(directory, regions)
+        visitors = derive(routed, cells=f"slice(cells, 1, {probes})")
+        found = checkpoint(self._visit(visitors, derive(routed, cell="cells[0]")))
+        complete = found.where(f"place = {self.count}").select(ID)
+        if complete.count() == self.rows:
+            return found
+        # An outlier's cells can hold too few others.
+        outliers = checkpoint(self.points.join(complete, ID, "left_anti"))
+        return found.join(complete, ID, "left_semi").unionByName(self._everywhere(outliers))
+
+    def _cell_centres(self) -> DataFrame:
+        """The centres of the cells as points with ids of their own, filed under their region."""
+
+        def divide(sample: pa.Table) -> pa.Table:
+            return pa.table({"cell": sample["cell"][:1], "centres": [_k_means(sample).tolist()]})
+
+        drawn = derive(self.points, drawn=uniform("cells", self.seed))
+        regions = drawn.where(f"drawn < {literal(_SAMPLE_PER_CENTRE / min(self.cell_points, self.rows))}")
+        divided = regions.groupBy("cell").applyInArrow(divide, "cell long, centres array<array<double>>")
+        centres = divided.selectExpr("cell", "posexplode(centres) AS (number, point)")
+        return checkpoint(pick(centres, "cell", "point", **{ID: "xxhash64(cell, number)"}))
+
+    def _with_nearest_cells(self, directory: DataFrame, regions: int) -> DataFrame:
+        """The points with their nearest `cells` among those of that many regions, the nearest first."""
+        asking = checkpoint(_routed(self.points, partial(_to_nearest, regions, self.centres)))
+        listed = _CELLS_PER_REGION_SEEN * regions
+        offers = visit_cells(asking, directory, listed, _CELLS_PER_TILE * self.cell_points)
+        nearest = f"slice(sort_array(flatten(collect_list(found))), 1, {listed}).neighbor_id"
+        return checkpoint(self.points.join(aggregate(offers, [ID], cells=nearest), ID))
+
+    def _probes_for(self, recall: float, truth: DataFrame, routed: DataFrame) -> int | None:
+        """How many of their listed cells hold the share `recall` of the sample's true neighbours, if any number do."""
+        homes = pick(routed, neighbor_id=ID, home="cells[0]").join(F.broadcast(truth), "neighbor_id")
+        places = routed.join(F.broadcast(homes), ID).selectExpr("array_position(cells, home)").collect()
+        listed, needed = sorted(place for (place,) in places if place), math.ceil(recall * len(places))
+        return listed[needed - 1] if needed <= len(listed) else None
 
 
 def _neighbors_of_late_copies(points: DataFrame, first_copies: DataFrame, count: int) -> DataFrame:
@@ -230,14 +194,8 @@ def nearest_neighbors(
     if found["rows"] < 2:
         return small_frame(points.sparkSession, [], f"{ID} long, neighbor_rank int, neighbor_id long, distance double")
 
-    # An exact search sends a point to a large share of the cells, so it is cheaper with fewer of them.
-    cell_points = int(points.sparkSession.conf.get(CELL_POINTS_SETTING, "1024")) * (1 if recall else 4)
-    cells = _Cells.build(first_copies.drop("place"), found["rows"], cell_points, seed)
-    if recall and len(cells.sizes) > 1:
-        neighbors = cells.search_nearest(cells.points, cells.probes_for(recall, count, seed), count)
-    else:
-        neighbors = cells.search_exactly(count)
-    neighbors = neighbors.drop("probe")
+    search = _Search.among(first_copies.drop("place"), found["rows"], count, seed)
+    neighbors = search.approximately(recall) if recall else search.exactly()
     if found["crowds"]:
         neighbors = neighbors.unionByName(_neighbors_of_late_copies(points, first_copies, count))
     return neighbors.selectExpr(ID, "place AS neighbor_rank", "neighbor_id", "distance")

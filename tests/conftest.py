@@ -45,6 +45,11 @@ def medium_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(small_tables, tmp_path_factory) -> str:
     from tests.awkward import write_awkward_tables

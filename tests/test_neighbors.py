@@ -58,6 +58,20 @@ def test_approximate_search_reaches_its_recall_in_any_layout(spark):
     assert found.equals(in_order(nearest_neighbors(frame.repartition(5), recall=0.97)))
 
 
+def test_the_approximate_job_finds_nine_in_ten_of_the_exact_neighbors(spark, large_tables):
+    exact, found = (in_order(job(spark, large_tables)) for job in (sampling.minority_neighbors, sampling.approx_minority_neighbors))
+    keys = ["application_id", "neighbor_rank"]
+    assert found[keys].equals(exact[keys])
+    assert 0.9 <= (found["distance"] <= exact.groupby("application_id")["distance"].transform("max") + 1e-9).mean() < 1
+
+
+def test_outliers_get_all_their_neighbors_from_the_approximate_search(cluster_like):
+    random = np.random.default_rng(6)
+    points = np.r_[np.arange(30).repeat(6)[:, None] * 1e3 + np.zeros(3), 1e7 * random.normal(size=(3, 3))]
+    found = in_order(nearest_neighbors(as_frame(cluster_like, points), recall=0.9))
+    assert found["neighbor_rank"].tolist() == [1, 2, 3, 4, 5] * len(points)
+
+
 def test_synthetic_defaults_lie_between_true_neighbors(spark, awkward_tables, tmp_path):
     defaults = by_id(sql_result("FROM " + standardized(f"(FROM {CLEANED_LOANS} WHERE is_default = 1)"), awkward_tables))
     made = sampling.oversample_defaults(spark, awkward_tables, str(tmp_path)).orderBy("sample_no").toPandas()
