@@ -7,8 +7,7 @@ from riskloom.functions.sql import literal, utc_month
 from riskloom.operators import curves
 from riskloom.operators.cleaning import ANOMALIES
 from riskloom.operators.frames import aggregate, derive, pick
-from riskloom.operators.isotonic import apply_maps, fit_maps
-from riskloom.operators.lookup import Lookup
+from riskloom.operators.isotonic import apply_maps, fit_maps, fit_maps_on_history
 from riskloom.operators.running import report_rank
 from riskloom.plans.inputs import outcomes
 from riskloom.runtime import checkpoint
@@ -140,11 +139,8 @@ def monthly_recalibration(spark: SparkSession, data_dir: str, output_dir: str |
     """Recalibrate each model every month on all earlier outcomes, and measure what that gains."""
     keys = [*MODEL, "scored_month"]
     scored = checkpoint(_scored(spark, data_dir, scored_month=utc_month("scored_at")))
-    months = Lookup.of(scored.select(*keys).distinct())
-    earlier = scored.withColumnRenamed("scored_month", "own_month")
-    histories = months.join_to(earlier, MODEL).where("own_month < scored_month")
     with publishing(spark, output_dir) as output:
-        maps = output.write("maps", fit_maps(histories, keys))
+        maps = output.write("maps", fit_maps_on_history(scored, MODEL, "scored_month"))
     gains = {
         "applications": "count(*)",
         "mean_score": "avg(score)",
