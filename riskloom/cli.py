@@ -11,6 +11,7 @@ from riskloom.plans import (
     encoding,
     end_to_end,
     evaluation,
+    explanation,
     exploration,
     ingestion,
     preparation,
@@ -18,6 +19,7 @@ from riskloom.plans import (
     sampling,
     scoring,
     selection,
+    stages,
     studies,
     training,
 )
@@ -35,8 +37,10 @@ _JOB_MODULES = (
     selection,
     sampling,
     training,
+    stages,
     studies,
     scoring,
+    explanation,
     evaluation,
     end_to_end,
     applications,
@@ -69,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", required=True, help="the folder to publish the outputs in")
     run.add_argument("--model-dir", help="where the model was published, for jobs that load one")
     run.add_argument("--seed", type=int, help="the seed, for jobs that draw at random")
+    run.add_argument("--trees", type=int, help="the length of boosted models, for jobs that train them")
 
     export = commands.add_parser("export", help="write a published table as CSV")
     export.add_argument("output_dir", help="the folder that a job published in")
@@ -80,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(parser: argparse.ArgumentParser, given: argparse.Namespace) -> None:
     job = jobs()[given.job]
     signature = inspect.signature(job)
-    options = {name: value for name in ("model_dir", "seed") if (value := getattr(given, name)) is not None}
+    options = {name: value for name in ("model_dir", "seed", "trees") if (value := getattr(given, name)) is not None}
     if "output_dir" in signature.parameters:
         options["output_dir"] = given.output_dir
     try:

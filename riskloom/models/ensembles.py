@@ -1,46 +1,99 @@
-"""Light handles on Spark ML's tree ensembles.
+"""The trees of a saved Spark ML boosting model, for what its own class cannot tell: results tree by tree."""
 
-PySpark's own model classes wrap every tree as soon as a model is made, at about a hundred calls
-into the JVM per tree. With many fits running side by side that takes longer than growing the trees.
-"""
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from operator import itemgetter
 
-from collections.abc import Sequence
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.util import JavaMLWritable
-from pyspark.ml.wrapper import JavaTransformer
-from pyspark.sql import SparkSession
+from riskloom.models.trees import LEAF, MOST_NODES
+from riskloom.operators.frames import collect_bounded, small_frame
+from riskloom.runtime import share
 
+_NO_FEATURE = -1
+_NODE = np.dtype([("exists", bool), ("feature", np.int32), ("value", float), ("cover", float), ("gain", float)])
+_ROWS_AT_ONCE = 512
 
-class ForestGrower(RandomForestRegressor):
-    """A `RandomForestRegressor` whose fitted forests can only add their `prediction` to a table."""
 
-    def _create_model(self, java_model) -> JavaTransformer:
-        return JavaTransformer(java_model)
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """`nodes[t, k]` is node k of tree t; the root is node 1, and node k has the children 2k and 2k + 1.
 
+    A leaf's value is its log-odds. A split sends the features below its value to the left.
+    """
 
-class BoostedTrees(JavaTransformer, JavaMLWritable):
-    """A `GBTClassificationModel`. It is saved in the standard format, so any Spark program can load it."""
+    nodes: np.ndarray
 
     @classmethod
-    def gather(cls, spark: SparkSession, forests: Sequence[JavaTransformer], learning_rate: float) -> "BoostedTrees":
-        """Make one model whose log-odds are the sum of the forests' trees times the learning rate."""
-        ml, new_array = spark._jvm.org.apache.spark.ml, spark.sparkContext._gateway.new_array
-        grown = [tree for forest in forests for tree in forest._java_obj.trees()]
-        trees = new_array(ml.regression.DecisionTreeRegressionModel, len(grown))
-        weights = new_array(spark._jvm.double, len(grown))
-        for at, tree in enumerate(grown):
-            # Spark ML's margin is half the log-odds.
-            trees[at], weights[at] = tree, learning_rate / 2
-        return cls(ml.classification.GBTClassificationModel(cls._randomUID(), trees, weights))
+    def read(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
+        """Read the files that `GBTClassificationModel.save` wrote."""
+        weights = {tree: weight for tree, _, weight in spark.read.parquet(f"{path}/treesMetadata").collect()}
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        numbers, found = {}, {}
+        for node in sorted(collect_bounded(saved, MOST_NODES, "nodes in a model"), key=itemgetter("treeID", "id")):
+            tree, split = node["treeID"], node["split"]
+            number = numbers.get((tree, node["id"]), 1)
+            if node["leftChild"] < 0:
+                # Spark ML's margin is half the log-odds.
+                found[tree, number] = True, _NO_FEATURE, 2 * weights[tree] * node["prediction"], node["rawCount"], 0
+            else:
+                numbers[tree, node["leftChild"]], numbers[tree, node["rightChild"]] = 2 * number, 2 * number + 1
+                # Spark ML sends values up to and including its threshold to the left.
+                cut = math.nextafter(split["leftCategoriesOrThreshold"][0], math.inf)
+                gain = node["gain"] * node["impurityStats"][0]
+                found[tree, number] = True, split["featureIndex"], cut, node["rawCount"], gain
+        nodes = np.zeros((len(weights), max(number for _, number in found) + 1), _NODE)
+        for place, node in found.items():
+            nodes[place] = node
+        return cls(nodes)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
-        return cls(spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel.load(path))
+    def first(self, trees: int) -> "TreeEnsemble":
+        """The model cut after that many trees."""
+        return TreeEnsemble(self.nodes[:trees])
+
+    def shapes(self) -> list[tuple[int, int]]:
+        """Each tree's depth and number of leaves."""
+        numbers = [np.flatnonzero(tree["exists"]) for tree in self.nodes]
+        return [(int(present[-1]).bit_length() - 1, (len(present) + 1) // 2) for present in numbers]
+
+    def node_table(self, spark: SparkSession, model_name: str, features: Sequence[str]) -> DataFrame:
+        """The trees in the form in which saved tree models are scored and explained."""
+        names = dict(enumerate(features)) | {_NO_FEATURE: LEAF}
+        present = zip(np.argwhere(self.nodes["exists"]).tolist(), self.nodes[self.nodes["exists"]].tolist())
+        return small_frame(
+            spark,
+            [(model_name, *place, names[node[1]], node[2], False, *node[3:]) for place, node in present],
+            "model_name string, tree_no int, node_no int, feature string, node_value double, null_left boolean, "
+            "cover double, gain double",
+        )
+
+    def _running_margins(self, points: np.ndarray) -> np.ndarray:
+        features, values = self.nodes["feature"], self.nodes["value"]
+        trees, at = np.arange(len(self.nodes)), np.ones((len(points), len(self.nodes)), np.intp)
+        while ((feature := features[trees, at]) != _NO_FEATURE).any():
+            goes_right = np.take_along_axis(points, feature, axis=1) >= values[trees, at]
+            at = np.where(feature == _NO_FEATURE, at, 2 * at + goes_right)
+        return values[trees, at].cumsum(axis=1)
+
+    def with_margins(self, rows: DataFrame) -> DataFrame:
+        """Append `margins`: the log-odds of each row's `point` after the first tree, the first two, and so on."""
+        shared, trees = share(rows.sparkSession, self), len(self.nodes)
+
+        @F.arrow_udf("array<double>")
+        def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    points = batch.slice(start, _ROWS_AT_ONCE)
+                    found = shared.value._running_margins(points.flatten().to_numpy().reshape(len(points), -1))
+                    yield pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * trees, found.ravel())
 
-    def tree_count(self) -> int:
-        return self._java_obj.getNumTrees()
+        return rows.withColumn("margins", margins("point"))
 
-    def gain_shares(self) -> list[float]:
-        """Each feature's share of the total split gain, up to the last feature that is split on."""
-        return list(self._java_obj.featureImportances().toArray())
+    def by_tree(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """One line per row and `tree_no`, counted from 1, with the `margin` of the model cut after that tree."""
+        exploded = self.with_margins(rows).select(*keep, F.posexplode("margins").alias("earlier", "margin"))
+        return exploded.select(*keep, (F.col("earlier") + 1).alias("tree_no"), "margin")

@@ -1,28 +1,38 @@
 """Applications split and encoded for modelling."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import doubles
-from riskloom.models.learners import held_back
+from riskloom.functions.sql import quoted
 from riskloom.operators.frames import derive, pick
-from riskloom.operators.model_input import FeatureEncoder
 from riskloom.operators.sampling import SEED, ClassCounts, side_sizes
 from riskloom.runtime import checkpoint
 from riskloom.schema import ID, LABEL
 
+# The columns of an encoded table that are no features.
+BOOKKEEPING = (ID, "split", "fold", LABEL)
+
 # Model fits make many short passes, so their tasks should be neither tiny nor too large to cache.
-_FEWEST_ROWS_PER_TASK = 5_000
+_ROWS_WORTH_A_TASK = 3_000
 _MOST_ROWS_PER_TASK = 250_000
 
 
+def point_of(columns: Iterable[str]) -> str:
+    """Encoded features as the array that models read, rounded to single precision.
+
+    The rounding removes the noise that the order of summation leaves in means and deviations. Without it,
+    a value that lies right on a tree's cut could change sides from one run to the next.
+    """
+    rounded = (f"double(float(greatest(-3E38D, least(3E38D, {quoted(name)}))))" for name in columns)
+    return f"array({', '.join(rounded)})"
+
+
 def laid_out(rows: DataFrame, count: int) -> DataFrame:
-    """Store rows in an order that follows from their ids, on which seeded fits are repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, math.ceil(count / _MOST_ROWS_PER_TASK), min(cores, count // _FEWEST_ROWS_PER_TASK))
+    """Store rows in a layout that follows from their ids and number alone, so seeded fits agree on any cluster."""
+    tasks = max(1, math.isqrt(count // _ROWS_WORTH_A_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, ID).sortWithinPartitions(ID))
 
 
@@ -40,13 +50,12 @@ class Examples:
     seed: int = SEED
 
     @classmethod
-    def of(cls, encoded: DataFrame, encoder: FeatureEncoder, seed: int = SEED) -> "Examples":
-        """Pack the result of `encode_sides`."""
+    def of(cls, encoded: DataFrame, names: Mapping[str, str], seed: int = SEED) -> "Examples":
+        """Pack an encoded table. `names` lists the columns of its features, each with the feature's name."""
         counts = dict.fromkeys(("train", "test"), ClassCounts(0, 0))
         counts.update((side, ClassCounts(size["rows"], size["defaults"])) for side, size in side_sizes(encoded).items())
-        points = pick(encoded, ID, "split", "fold", LABEL, point=doubles(encoder.names))
-        table = laid_out(points, sum(side.rows for side in counts.values()))
-        return cls(table, list(encoder.names.values()), list(encoder.names), counts, seed)
+        table = laid_out(pick(encoded, *BOOKKEEPING, point=point_of(names)), sum(side.rows for side in counts.values()))
+        return cls(table, list(names.values()), list(names), counts, seed)
 
     @property
     def train(self) -> DataFrame:
@@ -66,16 +75,8 @@ class Examples:
             columns=[self.columns[at] for at in kept],
         )
 
-    def with_synthetic(self, synthetic: DataFrame, count: int) -> DataFrame:
-        """The training rows plus the first `count` synthetic defaults.
 
-        Boosting leaves out the synthetic rows whose base it holds back, or they would give those rows away.
-        """
-        made = pick(
-            synthetic.where(f"sample_no <= {count}"),
-            "point",
-            **{ID: "-sample_no", LABEL: "1"},
-            held_back=f"IF({held_back(self.seed, 'base_id')}, NULL, false)",
-        )
-        both = pick(self.train, ID, LABEL, "point", held_back=held_back(self.seed)).unionByName(made)
-        return laid_out(both, self.counts["train"].rows + count)
+def with_synthetic(real: DataFrame, synthetic: DataFrame, rows: int) -> DataFrame:
+    """All the real rows and all the synthetic defaults, `rows` in total, laid out for fitting."""
+    made = pick(synthetic, "point", **{ID: "-sample_no", LABEL: "1"})
+    return laid_out(pick(real, ID, LABEL, "point").unionByName(made), rows)

@@ -1,48 +1,48 @@
 """The two kinds of default model, both fitted with Spark ML: logistic regression and boosted trees.
 
-Learners read tables with an id, the label and the features as one array of doubles called `point`.
+Learners read tables with the label and the features as one array of doubles called `point`. They fit
+every row that they are given, and note how many that were.
 """
 
-import math
 import time
-from collections.abc import Iterator
-from contextlib import closing
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal
-from riskloom.models.ensembles import BoostedTrees, ForestGrower
-from riskloom.operators.curves import CLASS_COUNTS
-from riskloom.operators.frames import aggregate, derive, pick
-from riskloom.operators.sampling import SEED, ClassCounts, uniform
-from riskloom.runtime import checkpoint
-from riskloom.schema import ID, LABEL
+from riskloom.models.ensembles import TreeEnsemble
+from riskloom.operators.curves import RANKING, curve
+from riskloom.operators.frames import aggregate, pick
+from riskloom.operators.sampling import SEED, ClassCounts
+from riskloom.runtime import scratch_path, shared_folder
+from riskloom.schema import LABEL
 from riskloom.sources.outputs import Output
 
-# The held-back rows are too few to judge the first rounds, which are always worth keeping.
-_FEWEST_ROUNDS = 3
-_ROUNDS_PER_CHECKPOINT = 10
+# The length of a boosted model unless a job is told otherwise. It never depends on the data.
+TREES = 100
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted Spark ML model with notes on how the fit went."""
+    """A fitted Spark ML model with notes on how the fit went. After an early stop only the `kept` trees score."""
 
-    model: LogisticRegressionModel | BoostedTrees
+    model: LogisticRegressionModel | GBTClassificationModel
     notes: dict[str, Any] = field(default_factory=dict)
+    kept: TreeEnsemble | None = None
 
     def noting(self, **notes: Any) -> "Classifier":
         """The same model with further notes, which are saved along with it."""
-        return Classifier(self.model, self.notes | notes)
+        return replace(self, notes=self.notes | notes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the probability of default as `score`."""
+        if self.kept:
+            return pick(self.kept.with_margins(rows), *rows.columns, score="1 / (1 + exp(-element_at(margins, -1)))")
         predicted = self.model.transform(rows.withColumn("features", array_to_vector("point")))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
@@ -53,22 +53,26 @@ class Classifier:
     @classmethod
     def load(cls, output: Output) -> "Classifier":
         notes = output.read_json("notes")
-        if notes.pop("kind") == BoostedTrees.__name__:
-            return cls(BoostedTrees.load(output.spark, output.path("model")), notes)
-        return cls(LogisticRegressionModel.load(output.path("model")), notes)
+        if notes.pop("kind") == LogisticRegressionModel.__name__:
+            return cls(LogisticRegressionModel.load(output.path("model")), notes)
+        model = GBTClassificationModel.load(output.path("model"))
+        return cls(model, notes, saved_trees(output) if notes["trees"] < model.getNumTrees else None)
 
 
-def _class_counts(train: DataFrame) -> ClassCounts:
-    counts = ClassCounts.of(train)
+def saved_trees(output: Output) -> TreeEnsemble:
+    """The trees with which a saved boosted `Classifier` scores."""
+    return TreeEnsemble.read(output.spark, output.path("model")).first(output.read_json("notes")["trees"])
+
+
+def _checked(counts: ClassCounts) -> ClassCounts:
     if not counts.has_both:
         raise ValueError("a model needs both defaults and non-defaults to learn from")
     return counts
 
 
-def _with_vector(train: DataFrame) -> DataFrame:
-    """Swap `point` for the vector `features`. Its recorded size saves Spark ML a look at the data per fit."""
-    size = {"ml_attr": {"num_attrs": len(train.first()["point"])}}
-    return train.select("*", array_to_vector("point").alias("features", metadata=size)).drop("point")
+def _weighted(train: DataFrame, default_weight: float, other_weight: float) -> DataFrame:
+    weight = F.expr(f"IF({LABEL} = 1, {literal(float(default_weight))}, {literal(float(other_weight))})")
+    return train.select(LABEL, array_to_vector("point").alias("features"), weight.alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -82,11 +86,11 @@ class Logistic:
     most_iterations: int = 1000
     tolerance: float = 1e-6
 
-    def fit(self, train: DataFrame, seed: int = SEED) -> Classifier:
-        """Fit on all the rows. Nothing is random, so the seed plays no role."""
+    def fit(self, train: DataFrame, seed: int = SEED, counts: ClassCounts | None = None) -> Classifier:
+        """Nothing is random, so the seed plays no role. Known class `counts` save a pass."""
         started = time.monotonic()
-        counts = _class_counts(train)
-        weight = f"{counts.rows}D / (2 * IF({LABEL} = 1, {counts.defaults}D, {counts.others}D))"
+        counts = _checked(counts or ClassCounts.of(train))
+        weights = [counts.rows / (2 * size) if self.balanced else 1 for size in (counts.defaults, counts.others)]
         model = LogisticRegression(
             labelCol=LABEL,
             weightCol="weight",
@@ -95,139 +99,87 @@ class Logistic:
             standardization=False,
             maxIter=self.most_iterations,
             tol=self.tolerance,
-        ).fit(derive(_with_vector(train), weight=weight if self.balanced else "1D"))
+        ).fit(_weighted(train, *weights))
         iterations = model.summary.totalIterations
-        notes = {"iterations": iterations, "converged": iterations < self.most_iterations}
+        notes = {**asdict(counts), "iterations": iterations, "converged": iterations < self.most_iterations}
         return Classifier(model, notes | {"seconds": time.monotonic() - started})
 
 
-def held_back(seed: int, key: str = ID) -> str:
-    """Whether a row belongs to the tenth of the training rows that tells when boosting should stop."""
-    return f"({uniform('held back', seed, key)} < 0.1D)"
-
-
 @dataclass(frozen=True)
 class Boosting:
-    """Newton boosting of trees under logistic loss, stopped early on held-back training rows.
+    """Gradient boosting under logistic loss with `GBTClassifier`: each tree fits what all earlier ones leave.
 
-    `GBTClassifier` reads the table once per level of every tree, does not shrink its first tree, and
-    stops at the first tree without gain. Here Spark ML grows `trees_per_round` trees side by side on the
-    current gradients, each from its own rows and features, so they share their passes over the table.
-    Every tree enters at the `learning_rate`. One tree per round is the classic, slowest schedule.
+    Each tree sees its own `row_share` of the rows, and each split its own `feature_share` of the features.
+    Spark ML enters the first tree at full weight and the others at the `learning_rate`. Defaults weigh
+    `default_weight`; None stands for the ratio of non-defaults to defaults.
 
-    Defaults weigh `default_weight`; None stands for the ratio of non-defaults to defaults. A limit on
-    the leaves is kept by limiting the depth. `watched` is 'auc_roc' or 'auc_pr'.
+    Spark ML has no limit on the leaves. `most_leaves` is kept by asking more than 1 / (most_leaves + 1) of the
+    total weight of every leaf.
     """
 
-    most_trees: int = 500
+    trees: int = TREES
     depth: int = 6
     most_leaves: int | None = None
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
     default_weight: float | None = None
-    leaf_rows: int = 100
-    trees_per_round: int = 20
-    watched: str = "auc_roc"
-    patience: int = 20
-    least_gain: float = 0.001
+    leaf_rows: int = 50
 
     def fit(self, train: DataFrame, seed: int = SEED) -> Classifier:
-        """Fit until `patience` trees in a row have not raised the watched area by over `least_gain`.
-
-        Rows are fitted where the column `held_back` is false and watched where it is true. Without that
-        column a tenth of them is drawn for watching.
-        """
+        """Grow all the trees. The draws follow the seed and the rows' places in their partitions."""
         started = time.monotonic()
-        if "held_back" not in train.columns:
-            train = derive(train, held_back=held_back(seed))
-        counts = _class_counts(train.where("NOT held_back"))
-        rows = pick(_with_vector(train), "features", LABEL, "held_back", margin="0D")
-
-        forests, best_area, best_rounds, gained_at = [], -math.inf, None, 0
-        with closing(self._rounds(rows, counts, seed)) as rounds:
-            for forest, advanced in rounds:
-                forests.append(forest)
-                if len(forests) < _FEWEST_ROUNDS:
-                    continue
-                area = _areas(advanced.where("held_back")).get(self.watched, 0.0)
-                if area > best_area + self.least_gain:
-                    gained_at = len(forests)
-                if area > best_area:
-                    best_area, best_rounds = area, len(forests)
-                if (len(forests) - gained_at) * self.trees_per_round >= self.patience:
-                    break
-
-        model = BoostedTrees.gather(train.sparkSession, forests[:best_rounds], self.learning_rate)
-        return Classifier(model, {"trees": model.tree_count(), "seconds": time.monotonic() - started})
-
-    def _rounds(
-        self, rows: DataFrame, counts: ClassCounts, seed: int
-    ) -> Iterator[tuple[Transformer, DataFrame]]:
-        """Grow one round of trees after another; give each with the rows and their `margin` after it."""
-        default_weight = self.default_weight or counts.others / counts.defaults
-        prior = math.log(default_weight * counts.defaults / counts.others)
-        cached = [rows.persist()]
-        try:
-            for round_no, grown in enumerate(range(0, self.most_trees, self.trees_per_round), 1):
-                trees = min(self.trees_per_round, self.most_trees - grown)
-                step = trees * self.learning_rate
-                # The first round starts from the prior log-odds and carries them in its leaves.
-                targets = _newton_targets(rows, default_weight, 0.0 if grown else prior, step)
-                forest = self._grower(trees, counts.rows, seed + round_no).fit(targets)
-                while len(cached) > 1:
-                    cached.pop(0).unpersist()
-                moved = derive(forest.transform(rows), margin=f"margin + {literal(step)} * prediction")
-                rows = moved.select(rows.columns)
-                rows = checkpoint(rows) if round_no % _ROUNDS_PER_CHECKPOINT == 0 else rows
-                cached.append(rows.persist())
-                yield forest, rows
-        finally:
-            for frame in cached:
-                frame.unpersist()
-
-    def _grower(self, trees: int, rows: int, seed: int) -> ForestGrower:
-        return ForestGrower(
-            labelCol="target",
+        counts = _checked(ClassCounts.of(train))
+        # Spark ML cuts its own lineage every ten trees, but only if a folder for that is set.
+        shared_folder(train.sparkSession)
+        model = GBTClassifier(
+            labelCol=LABEL,
             weightCol="weight",
-            numTrees=trees,
-            maxDepth=min(self.depth, int(math.log2(self.most_leaves))) if self.most_leaves else self.depth,
-            bootstrap=False,
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.feature_share) if self.feature_share < 1 else "all",
-            minInstancesPerNode=max(1, min(self.leaf_rows, rows // 20)),
+            minInstancesPerNode=self.leaf_rows,
+            minWeightFractionPerNode=1.001 / (self.most_leaves + 1) if self.most_leaves else 0.0,
             seed=seed,
-        )
-
+        ).fit(_weighted(train, self.default_weight or counts.others / counts.defaults, 1))
+        return Classifier(model, {**asdict(counts), "trees": self.trees, "seconds": time.monotonic() - started})
 
-def _newton_targets(rows: DataFrame, default_weight: float, offset: float, step: float) -> DataFrame:
-    """Targets and weights whose weighted mean in a leaf is the Newton step from `margin + offset`.
+    def fit_while_gaining(self, train: DataFrame, watched: DataFrame, patience: int, seed: int = SEED) -> Classifier:
+        """Keep the trees up to the best precision-recall area on `watched` before `patience` trees without gain.
 
-    Surprising rows get a higher curvature, which bounds each step at 4 log-odds (Friedman et al. 2000).
-    """
-    chance = derive(rows.where("NOT held_back"), p=f"1 / (1 + exp(-(margin + {literal(offset)})))")
-    curved = derive(chance, curvature=f"greatest(p * (1 - p), abs({LABEL} - p) / 4, 1E-12)")
-    return pick(
-        curved,
-        "features",
-        target=f"({LABEL} - p) / curvature + {literal(offset / step)}",
-        weight=f"IF({LABEL} = 1, {literal(float(default_weight))}, 1D) * curvature",
-    )
-
-
-def _areas(watched: DataFrame) -> dict[str, float]:
-    """The ROC and precision-recall areas, from margins counted in steps of 1/512; none without both classes."""
-    steps = aggregate(derive(watched, step="floor(margin * 512)"), ["step"], **CLASS_COUNTS)
-    counts = steps.toArrow().sort_by([("step", "descending")])
-    positives, negatives = (counts[name].to_numpy().astype(np.float64) for name in CLASS_COUNTS)
-    if not (positives.any() and negatives.any()):
-        return {}
-    tp, fp = positives.cumsum(), negatives.cumsum()
-    precision = np.r_[1, tp / (tp + fp)]
-    return {
-        "auc_roc": float(negatives @ (tp - positives / 2) / (tp[-1] * fp[-1])),
-        "auc_pr": float(positives @ (precision[1:] + precision[:-1]) / (2 * tp[-1])),
-    }
+        Spark ML can neither watch that area nor resume a fit. The same trees are therefore grown again, to
+        twice the length, until the stop shows in their running margins or all `trees` are there.
+        """
+        started, length = time.monotonic(), 5 * patience // 2
+        while True:
+            length, path = min(length, self.trees), scratch_path(train.sparkSession)
+            grown = replace(self, trees=length).fit(train, seed)
+            grown.model.save(path)
+            ensemble = TreeEnsemble.read(train.sparkSession, path)
+            points = curve(ensemble.by_tree(watched, LABEL).withColumnRenamed("margin", "score"), ["tree_no"])
+            areas = sorted(aggregate(points, ["tree_no"], area=RANKING["auc_pr"]).fillna(0).collect())
+            best = _best_before_stop([area for _, area in areas], patience)
+            if length - best >= patience or length == self.trees:
+                stopped = replace(grown, kept=ensemble.first(best) if best < length else None)
+                return stopped.noting(trees=best, seconds=time.monotonic() - started)
+            length *= 2
+
+
+def _best_before_stop(areas: Sequence[float], patience: int) -> int:
+    best = 1
+    for tree_no, area in enumerate(areas, 1):
+        if tree_no - best > patience:
+            break
+        if area > areas[best - 1]:
+            best = tree_no
+    return best
 
 
 Learner = Logistic | Boosting
+
+
+def with_trees(learners: Mapping[str, Learner], trees: int) -> dict[str, Learner]:
+    """The same learners, with the boosted ones at that length."""
+    return {name: replace(one, trees=trees) if isinstance(one, Boosting) else one for name, one in learners.items()}

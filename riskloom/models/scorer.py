@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import doubles, literal
+from riskloom.functions.sql import literal
+from riskloom.models.examples import point_of
 from riskloom.models.learners import Classifier
 from riskloom.operators.cleaning import clean
 from riskloom.operators.frames import pick
@@ -27,7 +28,7 @@ class Scorer:
         """Give (application_id, score, threshold, is_flagged). Each row's score depends on that row alone."""
         cleaned = clean(require_columns(raw, (ID, *ATTRIBUTES)).select(ID, *ATTRIBUTES))
         encoded = self.encoder.transform(self.preparer.transform(cleaned))
-        scored = self.classifier.score(pick(encoded, ID, point=doubles(self.encoder.names)))
+        scored = self.classifier.score(pick(encoded, ID, point=point_of(self.encoder.names)))
         threshold = literal(self.classifier.notes["threshold"])
         return pick(scored, ID, "score", threshold=threshold, is_flagged=f"score >= {threshold}")
 

@@ -20,7 +20,8 @@ from riskloom.models.trees import Node, TreeModels
 from riskloom.operators.frames import as_matrix, pick
 from riskloom.schema import ID
 
-MOST_TABLE_BYTES = 2**30
+# Every Python worker holds the tables. This allows about 1,300 full trees of depth 6.
+MOST_TABLE_BYTES = 2**28
 
 
 class _Gate(NamedTuple):
@@ -68,9 +69,9 @@ def _tabulated(turns: Sequence[tuple[Node, bool]], leaf: Node, features: Sequenc
     return _Leaf(list(gates.values()), table, leaf.value, leaf.value * share.prod())
 
 
-def _explain(models: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explain(models: Broadcast, keys: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        values = as_matrix(batch.columns[1:])
+        values = as_matrix(batch.columns[keys:])
         nulls = np.isnan(values)
         for model, (base, leaves) in models.value.items():
             margins, contributions = np.zeros(len(batch)), np.zeros_like(values)
@@ -84,11 +85,11 @@ def _explain(models: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 for (feature, *_), by_pattern in zip(gates, table):
                     contributions[feature] += by_pattern.take(pattern)
             constants = [pa.repeat(constant, len(batch)) for constant in (model, base)]
-            names = [ID, "model_name", "base_value", "margin", *batch.schema.names[1:]]
-            yield pa.record_batch([batch[ID], *constants, margins, *contributions], names)
+            names = [*batch.schema.names[:keys], "model_name", "base_value", "margin", *batch.schema.names[keys:]]
+            yield pa.record_batch([*batch.columns[:keys], *constants, margins, *contributions], names)
 
 
-def contributions(models: TreeModels, cleaned: DataFrame) -> DataFrame:
+def contributions(models: TreeModels, cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One line per application and model: `base_value`, `margin` and the log-odds that each feature adds."""
     paths = {model: [path for root in roots for path in root.paths()] for model, roots in models.trees.items()}
     widths = (len({split.feature for split, _ in turns}) for found in paths.values() for turns, _ in found)
@@ -101,7 +102,10 @@ def contributions(models: TreeModels, cleaned: DataFrame) -> DataFrame:
         plain = [(list(map(tuple, leaf.gates)), leaf.table, leaf.value) for leaf in leaves]
         tables[model] = (math.fsum(leaf.expected for leaf in leaves), plain)
 
-    numbers = pick(cleaned, ID, **{name: f"double({quoted(name)})" for name in models.features})
-    columns = ", ".join(f"{quoted(name)} double" for name in ("base_value", "margin", *models.features))
-    shared = cleaned.sparkSession.sparkContext.broadcast(tables)
-    return numbers.mapInArrow(partial(_explain, shared), f"{ID} long, model_name string, {columns}")
+    # The names of dummies may hold dots, which Spark would take for nested fields on the way to Python.
+    entries = {f"_{at}": f"double({quoted(name)})" for at, name in enumerate(models.features)}
+    keys = cleaned.select(ID, *keep).schema
+    columns = ", ".join(f"{name} double" for name in ("base_value", "margin", *entries))
+    explain = partial(_explain, cleaned.sparkSession.sparkContext.broadcast(tables), len(keys))
+    explained = pick(cleaned, ID, *keep, **entries).mapInArrow(explain, f"{keys.toDDL()}, model_name string, {columns}")
+    return explained.toDF(ID, *keep, "model_name", "base_value", "margin", *models.features)

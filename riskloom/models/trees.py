@@ -1,10 +1,8 @@
 """Boosted-tree models kept as a table of nodes, and scoring with them inside Spark SQL."""
 
-import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +11,6 @@ from riskloom.functions.metrics import DECISION
 from riskloom.functions.sql import added, literal, quoted, ratio_or_zero
 from riskloom.operators.frames import aggregate, collect_bounded, derive, pick, small_frame
 from riskloom.schema import ID, NUMERIC_ATTRIBUTES
-from riskloom.sources.outputs import Output
 
 LEAF = "leaf"
 MOST_NODES = 500_000
@@ -92,30 +89,6 @@ class TreeModels:
         return derive(leaves.selectExpr(ID, f"stack({len(columns)}, {margins}) AS (model_name, margin)"), **DECISION)
 
 
-def node_table(saved_model: Output, model_name: str, features: Sequence[str]) -> DataFrame:
-    """Restate a saved boosted `Classifier` as a node table, so that it can be scored and explained as one."""
-    weights = {tree_no: weight for tree_no, _, weight in saved_model.read("model/treesMetadata").collect()}
-    saved = saved_model.read("model/data").select("treeID", "nodeData.*")
-    numbers, lines = {}, []
-    for node in sorted(collect_bounded(saved, MOST_NODES, "nodes in a model"), key=itemgetter("treeID", "id")):
-        tree_no, split, cover = node["treeID"], node["split"], node["impurityStats"][0]
-        node_no = numbers.get((tree_no, node["id"]), 1)
-        if node["leftChild"] < 0:
-            content = (LEAF, 2 * weights[tree_no] * node["prediction"], False, cover, 0.0)
-        else:
-            numbers[tree_no, node["leftChild"]], numbers[tree_no, node["rightChild"]] = 2 * node_no, 2 * node_no + 1
-            # Spark ML sends values up to and including its threshold to the left.
-            cut = math.nextafter(split["leftCategoriesOrThreshold"][0], math.inf)
-            content = (features[split["featureIndex"]], cut, False, cover, node["gain"] * cover)
-        lines.append((model_name, tree_no, node_no, *content))
-    return small_frame(
-        saved_model.spark,
-        lines,
-        "model_name string, tree_no int, node_no int, feature string, node_value double, null_left boolean, "
-        "cover double, gain double",
-    )
-
-
 def split_gains(nodes: DataFrame, features: Sequence[str] = NUMERIC_ATTRIBUTES) -> DataFrame:
     """Rank all the features within each model of a node table by the mean gain of their splits."""
     listed = ", ".join(map(literal, features))

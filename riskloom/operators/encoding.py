@@ -13,8 +13,9 @@ from riskloom.functions.sql import flag, literal, mapped, one_of, only_if, quote
 from riskloom.operators.frames import aggregate, collect_bounded, derive, melt, pick
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
+from riskloom.operators.sampling import SEED, ClassCounts, draw
 from riskloom.runtime import checkpoint
-from riskloom.schema import LABEL, text_columns
+from riskloom.schema import ID, LABEL, text_columns
 
 MISSING_LEVEL = "missing"
 MOST_DUMMIES = 10_000
@@ -193,3 +194,22 @@ class TargetEncoder:
             found = _look_up(frame, self.lookup, name, keys, "rate")
             frame = derive(found, **{name: f"coalesce(_found, {literal(self.prior)})"}).drop("_found")
         return frame
+
+
+def ordered_rates(
+    labelled: DataFrame, columns: Sequence[str], counts: ClassCounts, seed: int = SEED
+) -> tuple[DataFrame, TargetEncoder]:
+    """Replace levels by ordered target statistics (Prokhorenkova et al. 2018), and give the encoder for other rows.
+
+    The rows are put in a random order, and each gets the default rate of the rows of its level before it,
+    so that none sees its own label. The overall rate counts as one more row.
+    """
+    prior = counts.defaults / max(counts.rows, 1)
+    cells = melt(labelled, {name: _level(name, MISSING_LEVEL) for name in columns}, keep=[ID, LABEL], value="level")
+    keys = ["feature", "level"]
+    running = running_totals(derive(cells, drawn=draw("order", seed)), keys, ["drawn"], n="1", d=LABEL)
+    before = f"(d - {LABEL} + {literal(prior)}) / n"
+    rates = {name: f"max({before}) FILTER (WHERE feature = {literal(name)})" for name in columns}
+    whole = aggregate(cells, keys, fold="0", rate=f"(sum({LABEL}) + {literal(prior)}) / (count(*) + 1)")
+    encoded = labelled.drop(*columns).join(aggregate(running, [ID], **rates), ID)
+    return encoded, TargetEncoder(Lookup.of(whole), list(columns), prior)

@@ -10,7 +10,7 @@ from riskloom.operators.frames import derive, pick
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.preparation import PREPARED_FEATURES
 from riskloom.operators.scaling import Scale, Standardizer
-from riskloom.runtime import checkpoint, concurrently
+from riskloom.runtime import concurrently, stored
 from riskloom.schema import ID, LABEL
 from riskloom.sources.outputs import Output
 
@@ -109,6 +109,6 @@ class FeatureEncoder:
 
 def encode_sides(divided: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> tuple[DataFrame, FeatureEncoder]:
     """Fit the encoders on the training side of prepared rows with a `split` and `fold`, and encode both sides."""
-    stored = checkpoint(pick(divided, ID, "split", "fold", *features, LABEL))
-    encoder = FeatureEncoder.fit(stored.where("split = 'train'"), features)
-    return encoder.transform(stored, fold="fold"), encoder
+    rows = stored(pick(divided, ID, "split", "fold", *features, LABEL))
+    encoder = FeatureEncoder.fit(rows.where("split = 'train'"), features)
+    return encoder.transform(rows, fold="fold"), encoder

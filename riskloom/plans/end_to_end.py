@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.metrics import STANDARD_COSTS
 from riskloom.models.examples import Examples
-from riskloom.models.learners import Classifier
+from riskloom.models.learners import TREES, Classifier
 from riskloom.models.scorer import Scorer
 from riskloom.operators.frames import derive, last_by, pick
 from riskloom.operators.model_input import FeatureEncoder
@@ -75,29 +75,29 @@ def _recommend(stages: dict[str, Output], output: Output) -> None:
 
 
 def raw_to_recommendation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
 ) -> DataFrame:
     """Ingest, prepare, select, encode, train and recommend, going on after the last finished stage.
 
     Each stage publishes its tables before the next reads them. Stages are filed under the input
-    files' fingerprint and the seed, so a restart reuses them and a changed input does not. The
+    files' fingerprint and the parameters, so a restart reuses them and a changed input does not. The
     recommended model is published in `<output_dir>/recommendation`, ready for `score_new_applications`.
     """
     root = output_folder(spark, output_dir)
-    run = f"{root}/stages/{files.fingerprint(spark, export_files(spark, data_dir))}-seed{seed}"
+    run = f"{root}/stages/{files.fingerprint(spark, export_files(spark, data_dir))}-seed{seed}-trees{trees}"
     stages = {}
 
     def stage(name: str, write: Callable[[Output], Any]) -> None:
         stages[name] = publish_once(spark, f"{run}/{name}", write)
 
     def examples() -> Examples:
-        return Examples.of(stages["encoding"].read("encoded"), FeatureEncoder.load(stages["encoding"]), seed)
+        return Examples.of(stages["encoding"].read("encoded"), FeatureEncoder.load(stages["encoding"]).names, seed)
 
     stage("ingestion", lambda output: _ingest(data_dir, output))
     stage("features", lambda output: write_features(stages["ingestion"].read("applications"), output))
     stage("selection", lambda output: write_selection(stages["features"].read("features"), output))
     stage("encoding", lambda output: _check_and_encode(stages["selection"].read("features"), seed, output))
-    stage("models", lambda output: write_evaluated_models(examples(), output))
+    stage("models", lambda output: write_evaluated_models(examples(), output, trees=trees))
     with publishing(spark, f"{root}/recommendation") as output:
         _recommend(stages, output)
     return output.read("executive_summary")

@@ -12,7 +12,9 @@ from riskloom.operators.preparation import Preparer
 from riskloom.operators.sampling import SEED, split_columns
 from riskloom.runtime import concurrently
 from riskloom.schema import APPLICATION_TYPES, ATTRIBUTES, ID, LABEL, require_columns
-from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, read_table, working_copy
+from riskloom.sources import files
+from riskloom.sources.outputs import find_published
+from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, read_table, table_path, working_copy
 
 
 def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +58,29 @@ def divided_loans(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 def loan_examples(spark: SparkSession, data_dir: str, seed: int = SEED) -> Examples:
     """The decided applications prepared, split and encoded for modelling."""
-    return Examples.of(*encode_sides(divided_loans(spark, data_dir, seed)), seed)
+    encoded, encoder = encode_sides(divided_loans(spark, data_dir, seed))
+    return Examples.of(encoded, encoder.names, seed)
+
+
+def _stored_path(spark: SparkSession, folder: str, name: str) -> str:
+    version = find_published(spark, folder)
+    for path in [version.path(name)] if version else [f"{folder}/{name}", table_path(folder, name)]:
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"there is no stored table '{name}' in {folder}")
+
+
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `features`, with id and label, that was published in a folder or simply lies there."""
+    return require_columns(spark.read.parquet(_stored_path(spark, folder, "features")), (ID, LABEL))
+
+
+def stored_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `encoded` of a folder, with `split` as a column or as one subfolder for each side."""
+    path = _stored_path(spark, folder, "encoded")
+    if any(name.startswith("split=") for name in files.children(spark, path)):
+        train, test = (spark.read.parquet(_stored_path(spark, path, f"split={side}")) for side in ("train", "test"))
+        if unpaired := sorted(set(train.columns) ^ set(test.columns)):
+            raise ValueError(f"only one of the two sides has the columns {', '.join(unpaired)}")
+    encoded = require_columns(spark.read.parquet(path), (ID, "split", LABEL))
+    return encoded if "fold" in encoded.columns else derive(encoded, fold="int(NULL)")

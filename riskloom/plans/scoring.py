@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models import shapley
 from riskloom.models.examples import Examples
+from riskloom.models.learners import TREES, saved_trees
 from riskloom.models.scorecard import Scorecard
 from riskloom.models.scorer import Scorer
-from riskloom.models.trees import LEAF, TreeModels, node_table, split_gains
-from riskloom.models.validation import fit_and_test
+from riskloom.models.trees import LEAF, TreeModels, split_gains
+from riskloom.models.validation import stored_scores
 from riskloom.operators import curves
 from riskloom.operators.association import correlations
+from riskloom.operators.comparison import drift
 from riskloom.operators.frames import aggregate, as_dicts, derive, melt, pick
 from riskloom.operators.model_input import encode_sides
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.sampling import SEED, split_columns
 from riskloom.plans.evaluation import MODEL
 from riskloom.plans.inputs import cleaned_loans, cleaned_new, loan_examples, loans_to_learn_from
-from riskloom.plans.training import CANDIDATES
+from riskloom.plans.training import fit_boosted_candidate
 from riskloom.runtime import checkpoint, concurrently
-from riskloom.schema import ID, NUMERIC_ATTRIBUTES
+from riskloom.schema import ATTRIBUTES, CATEGORIES, ID, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import Output, output_folder, published, publishing
 from riskloom.sources.tables import NEW_APPLICATIONS, SCORECARD_TERMS, TREE_NODES, read_table, working_copy
 
@@ -43,6 +45,13 @@ def explain_linear_model(spark: SparkSession, data_dir: str, model_dir: str | No
     return scorecard.explain(cleaned_new(spark, data_dir), background=cleaned_loans(spark, data_dir))
 
 
+def population_drift_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure how far new applicants have drifted from past ones, in every attribute and in the scorecard's margin."""
+    scorecard = Scorecard.load(_saved(spark, data_dir, model_dir, SCORECARD_TERMS))
+    past, new = (scorecard.score(cleaned(spark, data_dir), ATTRIBUTES) for cleaned in (cleaned_loans, cleaned_new))
+    return drift(past, new, (*NUMERIC_ATTRIBUTES, "margin"), CATEGORIES)
+
+
 def score_with_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new applications with each saved tree model."""
     return TreeModels.load(read_table(spark, data_dir, TREE_NODES)).score(cleaned_new(spark, data_dir))
@@ -82,7 +91,12 @@ def inspect_saved_tree_models(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def inspect_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = SEED,
+    trees: int = TREES,
 ) -> DataFrame:
     """Report which encoded features drive boosted models on the test rows, by gain and by Shapley value.
 
@@ -95,20 +109,23 @@ def inspect_trained_model(
         if model_dir:
             nodes = _saved(spark, data_dir, model_dir, TREE_NODES)
         else:
-            CANDIDATES["boosted"].fit(examples.train, seed).save(output)
-            nodes = output.write(f"{TREE_NODES}.parquet", node_table(output, "boosted", examples.columns))
+            fit_boosted_candidate(examples, trees).save(output)
+            nodes = saved_trees(output).node_table(spark, "boosted", examples.columns)
+            nodes = output.write(f"{TREE_NODES}.parquet", nodes)
         return write_inspection(nodes, rows, examples.columns, output)
 
 
-def train_scorer(cleaned: DataFrame, seed: int = SEED) -> Scorer:
+def train_scorer(cleaned: DataFrame, seed: int = SEED, trees: int = TREES) -> Scorer:
     """Learn fill values, encoders and the boosted candidate, and price its threshold on the test rows."""
     preparer, parts = concurrently(
         cleaned.sparkSession, lambda: Preparer.fit(cleaned), lambda: split_columns(cleaned, seed=seed)
     )
     encoded, encoder = encode_sides(derive(preparer.transform(cleaned), **parts))
-    classifiers, scores = fit_and_test(Examples.of(encoded, encoder, seed), {"boosted": CANDIDATES["boosted"]})
+    examples = Examples.of(encoded, encoder.names, seed)
+    classifier = fit_boosted_candidate(examples, trees)
+    scores = stored_scores(classifier, examples.test, model_name="boosted")
     cheapest = curves.evaluate(curves.curve(scores, MODEL), MODEL, ["cheapest"]).first()
-    return Scorer(preparer, encoder, classifiers["boosted"].noting(threshold=cheapest["threshold"]))
+    return Scorer(preparer, encoder, classifier.noting(threshold=cheapest["threshold"]))
 
 
 def score_new_applications(
@@ -121,10 +138,10 @@ def score_new_applications(
 
 
 def train_save_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
 ) -> DataFrame:
     """Train and publish a complete scorer, then load it again to score the new applications."""
     root = output_folder(spark, output_dir)
     with publishing(spark, f"{root}/scorer") as output:
-        train_scorer(loans_to_learn_from(spark, data_dir), seed).save(output)
+        train_scorer(loans_to_learn_from(spark, data_dir), seed, trees).save(output)
     return score_new_applications(spark, data_dir, f"{root}/scorer", f"{root}/scores")

@@ -8,36 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.metrics import ACCURACY, STANDARD_COSTS, STANDARD_THRESHOLD, Costs
 from riskloom.functions.sql import doubles, literal, mapped
 from riskloom.models.calibration import CalibratedClassifier
-from riskloom.models.examples import Examples, laid_out
+from riskloom.models.examples import Examples, with_synthetic
 from riskloom.models.importance import importance_table
-from riskloom.models.learners import Boosting, Classifier, Logistic, held_back
+from riskloom.models.learners import TREES, Boosting, Classifier, Logistic, saved_trees, with_trees
 from riskloom.models.scorecard import INTERCEPT
-from riskloom.models.validation import cross_validate, fit_and_test, fold_summary
+from riskloom.models.validation import cross_validate, fit_and_test, fold_summary, learning_curve, stored_scores
+from riskloom.models.voting import VotingModel
 from riskloom.operators import curves
-from riskloom.operators.frames import aggregate, as_dicts, derive, pick, small_frame, stacked
+from riskloom.operators.frames import aggregate, as_dicts, derive, melt, pick, small_frame, stacked
 from riskloom.operators.oversampling import shortfall, synthetic_defaults
 from riskloom.operators.running import report_rank
-from riskloom.operators.sampling import SEED, ClassCounts
+from riskloom.operators.sampling import SEED, ClassCounts, fold_number
 from riskloom.operators.scaling import Standardizer
 from riskloom.plans.evaluation import MODEL, business_case, curve_points
-from riskloom.plans.inputs import loan_examples, loans_to_learn_from, outcomes
-from riskloom.runtime import checkpoint, concurrently, for_each
+from riskloom.plans.inputs import divided_loans, loan_examples, loans_to_learn_from, outcomes
+from riskloom.runtime import checkpoint, concurrently, for_each, stored
 from riskloom.schema import ID, LABEL, NUMERIC_ATTRIBUTES
 from riskloom.sources.outputs import Output, publishing
 from riskloom.sources.tables import SCORECARD_TERMS
 
 SMALL_TREE_LEAVES = 31
+FULL_LENGTH = 500
+PATIENCE = 50
 
 # The three candidates of the main training job. All of them offset the class imbalance by weights.
-CANDIDATES = {"boosted": Boosting(), "boosted_small": Boosting(most_leaves=SMALL_TREE_LEAVES), "logistic": Logistic()}
+BOOSTED = {"boosted": Boosting(), "boosted_small": Boosting(most_leaves=SMALL_TREE_LEAVES)}
+CANDIDATES = {**BOOSTED, "logistic": Logistic()}
 BASELINES = {
     "boosted": Boosting(default_weight=20),
     "boosted_small": Boosting(most_leaves=SMALL_TREE_LEAVES, row_share=1.0, feature_share=1.0),
     "logistic": Logistic(),
 }
-_UNWEIGHTED = Boosting(most_trees=600, default_weight=1)
-ON_OVERSAMPLED = {"boosted": _UNWEIGHTED, "boosted_small": replace(_UNWEIGHTED, most_leaves=SMALL_TREE_LEAVES)}
-DEEP = Boosting(depth=8, learning_rate=0.03, trees_per_round=25, watched="auc_pr", patience=50, least_gain=0.0)
+ON_OVERSAMPLED = {name: replace(learner, default_weight=1) for name, learner in BOOSTED.items()}
+DEEP = Boosting(trees=FULL_LENGTH, depth=8, learning_rate=0.03)
 
 _TEST_SIZES = {"test_rows": "applications", "test_defaults": "defaults"}
 _TEST_FIGURES = (*_TEST_SIZES, "tp", "fp", "fn", "tn", *ACCURACY, "auc_roc", "auc_pr")
@@ -47,9 +50,12 @@ def _save_all(models: Mapping[str, Classifier | CalibratedClassifier], output: O
     for_each(output.spark, models, lambda name: models[name].save(output.section(name)))
 
 
-def _with_training_seconds(results: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    seconds = {name: classifier.notes["seconds"] for name, classifier in classifiers.items()}
-    return derive(results, **_TEST_SIZES, training_seconds=mapped("model_name", seconds))
+def _with_training_notes(results: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    def noted(note: str) -> str:
+        return mapped("model_name", {name: classifier.notes[note] for name, classifier in classifiers.items()})
+
+    sizes = {f"train_{name}": f"bigint({noted(name)})" for name in ("rows", "defaults")}
+    return derive(results, **sizes, **_TEST_SIZES, training_seconds=noted("seconds"))
 
 
 def _write_results(
@@ -59,7 +65,7 @@ def _write_results(
 
     def write_report() -> DataFrame:
         results = curves.evaluate(curves.curve(scores, MODEL), MODEL, strategies)
-        return output.write("results", _with_training_seconds(results, classifiers))
+        return output.write("results", _with_training_notes(results, classifiers))
 
     return concurrently(output.spark, write_report, lambda: _save_all(classifiers, output.section("models")))[0]
 
@@ -74,22 +80,31 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str
     terms, notes = [], {"iterations": 0, "converged": False}
     if counts.has_both:
         standardizer = Standardizer.fit(cleaned, NUMERIC_ATTRIBUTES)
-        points = pick(standardizer.transform(cleaned), ID, LABEL, point=doubles(NUMERIC_ATTRIBUTES))
-        fitted = Logistic(tolerance=1e-12).fit(laid_out(points, counts.rows))
+        points = pick(standardizer.transform(cleaned), LABEL, point=doubles(NUMERIC_ATTRIBUTES))
+        # The tolerance applies to the loss, which is flat at its minimum: the coefficients get half as many digits.
+        fitted = Logistic(tolerance=1e-11).fit(points, counts=counts)
         weights = zip(NUMERIC_ATTRIBUTES, fitted.model.coefficients.toArray().tolist())
         terms = [(name, *standardizer.scales[name], weight) for name, weight in weights]
         terms, notes = [(INTERCEPT, 0.0, 0.0, 1.0, fitted.model.intercept), *terms], fitted.notes
     schema = "term_name string, fill_value double, centre double, spread double, weight double"
     with publishing(spark, output_dir) as output:
         output.report("fit", **notes)
-        stored = output.write(f"{SCORECARD_TERMS}.parquet", small_frame(spark, terms, schema))
-    return pick(stored, term="term_name", coefficient="weight")
+        scorecard = output.write(f"{SCORECARD_TERMS}.parquet", small_frame(spark, terms, schema))
+    return pick(scorecard, term="term_name", coefficient="weight")
+
 
+def fit_boosted_candidate(examples: Examples, trees: int = TREES) -> Classifier:
+    """The class-weighted boosted model on all training rows, with the columns and names of its features noted."""
+    classifier = replace(BOOSTED["boosted"], trees=trees).fit(examples.train, examples.seed)
+    return classifier.noting(features=dict(zip(examples.columns, examples.names)))
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+
+def fit_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
+) -> DataFrame:
     """Train the class-weighted boosted model and give its probability of default for every application."""
     examples = loan_examples(spark, data_dir, seed)
-    classifier = CANDIDATES["boosted"].fit(examples.train, seed)
+    classifier = fit_boosted_candidate(examples, trees)
     scored = classifier.score(examples.table)
     scores = pick(scored, ID, "split", LABEL, "score", is_flagged=f"score >= {STANDARD_THRESHOLD}D")
     with publishing(spark, output_dir) as output:
@@ -101,22 +116,50 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None
         )[0]
 
 
+def train_full_length_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = FULL_LENGTH
+) -> DataFrame:
+    """Boost both tree candidates for 500 trees on every training row, and trace loss and test AUC tree by tree.
+
+    The trace shows from which length more trees stop paying, and so what to give the other jobs as `trees`.
+    """
+    examples = loan_examples(spark, data_dir, seed)
+    with publishing(spark, output_dir) as output:
+
+        def traced(name: str) -> tuple[float, DataFrame]:
+            classifier = replace(BOOSTED[name], trees=trees).fit(examples.train, seed)
+            classifier.save(output.section(f"models/{name}"))
+            trace = learning_curve(saved_trees(output.section(f"models/{name}")), examples)
+            sizes = {f"train_{note}": f"{classifier.notes[note]}L" for note in ("rows", "defaults")}
+            named = derive(trace, model_name=literal(name), **sizes)
+            return classifier.notes["seconds"], named.select(*MODEL, "tree_no", *sizes, *trace.columns[1:])
+
+        seconds, traces = zip(*for_each(spark, BOOSTED, traced).values())
+        output.report("training_seconds", **dict(zip(BOOSTED, seconds)))
+        return output.write("trace", stacked(traces))
+
+
+def write_baselines(examples: Examples, output: Output, trees: int = TREES) -> DataFrame:
+    """Fit and store the three baseline models, and give the stored report on their test scores."""
+    results = _write_results(*fit_and_test(examples, with_trees(BASELINES, trees)), output)
+    output.report("missed_default_loss", **dict(results.select(*MODEL, "default_loss").collect()))
+    return results
+
+
 def train_baseline_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
 ) -> DataFrame:
     """Train a logistic and two boosted models with class weights, and compare them on the test rows."""
-    classifiers, scores = fit_and_test(loan_examples(spark, data_dir, seed), BASELINES)
+    examples = loan_examples(spark, data_dir, seed)
     with publishing(spark, output_dir) as output:
-        results = _write_results(classifiers, scores, output)
-        output.report("missed_default_loss", **dict(results.select(*MODEL, "default_loss").collect()))
-    return results.select(*MODEL, *_TEST_FIGURES)
+        return write_baselines(examples, output, trees).select(*MODEL, *_TEST_FIGURES)
 
 
 def cross_validate_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
 ) -> DataFrame:
     """Estimate the accuracy and stability of the three candidates on five stratified folds of the training rows."""
-    folds = cross_validate(loan_examples(spark, data_dir, seed), CANDIDATES)
+    folds = cross_validate(loan_examples(spark, data_dir, seed), with_trees(CANDIDATES, trees))
     with publishing(spark, output_dir) as output:
         summary = output.write("cross_validation", fold_summary(folds))
     named = derive(folds.join(summary, MODEL), fold_rows="applications", fold_defaults="defaults")
@@ -125,11 +168,11 @@ def cross_validate_models(
     )
 
 
-def _calibrated_scores(examples: Examples, rows: DataFrame, output: Output) -> DataFrame:
+def _calibrated_scores(examples: Examples, rows: DataFrame, output: Output, trees: int) -> DataFrame:
     """Fit and store the calibrated candidates, and give their `calibrated_score` for the rows."""
 
     def calibrate(name: str) -> DataFrame:
-        model = CalibratedClassifier.fit(examples, CANDIDATES[name])
+        model = CalibratedClassifier.fit(examples, with_trees(CANDIDATES, trees)[name])
         return concurrently(
             output.spark,
             lambda: checkpoint(derive(model.score(rows.select(ID, "point")), model_name=literal(name))),
@@ -150,19 +193,21 @@ def _write_calibration_reports(test_scores: DataFrame, output: Output) -> DataFr
     return output.write_all(calibration=gains, reliability=curves.reliability(scores, keys))["calibration"]
 
 
-def calibrate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def calibrate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
+) -> DataFrame:
     """Turn the inflated probabilities of the class-weighted candidates into true chances of default."""
     examples = loan_examples(spark, data_dir, seed)
 
     def raw_scores(name: str) -> DataFrame:
-        scored = CANDIDATES[name].fit(examples.train, seed).score(examples.table)
+        scored = with_trees(CANDIDATES, trees)[name].fit(examples.train, seed).score(examples.table)
         return checkpoint(pick(scored, ID, "split", LABEL, raw_score="score", model_name=literal(name)))
 
     with publishing(spark, output_dir) as output:
         raw, calibrated = concurrently(
             spark,
             lambda: stacked(for_each(spark, CANDIDATES, raw_scores).values()),
-            lambda: _calibrated_scores(examples, examples.table, output),
+            lambda: _calibrated_scores(examples, examples.table, output, trees),
         )
         scores = output.write("scores", raw.join(calibrated, [*MODEL, ID]))
         _write_calibration_reports(scores.where("split = 'test'"), output)
@@ -187,17 +232,19 @@ def _comparison(results: DataFrame, validation: DataFrame, calibration: DataFram
     return derive(compared, is_recommended=f"{report_rank('net_savings DESC, model_name')} = 1")
 
 
-def write_evaluated_models(examples: Examples, output: Output, costs: Costs = STANDARD_COSTS) -> DataFrame:
+def write_evaluated_models(
+    examples: Examples, output: Output, costs: Costs = STANDARD_COSTS, trees: int = TREES
+) -> DataFrame:
     """Validate, fit, calibrate and explain the candidates; store them with all reports and give the comparison."""
-    spark = output.spark
+    spark, candidates = output.spark, with_trees(CANDIDATES, trees)
     (classifiers, scores), calibrated, validation = concurrently(
         spark,
-        lambda: fit_and_test(examples, CANDIDATES),
-        lambda: _calibrated_scores(examples, examples.test, output),
-        lambda: output.write("cross_validation", fold_summary(cross_validate(examples, CANDIDATES))),
+        lambda: fit_and_test(examples, candidates),
+        lambda: _calibrated_scores(examples, examples.test, output, trees),
+        lambda: output.write("cross_validation", fold_summary(cross_validate(examples, candidates))),
     )
     points = curves.curve(scores, MODEL)
-    evaluated = _with_training_seconds(curves.evaluate(points, MODEL, ["standard", "cheapest"], costs), classifiers)
+    evaluated = _with_training_notes(curves.evaluate(points, MODEL, ["standard", "cheapest"], costs), classifiers)
     both_scores = scores.withColumnRenamed("score", "raw_score").join(calibrated, [*MODEL, ID])
 
     def explained(name: str) -> DataFrame:
@@ -225,46 +272,86 @@ def write_evaluated_models(examples: Examples, output: Output, costs: Costs = ST
 
 
 def train_and_evaluate_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, costs: Costs = STANDARD_COSTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    costs: Costs = STANDARD_COSTS,
+    trees: int = TREES,
 ) -> DataFrame:
     """Cross-validate, fit, calibrate and explain three models, price their thresholds and recommend one."""
     examples = loan_examples(spark, data_dir, seed)
     with publishing(spark, output_dir) as output:
-        return write_evaluated_models(examples, output, costs)
+        return write_evaluated_models(examples, output, costs, trees)
 
 
 def train_balanced_boosting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
 ) -> DataFrame:
     """Train two unweighted boosted models after oversampling the defaults to 30% of the non-defaults."""
     examples = loan_examples(spark, data_dir, seed)
     before = examples.counts["train"]
     added = shortfall(before)
-    after = ClassCounts(before.rows + added, before.defaults + added)
-    train = examples.with_synthetic(synthetic_defaults(examples.train, added, seed), added)
+    train = with_synthetic(examples.train, synthetic_defaults(examples.train, added, seed), before.rows + added)
     with publishing(spark, output_dir) as output:
-        output.report("class_balance", before=asdict(before), after=asdict(after))
-        results = _write_results(*fit_and_test(examples, ON_OVERSAMPLED, train), output)
-    sizes = {"train_rows": f"{after.rows}L", "train_defaults": f"{after.defaults}L"}
-    return derive(results, **sizes).select(*MODEL, *sizes, *_TEST_FIGURES)
+        output.report("class_balance", before=asdict(before), after=asdict(ClassCounts.of(train)))
+        results = _write_results(*fit_and_test(examples, with_trees(ON_OVERSAMPLED, trees), train), output)
+    return results.select(*MODEL, "train_rows", "train_defaults", *_TEST_FIGURES)
+
+
+def fitted_and_watched(examples: Examples, one_in: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Divide the training rows for early stopping: `one_in` so many of each class are watched instead of fitted."""
+    part = fold_number(examples.train, one_in, examples.seed, "watched")
+    return examples.train.where(f"{part} > 1"), examples.train.where(f"{part} = 1")
 
 
 def train_tuned_with_thresholds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    trees: int = FULL_LENGTH,
+    patience: int = PATIENCE,
+    watch_one_in: int = 10,
 ) -> DataFrame:
-    """Train a deeper boosted model with oversampling and early stopping, and offer four thresholds for it."""
+    """Train a deeper boosted model with oversampling and early stopping, and offer four thresholds for it.
+
+    This is the only job that holds training rows back, and the only one that stops early.
+    """
     examples = loan_examples(spark, data_dir, seed)
+    real, watched = fitted_and_watched(examples, watch_one_in)
     # Synthetic rows come only from rows that are fitted, so nothing of the watched ones leaks into the trees.
-    fitted = examples.train.where(f"NOT {held_back(seed)}")
-    added = shortfall(ClassCounts.of(fitted))
-    train = examples.with_synthetic(synthetic_defaults(fitted, added, seed), added)
-    classifiers, scores = fit_and_test(examples, {"boosted_deep": DEEP}, train)
+    counts = ClassCounts.of(real)
+    added = shortfall(counts)
+    train = with_synthetic(real, synthetic_defaults(real, added, seed), counts.rows + added)
+    classifier = replace(DEEP, trees=trees).fit_while_gaining(train, watched, patience, seed)
+    scores = stored_scores(classifier, examples.test, model_name="boosted_deep")
     with publishing(spark, output_dir) as output:
-        results = _write_results(classifiers, scores, output, ("recall_70", "best_f1", "precision_30", "standard"))
+        strategies = ("recall_70", "best_f1", "precision_30", "standard")
+        results = _write_results({"boosted_deep": classifier}, scores, output, strategies)
         lines = as_dicts(results)
         output.report("thresholds", **{line["strategy"]: line["threshold"] for line in lines})
         leaders = {name: min(lines, key=lambda line: (-line[name], line["strategy"])) for name in ("recall", "f1")}
         output.report("best_strategies", **{name: line["strategy"] for name, line in leaders.items()})
     point = ("threshold", "tp", "fp", "fn", *ACCURACY)
-    counted = derive(results, trees_used=str(classifiers["boosted_deep"].notes["trees"]))
+    counted = derive(results, trees_used=str(classifier.notes["trees"]))
     return counted.select("strategy", *_TEST_SIZES, "trees_used", *point, "auc_roc", "average_precision")
+
+
+def train_voting_ensemble(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, trees: int = TREES
+) -> DataFrame:
+    """Average three boosted models, one of which reads the categories itself, and score every application."""
+    divided = stored(divided_loans(spark, data_dir, seed))
+    model = VotingModel.fit(divided, with_trees(BOOSTED, trees), Boosting(trees=trees), seed)
+    with publishing(spark, output_dir) as output:
+        scores, _ = concurrently(
+            spark,
+            lambda: output.write("scores", model.score(divided, (ID, "split", LABEL), fold="fold")),
+            lambda: model.save(output.section("model")),
+        )
+        voters = model.score_columns | {"vote": "score"}
+        tested = melt(scores.where("split = 'test'"), voters, [LABEL], name="model_name", value="score")
+        results = curves.evaluate(curves.curve(tested, MODEL), MODEL, ["standard", "cheapest"])
+        output.write("results", results.select(*MODEL, "auc_roc", "auc_pr", "strategy", "threshold", "net_savings"))
+    return scores

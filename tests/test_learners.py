@@ -5,16 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
-from riskloom.models.learners import Boosting, Classifier, Logistic
-from riskloom.models.trees import TreeModels, node_table
+from riskloom.models.examples import laid_out
+from riskloom.models.learners import Boosting, Classifier, Logistic, saved_trees
+from riskloom.models.trees import TreeModels
 from riskloom.plans import scoring, training
 from riskloom.plans.encoding_sql import standardized
 from riskloom.plans.inputs_sql import CLEANED_LOANS, CLEANED_NEW
 from riskloom.sources.outputs import Output
 from tests.support import auc, by_id, sql_result
 
-QUICK = Boosting(most_trees=40, learning_rate=0.2, trees_per_round=4, patience=8, leaf_rows=20, default_weight=1)
+QUICK = Boosting(trees=20, learning_rate=0.2, leaf_rows=20, default_weight=1)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -50,20 +52,65 @@ def test_a_saved_model_and_its_node_table_score_alike(spark, points, boosted, tm
     scores = by_id(boosted.score(points[1]))["score"]
     assert by_id(Classifier.load(output).score(points[1]))["score"].equals(scores)
 
-    nodes = node_table(output, "boosted", names)
+    nodes = saved_trees(output).node_table(spark, "boosted", names)
     columns = points[1].selectExpr("application_id", *(f"point[{at}] AS {name}" for at, name in enumerate(names)))
     np.testing.assert_allclose(by_id(TreeModels.load(nodes, names).score(columns))["score"], scores, atol=1e-12)
 
     lines = nodes.toPandas()
     leaves = lines[lines["feature"] == "leaf"].groupby("tree_no").size()
-    assert len(leaves) == boosted.notes["trees"] <= 40 and leaves.max() <= 31
+    assert len(leaves) == boosted.notes["trees"] == 20 and 16 < leaves.max() <= 31
+    assert [count for _, count in saved_trees(output).shapes()] == leaves.tolist()
     gains = lines.groupby("feature")["gain"].sum()[names]
-    np.testing.assert_allclose(boosted.model.gain_shares(), gains / gains.sum())
+    np.testing.assert_allclose(boosted.model.featureImportances.toArray(), gains / gains.sum())
+
+
+def test_every_tree_fits_all_rows_to_what_the_earlier_trees_leave(spark, points, tmp_path):
+    output = Output(spark, str(tmp_path))
+    replace(QUICK, trees=4, depth=2, row_share=1.0, feature_share=1.0).fit(points[0]).save(output)
+    trees = saved_trees(output)
+    assert trees.nodes["cover"][:, 1].tolist() == [4000] * 4 == [output.read_json("notes")["rows"]] * 4
+    assert len({tree.tobytes() for tree in trees.nodes}) == 4
+
+    rows = by_id(trees.with_margins(points[0]))
+    margins = np.stack(rows["margins"])
+    for tree in (1, 2, 3):
+        step, error = margins[:, tree] - margins[:, tree - 1], rows["is_default"] - sigmoid(margins[:, tree - 1])
+        np.testing.assert_allclose(step, 8 * 0.2 * error.groupby(step.round(10)).transform("mean"), atol=1e-9)
+
+
+def test_row_order_partitioning_and_core_count_change_no_score(points, monkeypatch):
+    def scores(rows, cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return by_id(replace(QUICK, trees=3).fit(laid_out(rows, 40_000)).score(points[1]))["score"]
+
+    assert scores(points[0], 1).equals(scores(points[0].repartition(5, "chance").sortWithinPartitions("chance"), 64))
+
+
+def precision_recall_area(labels: np.ndarray, scores: np.ndarray) -> float:
+    flagged = scores >= np.unique(scores)[::-1, None]
+    caught = flagged @ labels
+    return np.trapezoid(np.r_[1, caught / flagged.sum(axis=1)], np.r_[0, caught / labels.sum()])
+
+
+def test_the_early_stop_keeps_the_trees_up_to_the_best_area(spark, points, tmp_path):
+    learner, output = replace(QUICK, trees=60, depth=2, learning_rate=0.6), Output(spark, str(tmp_path))
+    stopped = learner.fit_while_gaining(*points, patience=3)
+    learner.fit(points[0]).save(output.section("whole"))
+    watched = by_id(saved_trees(output.section("whole")).with_margins(points[1]))
+    margins = np.stack(watched["margins"]).T
+    areas = [precision_recall_area(watched["is_default"].to_numpy(), running) for running in margins]
+    last = next(trees for trees in range(1, 61) if np.argmax(areas[:trees]) + 1 + 3 == trees)
+    assert stopped.notes["trees"] == last - 3 > 1
+
+    stopped.save(output.section("stopped"))
+    for model in (stopped, Classifier.load(output.section("stopped"))):
+        np.testing.assert_allclose(by_id(model.score(points[1]))["score"], sigmoid(margins[last - 4]), atol=1e-12)
 
 
 def test_boosting_stops_when_there_is_nothing_to_learn(points):
-    noise = points[0].selectExpr("application_id", "int(pmod(hash(application_id), 5) = 0) AS is_default", "point")
-    fitted = replace(QUICK, most_trees=500, depth=2, default_weight=None).fit(noise)
+    label = "int(pmod(hash(application_id), 5) = 0) AS is_default"
+    noise, watched = (side.selectExpr("application_id", label, "point") for side in points)
+    fitted = replace(QUICK, trees=500, depth=2, default_weight=None).fit_while_gaining(noise, watched, patience=8)
     assert fitted.notes["trees"] <= 60
     assert by_id(fitted.score(noise))["score"].mean() == pytest.approx(0.5, abs=0.03)
 

@@ -101,7 +101,7 @@ def test_a_batch_that_is_replayed_or_folded_changes_nothing(spark, awkward_table
 
 def test_the_whole_chain_resumes_after_its_last_finished_stage(spark, small_tables, tmp_path, monkeypatch):
     def run(folder: str):
-        return end_to_end.raw_to_recommendation(spark, small_tables, str(tmp_path / folder)).toArrow()
+        return end_to_end.raw_to_recommendation(spark, small_tables, str(tmp_path / folder), trees=3).toArrow()
 
     with monkeypatch.context() as broken, pytest.raises(Stopped):
         broken.setattr(end_to_end, "check_report", stop)

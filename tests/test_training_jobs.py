@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.models.calibration import CalibratedClassifier
 from riskloom.models.importance import FEATURE_GROUPS
-from riskloom.models.learners import Classifier
+from riskloom.models.learners import Boosting, Classifier, saved_trees
 from riskloom.models.scorer import Scorer
 from riskloom.plans import scoring, studies, training
 from riskloom.plans.inputs import loan_examples
@@ -30,6 +30,9 @@ JOBS = (
     studies.feature_group_importance,
 )
 MODELS = ["boosted", "boosted_small", "logistic"]
+# These tests are about how the figures relate, which holds at any length of model.
+TREES = 6
+GRID = {"depth": (2, 3), "learning_rate": (0.05, 0.2), "trees": (2, 4)}
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +45,7 @@ def folder(tmp_path_factory):
 def result(spark, small_tables, folder):
     def run(job) -> pd.DataFrame:
         options = {} if job is studies.feature_group_importance else {"output_dir": folder(job)}
+        options |= {"grid": GRID, "draws": 2} if job is studies.tune_boosted_models else {"trees": TREES}
         return job(spark, small_tables, **options).toArrow().to_pandas()
 
     futures = run_all(spark, JOBS, run)
@@ -72,7 +76,23 @@ def test_confusion_counts_cover_the_test_rows(job, spark, result, sizes, folder)
     assert (table[["tp", "fp", "fn", "tn"]].sum(axis=1) == table["test_rows"]).all()
     assert set(table["test_rows"]) == {200} and set(table["test_defaults"]) == {sizes["test_defaults"]}
     assert_accuracy_follows_from_counts(table, sizes["test_defaults"])
-    assert Classifier.load(published(spark, folder(job)).section("models/boosted_small")).notes["trees"] > 0
+    assert Classifier.load(published(spark, folder(job)).section("models/boosted_small")).notes["trees"] == TREES
+
+
+def test_the_small_baseline_grows_different_trees_on_every_training_row(spark, result, folder):
+    result(training.train_baseline_models, "model_name")
+    trees = saved_trees(published(spark, folder(training.train_baseline_models)).section("models/boosted_small"))
+    assert trees.nodes["cover"][:, 1].tolist() == [800] * TREES
+    assert len({tree.tobytes() for tree in trees.nodes}) == TREES
+
+
+def test_the_reported_training_rows_are_those_that_reach_the_trees(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "ON_OVERSAMPLED", {"stump": Boosting(depth=0, row_share=1.0, default_weight=1)})
+    line = training.train_balanced_boosting(spark, small_tables, str(tmp_path), trees=1).first()
+    root = saved_trees(published(spark, str(tmp_path)).section("models/stump")).nodes[0, 1]
+    assert root["cover"] == line.train_rows > 800
+    # The first tree holds twice the mean of the labels as -1 and 1.
+    assert root["value"] == pytest.approx(4 * line.train_defaults / line.train_rows - 2)
 
 
 def test_oversampling_reaches_its_ratios(result, sizes):
@@ -180,6 +200,7 @@ def test_the_selected_subset_is_the_best_small_one(spark, result, folder):
 def test_tuning_saves_the_winners_for_inspection(spark, small_tables, result, folder):
     for _, tried in result(studies.tune_boosted_models, "model_name").groupby("model_name"):
         assert tried.loc[tried["is_best"], "cv_auc_mean"].tolist() == [tried["cv_auc_mean"].max()]
+        assert len(tried) == 2 and tried[list(GRID)].isin(GRID).all(axis=None)
         assert tried["test_auc_roc"].notna().equals(tried["is_best"])
     drivers = scoring.inspect_trained_model(spark, small_tables, model_dir=folder(studies.tune_boosted_models)).toPandas()
     assert set(drivers["model_name"]) == {"boosted", "boosted_small"}
