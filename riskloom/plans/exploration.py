@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import profiling, rates, summaries
 from riskloom.operators.association import label_correlations
 from riskloom.operators.cleaning import clean
+from riskloom.operators.comparison import independence_tests
 from riskloom.operators.features import RISK, with_features
 from riskloom.operators.sampling import ClassCounts
 from riskloom.plans.inputs import cleaned_loans, raw_loans
@@ -67,3 +68,8 @@ def default_rate_by_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether a missing value predicts default, which is the case for keeping gap flags."""
     return rates.by_missingness(cleaned_loans(spark, data_dir), (*MEASURES, *CATEGORIES))
+
+
+def category_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each category is really associated with default, and say how strongly."""
+    return independence_tests(cleaned_loans(spark, data_dir), CATEGORIES)

@@ -47,3 +47,36 @@ walks AS (
 SELECT application_id, model_name, sum(if(feature = 'leaf', node_value, 0)) AS margin, {_DECISION}
 FROM walks LEFT JOIN tree_model_nodes USING (model_name, tree_no, node_no) GROUP BY application_id, model_name
 """
+
+
+def _both_sides(columns: tuple[str, ...]) -> str:
+    scored = (f"{rows} JOIN ({scorecard_scores(rows)}) USING (application_id)" for rows in (CLEANED_LOANS, CLEANED_NEW))
+    return " UNION ALL ".join(cells(rows, columns, f"{bool(at)} AS is_new") for at, rows in enumerate(scored))
+
+
+POPULATION_DRIFT = f"""
+WITH numbers AS MATERIALIZED ({_both_sides((*NUMERIC_ATTRIBUTES, "margin"))}),
+cuts AS (
+    SELECT feature, kinds, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, count(DISTINCT value) AS kinds, list(value ORDER BY value) AS sorted
+          FROM numbers WHERE NOT is_new AND value IS NOT NULL GROUP BY feature)),
+binned AS (
+    SELECT feature, is_new,
+           if(kinds > 10 AND value IS NOT NULL, len([edge FOR edge IN edges IF edge < value]), value) AS number,
+           NULL::VARCHAR AS level
+    FROM numbers LEFT JOIN cuts USING (feature)
+    UNION ALL SELECT feature, is_new, NULL, value FROM ({_both_sides(CATEGORIES)})),
+shares AS (
+    SELECT feature, past_rows, new_rows, (past_rows + 0.5) / sum(past_rows + 0.5) OVER (PARTITION BY feature) AS p,
+           (new_rows + 0.5) / sum(new_rows + 0.5) OVER (PARTITION BY feature) AS q
+    FROM (SELECT feature, count(*) FILTER (NOT is_new) AS past_rows, count(*) FILTER (is_new) AS new_rows
+          FROM binned GROUP BY feature, number, level)),
+gaps AS (
+    SELECT feature, abs(sum(is_new::INT) OVER so_far / nullif(sum(is_new::INT) OVER whole, 0)
+                        - sum(1 - is_new::INT) OVER so_far / nullif(sum(1 - is_new::INT) OVER whole, 0)) AS gap
+    FROM numbers WHERE value IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+SELECT feature, count(*) AS bins, sum((q - p) * ln(q / p)) AS psi,
+       sum(if(past_rows = 0, new_rows, 0))::BIGINT AS unseen_rows, max(ks) AS ks
+FROM shares LEFT JOIN (SELECT feature, max(gap) AS ks FROM gaps GROUP BY feature) USING (feature) GROUP BY feature
+"""

@@ -64,7 +64,7 @@ SELECT *, (row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature))::INT A
 """
 
 
-def _verdicts(redundant_above: float, weak_under: float, protected: list[str]) -> str:
+def _judged(redundant_above: float, weak_under: float, protected: list[str]) -> str:
     return f"""
     WITH prepared AS MATERIALIZED ({FEATURE_TABLE}),
     numbers AS MATERIALIZED {cells("prepared", NUMERIC_FEATURES, "application_id", "is_default")},
@@ -75,21 +75,33 @@ def _verdicts(redundant_above: float, weak_under: float, protected: list[str]) -
               FROM numbers GROUP BY feature
               UNION ALL
               SELECT feature, count(DISTINCT value), NULL FROM {cells("prepared", CATEGORIES)} GROUP BY feature)),
-    defeats AS (
-        SELECT least(a.standing, b.standing)[3] AS feature,
-               min(row(round(abs(correlation), 9), greatest(a.standing, b.standing)[3]))[2] AS winner
+    redundant AS MATERIALIZED (
+        SELECT feature_1, feature_2, pair_rows, correlation, a.is_protected::INT + b.is_protected::INT AS protected,
+               if(protected < 2, least(a.standing, b.standing)[3], NULL) AS loser,
+               if(protected < 2, greatest(a.standing, b.standing)[3], NULL) AS victor
         FROM ({_PAIRS}) JOIN features AS a ON a.feature = feature_1 JOIN features AS b ON b.feature = feature_2
-        WHERE round(abs(correlation), 9) > {redundant_above} AND NOT (a.is_protected AND b.is_protected) GROUP BY 1),
+        WHERE round(abs(correlation), 9) > {redundant_above}),
+    defeats AS (
+        SELECT loser AS feature, min(row(round(abs(correlation), 9), victor))[2] AS winner FROM redundant GROUP BY 1),
     reasons AS (
         SELECT *, CASE WHEN levels <= 1 THEN 'constant'
                        WHEN NOT is_protected AND round(target_corr, 9) < {weak_under} AND information < {weak_under}
                            THEN 'low_importance'
                        WHEN winner IS NOT NULL THEN 'high_correlation' END AS reason
-        FROM features LEFT JOIN ({_INFORMATION}) USING (feature) LEFT JOIN defeats USING (feature))
-    SELECT feature, target_corr, reason IS NULL AS is_kept, reason,
-           if(reason = 'high_correlation', winner, NULL) AS partner
-    FROM reasons"""
+        FROM features LEFT JOIN ({_INFORMATION}) USING (feature) LEFT JOIN defeats USING (feature)),
+    verdicts AS (
+        SELECT feature, target_corr, reason IS NULL AS is_kept, reason,
+               if(reason = 'high_correlation', winner, NULL) AS partner
+        FROM reasons)"""
 
 
-BUSINESS_VERDICTS = _verdicts(0.9, 0.001, sorted(BUSINESS_CRITICAL))
-STRICT_VERDICTS = _verdicts(0.8, 0.01, [])
+BUSINESS_VERDICTS = f"{_judged(0.9, 0.001, sorted(BUSINESS_CRITICAL))} FROM verdicts"
+STRICT_VERDICTS = f"{_judged(0.8, 0.01, [])} FROM verdicts"
+
+PAIR_DECISIONS = f"""{_judged(0.9, 0.001, sorted(BUSINESS_CRITICAL))}
+SELECT feature_1, feature_2, pair_rows, correlation,
+       ['weaker_target', 'one_protected', 'both_protected'][protected + 1] AS rule, loser AS removed,
+       printf('High correlation with %s (r=%.3f)', victor, correlation) AS reason,
+       coalesce(partner = victor, false) AS is_cited
+FROM redundant LEFT JOIN verdicts ON feature = loser
+"""
