@@ -16,7 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,9 @@ from riskloom.llm.arrays import flat_values, run_starts
 BLOCK_VALUES_SETTING = "spark.riskloom.llm.blockValues"
 
 _CELLS_AT_ONCE = 2**20
+_MOST_TASKS = 2**18
 _LEVELS = 127
+_TILE = ("query_block", "vector_block", "dimensions")
 _LISTS = pa.schema({"query_id": pa.int64(), "scores": pa.list_(pa.float64()), "vec_ids": pa.list_(pa.int64())})
 _NEIGHBORS = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -80,12 +82,11 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Da
     )
     vector_blocks = max(vector_blocks, math.ceil(int(settings.get("spark.sql.shuffle.partitions")) / query_blocks))
 
-    def in_tiles(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def in_tiles(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         # A tile is far more work than its bytes suggest, so the tasks are counted here and not by size.
-        spread = placed.repartition(max(query_blocks, vector_blocks), "query_block", "vector_block", "dimensions")
-        return spread.groupBy("query_block", "vector_block", "dimensions")
+        return placed.repartition(min(own_count * other_count, _MOST_TASKS), *_TILE).groupBy(*_TILE)
 
     tiles = in_tiles(queries, "query_block", query_blocks, "vector_block", vector_blocks).cogroup(
         in_tiles(vectors, "vector_block", vector_blocks, "query_block", query_blocks)
