@@ -65,13 +65,6 @@ class _Sequences:
     weights: np.ndarray
     offsets: np.ndarray
 
-    def bag(self, start: int, end: int) -> Counter:
-        """The summed weight of each shingle in a window."""
-        bag = Counter()
-        for shingle, weight in zip(self.shingles[start:end].tolist(), self.weights[start:end].tolist()):
-            bag[shingle] += weight
-        return bag
-
 
 @dataclass(frozen=True)
 class _SizeClass:
@@ -92,7 +85,7 @@ class BenchmarkIndex:
         self.matching, self.ids = matching, items["item_id"].to_pylist()
         self.items = _Sequences(shingles.view(np.uint64), weights, offsets_of(sizes))
         self.known, first = np.unique(self.items.shingles, return_index=True)
-        self.known_weights, self.unknown_weight = weights[first], shingle_weights(1, total)
+        self.known_weights, self.unknown_weight = weights[first], int(shingle_weights(1, total))
         self.mark_shift = 60 - len(self.known).bit_length()
         self.marks = np.zeros(2 ** (64 - self.mark_shift), bool)
         self.marks[self.known >> self.mark_shift] = True
@@ -135,6 +128,18 @@ class BenchmarkIndex:
                 columns = text[some[near]], starts[some[near]], ends[some[near]], group.members[member], distances
                 yield from zip(*(column.tolist() for column in columns))
 
+    def _similarity(self, window: np.ndarray, item: int) -> float:
+        """The weighted Jaccard similarity of two bags of shingles. Those that the item lacks weigh most."""
+        own = slice(*self.items.offsets[item : item + 2])
+        wanted = self.items.shingles[own].tolist()
+        weights = dict(zip(wanted, self.items.weights[own].tolist()))
+
+        def weighed(bag: Counter) -> int:
+            return sum(count * weights.get(shingle, self.unknown_weight) for shingle, count in bag.items())
+
+        in_window, in_item = Counter(window.tolist()), Counter(wanted)
+        return weighed(in_window & in_item) / weighed(in_window | in_item)
+
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the most similar window for each item that it matches, the first among equals."""
         shingles, lengths = shingles_of(texts, self.matching.shingle_words)
@@ -145,9 +150,7 @@ class BenchmarkIndex:
             so_far = best[text][item][-1] if item in best[text] else 0.0
             if so_far == 1:
                 continue
-            window, wanted = sequences.bag(start, end), self.items.bag(*self.items.offsets[item : item + 2])
-            common = (window & wanted).total()
-            similarity = common / (window.total() + wanted.total() - common)
+            similarity = self._similarity(shingles[start:end], item)
             if similarity >= self.matching.threshold and similarity > so_far:
                 words = end - start + self.matching.shingle_words - 1
                 best[text][item] = self.ids[item], start - sequences.offsets[text], words, distance, similarity
@@ -190,8 +193,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Each match is (item_id, first_word, n_words, distance, similarity), sorted by item. Words are the runs of
     letters and digits, in lower case. A text shorter than an item is compared with it whole. The documents
-    are not shuffled. A benchmark too large for one broadcast index is searched in parts, one pass each, where
-    a shingle that the part lacks weighs as much as the rarest.
+    are not shuffled. A benchmark too large for one broadcast index is searched in parts, one pass each.
 
     Null and empty texts, and items with fewer words than a shingle, match nothing. Repeated items count
     once. Ids of documents and items, null or repeated, are only carried along.

@@ -25,24 +25,29 @@ def brute_force(texts: list[str], items: list[str]) -> dict[tuple, float]:
         words = re.findall(r"[^\W_]+", text.lower())
         return list(zip(*(words[at:] for at in range(5))))
 
-    def bag(window: list[tuple]) -> Counter:
-        weights = {shingle: round(16 * math.log1p(len(items) / max(holders[shingle], 1))) for shingle in window}
-        return Counter({shingle: count * weights[shingle] for shingle, count in Counter(window).items()})
+    def similarity(window: list[tuple], wanted: list[tuple]) -> float:
+        def weighed(bag: Counter) -> int:
+            shared_by = (holders[shingle] if shingle in in_item else 1 for shingle in bag.elements())
+            return sum(round(16 * math.log1p(len(items) / count)) for count in shared_by)
+
+        in_window, in_item = Counter(window), Counter(wanted)
+        return weighed(in_window & in_item) / weighed(in_window | in_item)
 
     holders, best = Counter(shingle for item in items for shingle in set(shingles(item))), {}
     for item_id, wanted in enumerate(map(shingles, items)):
         for doc_id, own in enumerate(map(shingles, texts)):
             if set(own) & set(wanted):
-                item, windows = bag(wanted), (bag(own[at : at + len(wanted)]) for at in range(max(0, len(own) - len(wanted)) + 1))
-                best[doc_id, item_id] = max((window & item).total() / (window | item).total() for window in windows)
-    return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
+                starts = range(max(0, len(own) - len(wanted)) + 1)
+                best[doc_id, item_id] = max(similarity(own[at : at + len(wanted)], wanted) for at in starts)
+    return {pair: closest for pair, closest in best.items() if closest >= 0.8}
 
 
 @pytest.fixture(scope="module")
 def items() -> list[str]:
     chance = random.Random(1)
     template = prose(chance, 30)
-    return [prose(chance, size) for size in (5, 14, 37, 37, 60, 150)] + [f"{template} {prose(chance, 3)}" for _ in range(12)]
+    unrelated = [prose(chance, size) for size in (5, 14, 37, 37, 60, 150)]
+    return unrelated + [f"{template} {prose(chance, 3)}" for _ in range(12)]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +65,8 @@ def similarities(found) -> dict[tuple, float]:
 
 
 def test_matches_are_those_of_all_windows(spark, texts, items):
-    tables, expected = (documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))), brute_force(texts, items)
+    tables = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    expected = brute_force(texts, items)
     assert sum(similarity < 1 for similarity in expected.values()) > 5
     assert similarities(find_contamination(*tables, Matching(radius=64))) == expected
     assert similarities(find_contamination(*tables)) == expected
@@ -95,7 +101,8 @@ def test_sliding_fingerprints_are_the_weighted_majority():
     starts = np.array([0, 1, 5, 30, 31, 51])
     signs = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(int) * 2 - 1
     majorities = (np.flatnonzero(weights[at : at + 9] @ signs[at : at + 9] > 0).tolist() for at in starts)
-    assert fingerprints(hashes, weights, starts, starts + 9).tolist() == [sum(2**bit for bit in bits) for bits in majorities]
+    expected = [sum(2**bit for bit in bits) for bits in majorities]
+    assert fingerprints(hashes, weights, starts, starts + 9).tolist() == expected
 
 
 @pytest.mark.parametrize("radius", [0, 5, 6, 17])
@@ -111,6 +118,6 @@ def test_the_index_finds_everything_within_the_radius(radius):
 def test_the_delivered_tables(spark, medium_tables):
     folded = r"regexp_replace(lower(' ' || text || ' '), '[^\p{L}\p{N}]+', ' ', 'g') AS words"
     holds_item = f"SEMI JOIN (SELECT {folded} FROM benchmark) AS item ON contains(doc.words, item.words)"
-    leaks = sql_result(f"SELECT doc_id FROM (SELECT doc_id, {folded} FROM documents) AS doc {holds_item}", medium_tables)
+    leaks = sql_result(f"FROM (SELECT doc_id, {folded} FROM documents) AS doc {holds_item}", medium_tables)
     found = contamination_report(spark, medium_tables).where("contaminated").collect()
     assert found and {row.doc_id for row in found} == set(leaks["doc_id"].to_pylist())

@@ -38,7 +38,8 @@ def brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tu
 def rows() -> list[tuple]:
     """Near copies on both sides of the threshold, a chain, a template, tiny sets and odd rows."""
     chance = random.Random(3)
-    base, chain, template, long = made_up_words(chance, 120), made_up_words(chance, 200), prose(chance, 90), prose(chance, 20_000)
+    base, chain = made_up_words(chance, 120), made_up_words(chance, 200)
+    template, long = prose(chance, 90), prose(chance, 20_000)
     texts = [" ".join(f"edit{copy}" if chance.random() < 0.02 else word for word in base) for copy in range(150)]
     texts += [" ".join(chain[start : start + 49]) for start in range(0, 150, 5)]
     texts += [f"{template} {prose(chance, 8 + at % 12)}" for at in range(40)]
@@ -91,4 +92,5 @@ def test_paths_and_hubs_become_stars(spark):
     pairs += [chance.sample(range(300, 500), 2) for _ in range(120)]
     links = small_frame(spark, [(max(pair), min(pair)) for pair in pairs], "larger long, smaller long")
     expected = smallest_reachable({node for pair in pairs for node in pair}, pairs)
-    assert dict(connected_components(links).collect()) == {node: root for node, root in expected.items() if node != root}
+    stars = dict(connected_components(links).collect())
+    assert stars == {node: root for node, root in expected.items() if node != root}

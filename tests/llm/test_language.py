@@ -48,7 +48,8 @@ def test_scores_are_calibrated_where_languages_overlap(spark):
     def sample(count: int, words: int) -> list[tuple]:
         weights = {"near": [3, 2] * 7 + [1], "far": [2, 3] * 7 + [1]}
         labels = chance.choices(list(weights), k=count)
-        return [(at, " ".join(chance.choices(SYLLABLES["aa"], weights[label], k=words)), label) for at, label in enumerate(labels)]
+        texts = [" ".join(chance.choices(SYLLABLES["aa"], weights[label], k=words)) for label in labels]
+        return list(zip(range(count), texts, labels))
 
     fitted = fit_language_model(labelled(spark, sample(400, 300)), Training(steps=6000))
     accuracies = []
@@ -85,7 +86,8 @@ def test_next_to_nothing_to_learn_from(spark, rows, language):
 
 
 def test_held_out_documents_of_the_delivered_table(spark, medium_tables):
-    found = language_report(spark, medium_tables).toPandas().merge(sql_result("FROM documents", medium_tables).to_pandas())
+    docs = sql_result("FROM documents", medium_tables).to_pandas()
+    found = language_report(spark, medium_tables).toPandas().merge(docs)
     assert found["held_out"].tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in found["doc_id"]]
     assert (found["lang"] == found["lang_pred"])[found["held_out"]].mean() >= 0.98
     assert found["rejected"].mean() < 0.01

@@ -21,7 +21,8 @@ def brute_force(vectors: dict[int, list], query_ids: list[int], k: int) -> list[
     results = []
     for query_id in query_ids:
         query = vectors[query_id]
-        pairs = [(distance(query, other), at) for at, other in vectors.items() if at != query_id and len(other) == len(query)]
+        others = {at: other for at, other in vectors.items() if at != query_id and len(other) == len(query)}
+        pairs = [(distance(query, other), at) for at, other in others.items()]
         results += [(query_id, rank, at, score) for rank, (score, at) in enumerate(sorted(pairs)[:k], 1)]
     return results
 

@@ -12,6 +12,7 @@ from riskloom.llm.spans import span_report
 from tests.llm.support import documents, in_any_order
 
 CARD = "4111 1111 1111 1111"
+PIECES = [*"a_@.. -+(1é😀", "b.c", "@d.e", "0001", "256", "1.2.", "+15550100", CARD]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -28,12 +29,14 @@ def plain_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
-    spans = [(kind, *at.span()) for kind, (rule, check) in rules.items() for at in re.finditer(rule, text) if check(at[0])]
+    spans = [
+        (kind, *at.span()) for kind, (rule, check) in rules.items() for at in re.finditer(rule, text) if check(at[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.. -+(1é😀", "b.c", "@d.e", "0001", "256", "1.2.", "+15550100", CARD]), max_size=16))
+@given(st.lists(st.sampled_from(PIECES), max_size=16))
 def test_base_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in personal_spans(text) if span.base] == plain_spans(text)

@@ -25,11 +25,14 @@ def test_the_common_prefix_is_the_prompt(spark, turns_per_part):
     chance = random.Random(5)
 
     def talk(most: int) -> list[tuple]:
-        return [(chance.choice(["me", "bot"]), chance.choice(["", "é😀", "a$|b"])) for _ in range(chance.randint(0, most))]
+        count = chance.randint(0, most)
+        return [(chance.choice(["me", "bot"]), chance.choice(["", "é😀", "a$|b"])) for _ in range(count)]
 
     pairs = [(start + talk(4), start + talk(4)) for start in ([("me", "hi"), *talk(6)] for _ in range(150))]
     pairs.append(([("me", "x" * 500_000), ("bot", "a")], [("me", "x" * 500_000), ("bot", "b")]))
-    sides = [[(at, no, *turn) for at, pair in enumerate(pairs) for no, turn in enumerate(pair[side])] for side in (0, 1)]
+    sides = [
+        [(at, no, *turn) for at, pair in enumerate(pairs) for no, turn in enumerate(pair[side])] for side in (0, 1)
+    ]
     found = format_preferences(*(turns(spark, side) for side in sides), BRIEF, turns_per_part).orderBy("part").collect()
 
     for conv_id, (chosen, rejected) in enumerate(pairs):
@@ -44,10 +47,12 @@ def test_the_common_prefix_is_the_prompt(spark, turns_per_part):
 
 
 def test_odd_rows(spark):
-    shared = [(1, None, "me", "first"), (1, 0, None, None), (1, 1, "me", "b"), (1, 1, "me", "a"), (None, 0, "me", "lost")]
+    shared = [(1, None, "me", "first"), (1, 0, None, None), (1, 1, "me", "b"), (1, 1, "me", "a")]
+    shared.append((None, 0, "me", "lost"))
     chosen = [*shared, *shared, (1, 2, "bot", "yes"), (2, 0, "bot", "alone")]
     found = format_preferences(turns(spark, chosen), turns(spark, [*shared, (1, 2, "bot", None)]), BRIEF)
-    assert list(map(tuple, found.orderBy("conv_id").select("prompt", "chosen", "rejected", "is_trainable").collect())) == [
+    pairs = found.orderBy("conv_id").select("prompt", "chosen", "rejected", "is_trainable").collect()
+    assert list(map(tuple, pairs)) == [
         ("<me>first$|<unknown>$|<me>a$|<me>b$|", "<bot>yes$|", "<bot>$|", True),
         ("", "<bot>alone$|", "", False),
     ]

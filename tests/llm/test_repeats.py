@@ -17,7 +17,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
         for at in range(len(words) - window + 1 if doc_id is not None else 0):
             if first.setdefault(tuple(words[at : at + window]), doc_id) < doc_id:
                 removed.update(range(at, at + window))
-        results.append((doc_id, len(words), len(removed), " ".join(w for at, w in enumerate(words) if at not in removed)))
+        kept = " ".join(word for at, word in enumerate(words) if at not in removed)
+        results.append((doc_id, len(words), len(removed), kept))
     return results
 
 

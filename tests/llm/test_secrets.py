@@ -28,7 +28,9 @@ def plain_spans(text: str) -> list[tuple]:
         "access": (r"(AKIA[A-Z0-9]+)", 16),
         "hex": (r"([0-9a-f]+)", 32),
     }
-    spans = [(kind, *at.span()) for kind, (rule, n) in rules.items() for at in re.finditer(rule, text) if len(at[1]) >= n]
+    spans = [
+        (kind, *at.span()) for kind, (rule, n) in rules.items() for at in re.finditer(rule, text) if len(at[1]) >= n
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -61,7 +63,8 @@ def test_ordinary_long_words_are_left_alone():
 
 
 def test_each_test_sees_its_own_kind_of_order():
-    skewed, one_class, alternating, counting = "0a0a00a0" * 8, "abcdef" * 10, "081f2a3b4c5d6e79" * 4, "0123456789abcdef" * 4
+    skewed, one_class = "0a0a00a0" * 8, "abcdef" * 10
+    alternating, counting = "081f2a3b4c5d6e79" * 4, "0123456789abcdef" * 4
     for at, token in enumerate([skewed, one_class, alternating, counting]):
         assert battery(token, "hex")[at] < 1e-4
     assert battery(counting, "hex")[0] == 1

@@ -73,7 +73,8 @@ def test_odd_rows(in_small_pieces, library, vocabulary):
     chance = random.Random(2)
     long = [prose(chance, 100_000, "bb"), prose(chance, 20_000).replace(" ", ""), "a" * 5001, "!" * 64, "!" * 65]
     rows = [*enumerate([None, "", " \n", *long]), (None, "It's <|startoftext|>ok"), (9, "twice"), (9, "twice")]
-    expected = [(doc_id, ids, library.decode(ids, False)) for (doc_id, _), ids in zip(rows, ids_of(library, [t for _, t in rows]))]
+    doc_ids, texts = zip(*rows)
+    expected = [(at, ids, library.decode(ids, False)) for at, ids in zip(doc_ids, ids_of(library, texts))]
     found = encode(documents(in_small_pieces, rows), vocabulary, decoded=True)
     assert in_any_order(found.collect()) == in_any_order(expected)
     assert encode(documents(in_small_pieces, []), vocabulary).count() == 0
@@ -86,7 +87,8 @@ def test_words_are_counted_after_normalising(spark, vocabulary):
 
 
 def test_decoding_skips_what_is_no_token(spark, library, vocabulary):
-    encoded = small_frame(spark, [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])]
+    encoded = small_frame(spark, rows, "doc_id long, ids array<int>")
     found = decode(encoded, vocabulary).orderBy("doc_id").collect()
     assert [row.decoded for row in found] == ["", "", library.decode([320, 49407], False)]
 
@@ -102,5 +104,7 @@ def test_the_delivered_table(spark, medium_tables, library):
 
     docs = sql_result("FROM documents", medium_tables).to_pydict()
     encoded = zip(docs["doc_id"], ids_of(library, docs["text"]))
-    expected = [(at, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, False))) for at, ids in encoded]
+    expected = [
+        (at, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, False))) for at, ids in encoded
+    ]
     assert in_any_order(token_report(spark, medium_tables).collect()) == in_any_order(expected)

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from riskloom.llm.arrays import portions
 from riskloom.llm.words import Words, window_hashes
 
-TEXTS = st.lists(st.lists(st.sampled_from([*"ab \t\n\x00é\xa0😀", "a" * 7, "b" * 8]), max_size=40).map("".join), max_size=6)
+PIECES = [*"ab \t\n\x00é\xa0😀", "a" * 7, "b" * 8]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
 
 
 @settings(deadline=None, database=None)
