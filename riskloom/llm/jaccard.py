@@ -27,6 +27,7 @@ from riskloom.llm.arrays import list_array, offsets_of, owners, ranges, run_star
 from riskloom.llm.blocks import SLICES, Blocks
 from riskloom.llm.components import connected_components
 from riskloom.llm.words import Words, scramble, sequence_hashes, window_hashes
+from riskloom.operators.frames import pick
 from riskloom.runtime import checkpoint, stored
 
 # The bytes of text on either side of a tile.
@@ -38,7 +39,7 @@ _ENTRIES_PER_ROW = 500
 _HIGHEST_BOUNDARY = 64
 _FIRST_PROBES = 64
 _PROBE_GROWTH = 32
-_MOST_BROADCAST_IDS = 4_000_000
+_MOST_BROADCAST_IDS = 2_000_000
 
 _DESCRIPTIONS = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "fingerprint": pa.binary(), "text": pa.string()}
@@ -148,8 +149,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     kept = docs.join(exceptions, "doc_id", "left_anti")
     if repeated:
         rows = docs.join(exceptions.where("stays"), "doc_id", "left_semi")
-        kept = kept.union(rows.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row")).select("row.*"))
-    return kept
+        kept = kept.unionByName(rows.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row")).select("row.*"))
+    return pick(kept, *docs.columns)
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
