@@ -1,7 +1,9 @@
 """Session set-up, durable intermediate results and concurrent Spark actions."""
 
+import atexit
 import pickle
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -47,7 +49,8 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -56,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
             folder = tempfile.mkdtemp(prefix="riskloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

@@ -59,7 +59,8 @@ def test_approximate_search_reaches_its_recall_in_any_layout(spark):
 
 
 def test_the_approximate_job_finds_nine_in_ten_of_the_exact_neighbors(spark, large_tables):
-    exact, found = (in_order(job(spark, large_tables)) for job in (sampling.minority_neighbors, sampling.approx_minority_neighbors))
+    exact = in_order(sampling.minority_neighbors(spark, large_tables))
+    found = in_order(sampling.approx_minority_neighbors(spark, large_tables))
     keys = ["application_id", "neighbor_rank"]
     assert found[keys].equals(exact[keys])
     assert 0.9 <= (found["distance"] <= exact.groupby("application_id")["distance"].transform("max") + 1e-9).mean() < 1
