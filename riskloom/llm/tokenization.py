@@ -5,8 +5,10 @@ transducer, which Spark copies to every machine and the workers map into memory.
 word up there and merges the unseen ones exactly, so the lexicon changes the cost and never the ids.
 """
 
+import math
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 from posixpath import basename
 
 import numpy as np
@@ -20,7 +22,7 @@ from riskloom.llm.lexicon import Lexicon, compile_lexicon
 from riskloom.llm.texts import byte_lengths, per_document, text_function, text_or_empty
 from riskloom.llm.vocabulary import Vocabulary
 from riskloom.llm.words import Words
-from riskloom.runtime import scratch_path, share
+from riskloom.runtime import scratch_path, share, stored
 from riskloom.sources import files
 
 _BATCH_BYTES = 4 * 2**20
@@ -70,10 +72,17 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, most_words: int = 100_000) -> str:
-    """Compile the `most_words` most frequent words of a corpus into a new file in the shared folder; give its path."""
+    """Compile the most frequent words of a corpus into a new file in the shared folder, and give its path.
+
+    It takes all words from the least count that admits at most `most_words`. That count is read off a
+    histogram, so only the words that enter the lexicon are ever brought together.
+    """
     worthwhile = (F.col("count") > 1) & (F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-    frequent = word_counts(docs, vocabulary).where(worthwhile).orderBy(F.desc("count"), "word").limit(most_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    counts = stored(word_counts(docs, vocabulary).where(worthwhile))
+    histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most_words)
+    admitted = zip(histogram, accumulate(size for _, size in histogram))
+    least = min((count for (count, _), total in admitted if total <= most_words), default=math.inf)
+    words = counts.where(F.col("count") >= least).toArrow()["word"].combine_chunks()
     ids = _by_word(*vocabulary.merge(words), len(words))
     path = f"{scratch_path(docs.sparkSession)}.lexicon"
     entries = dict(zip(words.cast(pa.binary()).to_pylist(), ids.to_pylist()))

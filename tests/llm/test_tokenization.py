@@ -86,6 +86,13 @@ def test_words_are_counted_after_normalising(spark, vocabulary):
     assert dict(counts.collect()) == {"the": 4, ",": 1, "'s": 1}
 
 
+@pytest.mark.parametrize("most_words, entered", [(0, []), (2, ["a"]), (3, ["a", "b", "c"]), (9, ["a", "b", "c"])])
+def test_the_lexicon_takes_the_most_frequent_words(spark, vocabulary, most_words, entered):
+    path = build_lexicon(documents(spark, [(1, "a a a b b c c d")]), vocabulary, most_words)
+    known, _ = Lexicon.open(path.removeprefix("file:")).look_up(pa.array(list("abcd")))
+    assert ["abcd"[at] for at in known] == entered
+
+
 def test_decoding_skips_what_is_no_token(spark, library, vocabulary):
     rows = [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])]
     encoded = small_frame(spark, rows, "doc_id long, ids array<int>")
