@@ -150,9 +150,9 @@ class Boosting:
         """Keep the trees up to the best precision-recall area on `watched` before `patience` trees without gain.
 
         Spark ML can neither watch that area nor resume a fit. The same trees are therefore grown again, to
-        twice the length, until the stop shows in their running margins or all `trees` are there.
+        three times the length, until the stop shows in their running margins or all `trees` are there.
         """
-        started, length = time.monotonic(), 5 * patience // 2
+        started, length = time.monotonic(), 4 * patience
         while True:
             length, path = min(length, self.trees), scratch_path(train.sparkSession)
             grown = replace(self, trees=length).fit(train, seed)
@@ -164,7 +164,7 @@ class Boosting:
             if length - best >= patience or length == self.trees:
                 stopped = replace(grown, kept=ensemble.first(best) if best < length else None)
                 return stopped.noting(trees=best, seconds=time.monotonic() - started)
-            length *= 2
+            length *= 3
 
 
 def _best_before_stop(areas: Sequence[float], patience: int) -> int:
