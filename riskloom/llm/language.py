@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import flat_values, offsets_of, ranges
+from riskloom.llm.fitting import fit_on_executor
 from riskloom.llm.texts import per_document, text_function
 from riskloom.llm.words import LETTERS, Words, folded
 from riskloom.runtime import share
@@ -126,8 +127,14 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
     Rows without a language or without a letter teach nothing. If none are left, the model knows no language.
     """
-    examples, labels = _sample(labelled, training)
-    languages, targets = np.unique(np.array(labels, object), return_inverse=True)
+    fields = fit_on_executor(_sample(labelled, training), lambda sample: vars(_trained(sample, training).compact()))
+    return LanguageModel(**fields)
+
+
+def _trained(sample: pa.Table, training: Training) -> LanguageModel:
+    buckets, lengths = flat_values(sample["buckets"])
+    examples = np.split(buckets, offsets_of(lengths)[1:-1])
+    languages, targets = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     random = np.random.default_rng(training.seed)
     # Every fifth example of a language calibrates, unless the language has hardly any.
     calibrating = np.zeros(len(targets), bool)
@@ -151,15 +158,15 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     return _calibrated(model, list(stretches(calibrating, _CALIBRATION_STRETCHES))) if calibrating.any() else model
 
 
-def _sample(labelled: DataFrame, training: Training) -> tuple[list[np.ndarray], list[str]]:
-    """The subword buckets and the language of each sampled document."""
+def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+    """The subword `buckets` and the `lang` of each sampled document."""
     usable = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(usable.groupBy("lang").count().take(_MOST_LANGUAGES + 1))
     if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"the column lang has more than {_MOST_LANGUAGES} values")
     if not sizes:
-        return [], []
+        return usable.select("lang", F.array().cast("array<int>").alias("buckets"))
 
     def spaced_subwords(texts: pa.Array) -> list[list[np.ndarray]]:
         words = Words.of(folded(texts), LETTERS)
@@ -173,10 +180,7 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[list[np.ndarray],
     place = F.pmod(F.xxhash64("doc_id", "text", F.lit(training.seed)), F.lit(2**52)) / 2**52 * size
     drawn = usable.withColumn("place", place).where(F.col("place") < training.sample_rows / len(sizes))
     buckets = text_function(spaced_subwords, {"buckets": pa.list_(pa.int32())})["buckets"]
-    rows = drawn.select("place", "lang", buckets.alias("buckets")).orderBy("place", "lang").limit(training.sample_rows)
-    sample = rows.toArrow()
-    values, lengths = flat_values(sample["buckets"])
-    return np.split(values, offsets_of(lengths)[1:-1]), sample["lang"].to_pylist()
+    return drawn.select("place", "lang", buckets.alias("buckets")).orderBy("place", "lang").limit(training.sample_rows)
 
 
 def _descend(
@@ -218,7 +222,7 @@ def language_of(spark: SparkSession, model: LanguageModel, least_score: float =
     in the alphabet among equals. A text that is null or has no letter is 'und' with score 0, as are all texts
     under a model without languages. The broadcast model's size is fixed by its buckets and dimensions.
     """
-    shared = share(spark, model.compact())
+    shared = share(spark, model)
 
     def predict(texts: pa.Array) -> list[np.ndarray]:
         languages, scores = shared.value.predict(texts)

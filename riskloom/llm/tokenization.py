@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import list_array, offsets_of, portions
+from riskloom.llm.fitting import fit_on_executor
 from riskloom.llm.lexicon import Lexicon, compile_lexicon
 from riskloom.llm.texts import byte_lengths, per_document, text_function, text_or_empty
 from riskloom.llm.vocabulary import Vocabulary
@@ -82,11 +83,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, most_words: int = 100
     histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most_words)
     admitted = zip(histogram, accumulate(size for _, size in histogram))
     least = min((count for (count, _), total in admitted if total <= most_words), default=math.inf)
-    words = counts.where(F.col("count") >= least).toArrow()["word"].combine_chunks()
-    ids = _by_word(*vocabulary.merge(words), len(words))
+
+    def compiled(frequent: pa.Table) -> bytes:
+        words = frequent["word"].combine_chunks()
+        ids = _by_word(*vocabulary.merge(words), len(words))
+        return compile_lexicon(dict(zip(words.cast(pa.binary()).to_pylist(), ids.to_pylist())))
+
     path = f"{scratch_path(docs.sparkSession)}.lexicon"
-    entries = dict(zip(words.cast(pa.binary()).to_pylist(), ids.to_pylist()))
-    files.write_bytes(docs.sparkSession, path, compile_lexicon(entries))
+    files.write_bytes(docs.sparkSession, path, fit_on_executor(counts.where(F.col("count") >= least), compiled))
     return path
 
 
