@@ -12,6 +12,8 @@ The split follows the size-aware join of Deng, Tao and Li (2018), applied to pre
 4. Candidates that are already connected need no comparison. Each sweep compares a few more members of a
    circle with all the others, until no pair across two components is left. A million near copies thus cost
    a few scans each, and no pairs are ever listed.
+5. Links are counted on request. Every pair belongs to the first circle that it shares, and a tile gives one
+   number for each of its sets.
 """
 
 from dataclasses import dataclass
@@ -23,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import list_array, offsets_of, owners, ranges, run_starts
+from riskloom.llm.arrays import flat_values, list_array, offsets_of, owners, ranges
 from riskloom.llm.blocks import SLICES, Blocks
 from riskloom.llm.components import connected_components
-from riskloom.llm.words import Words, scramble, sequence_hashes, window_hashes
+from riskloom.llm.shingles import InvertedLists, ShingleSets
 from riskloom.operators.frames import pick
 from riskloom.runtime import checkpoint, stored
 
@@ -47,39 +49,6 @@ _DESCRIPTIONS = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class ShingleSets:
-    """The distinct shingles of some texts: text `owner[i]` holds `vocabulary[member[i]]`, text after text."""
-
-    vocabulary: np.ndarray
-    owner: np.ndarray
-    member: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.ChunkedArray, width: int) -> "ShingleSets":
-        words = Words.of(pc.ascii_lower(texts))
-        hashes = words.hashes()
-        short = np.flatnonzero((words.counts > 0) & (words.counts < width))
-        whole = sequence_hashes(hashes, words.offsets[short], words.counts[short])
-        shingles = np.r_[window_hashes(hashes, width)[words.window_starts(width)], whole]
-        vocabulary, member = np.unique(shingles, return_inverse=True)
-        pairs = np.sort(np.r_[owners(words.window_counts(width)), short] << 32 | member)
-        owner, member = np.divmod(pairs[run_starts(pairs)], 2**32)
-        return cls(vocabulary, owner, member, np.bincount(owner, minlength=len(texts)))
-
-    @property
-    def frequencies(self) -> np.ndarray:
-        """How many of these texts hold each shingle of the vocabulary."""
-        return np.bincount(self.member)
-
-    def fingerprints(self) -> np.ndarray:
-        """Two 64-bit sums for each text that tell its set from all others."""
-        shingles = self.vocabulary[self.member]
-        sums = [np.r_[np.uint64(0), half.cumsum()][offsets_of(self.sizes)] for half in (shingles, scramble(shingles))]
-        return np.diff(np.column_stack(sums), axis=0)
-
-
 @dataclass(frozen=True)
 class Similarity:
     """Sets of `width`-word shingles link when their Jaccard similarity is at least `threshold`."""
@@ -103,7 +72,11 @@ class Similarity:
 
 
 def similar_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    count_links: bool = False,
 ) -> DataFrame:
     """Give (doc_id, n_shingles, component_id) for every row: the smallest id that its links lead to.
 
@@ -112,8 +85,11 @@ def similar_components(
     similarity of their sets is at least `threshold`. Sets below `boundary` count as small; it changes the
     cost alone, and is chosen from the data unless given.
 
+    With `count_links`, `n_links` follows: the exact number of other rows that link with this one. Exact copies
+    add nothing to its cost, but a group of different near copies costs the square of its size, spread over tiles.
+
     A null or blank text has an empty set and links with nothing. Rows that share an id each get a result, and
-    share the links of them all. A row without an id takes no part and has a null component.
+    are in one component. A row without an id takes no part and has a null component.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -122,16 +98,24 @@ def similar_components(
     linkable = described.where("fingerprint IS NOT NULL")
     # Texts with one fingerprint have one set, so any of them can stand for the others.
     shared = [F.first(name).alias(name) for name in _DESCRIPTIONS.names if name not in ("doc_id", "fingerprint")]
-    sets = stored(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *shared))
+    sets = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared)
+    sets = stored(sets)
 
     if boundary is None:
         boundary = cheapest_boundary(sets, similarity)
-    stars = _connect(_circles(_signatures(sets, similarity, boundary)), sets.select("doc_id", "text"), similarity)
+    circles = _circles(_signatures(sets, similarity, boundary))
+    stars = _connect(circles, sets.select("doc_id", "text"), similarity)
 
     originals = sets.select("fingerprint", F.col("doc_id").alias("smaller"))
     copies = linkable.select("fingerprint", F.col("doc_id").alias("larger")).join(originals, "fingerprint")
     stars = connected_components(checkpoint(stars.union(copies.where("larger > smaller").select("larger", "smaller"))))
-    return _with_component(described.select("doc_id", "n_shingles"), stars)
+    if not count_links:
+        return _with_component(described.select("doc_id", "n_shingles"), stars)
+
+    counts = stored(_link_counts(circles, _with_component(sets, stars), similarity))
+    alone = described.where("fingerprint IS NULL").withColumn("n_links", F.lit(0).cast("long"))
+    counted = stored(linkable.join(counts, "fingerprint").unionByName(alone).select("doc_id", "n_shingles", "n_links"))
+    return _with_component(counted, stars).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -279,17 +263,20 @@ def _unsettled_circles(members: DataFrame) -> DataFrame:
     return circles.where("outside > 0 AND leading > 0")
 
 
+def _tile_bytes(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(TILE_BYTES_SETTING, str(2 * 2**20)))
+
+
 def _choose_probes(members: DataFrame, probes: int) -> DataFrame:
     """Mark about `probes` members of each circle to be compared with all of it, and size its grid of tiles.
 
     Each open pair has a member outside the main component, and one that leads. Whichever kind is
     rarer is `due`: once all of that kind have been probes, the circle is settled.
     """
-    tile_bytes = int(members.sparkSession.conf.get(TILE_BYTES_SETTING, str(2 * 2**20)))
     outside = F.col("component_id") != F.col("main_component")
     is_due = F.when(F.col("outside") <= F.col("leading"), outside).otherwise(F.col("leads"))
     due = F.least("outside", "leading")
-    chunks = F.col("circle_bytes") / tile_bytes
+    chunks = F.col("circle_bytes") / _tile_bytes(members)
     return members.select(
         *("circle", "doc_id", "component_id", "leads", "bytes"),
         due.alias("due"),
@@ -325,16 +312,58 @@ def _scan_tiles(sweep: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 def _scan_lists(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Count each probe's overlap with all the sets of a tile along the inverted lists of its shingles."""
     sets = ShingleSets.of(rows["text"], similarity.width)
-    lengths, set_starts = sets.frequencies, offsets_of(sets.sizes)
-    entries, list_starts = sets.owner[np.argsort(sets.member)], offsets_of(lengths)
+    lists = InvertedLists(sets)
     before, part = np.unique(rows["component_id"].to_numpy(), return_inverse=True)
     merged = np.arange(len(before))
     for probe in np.flatnonzero(rows["probe"].to_numpy()):
         if not merged.any():
             break
-        shingles = sets.member[set_starts[probe] : set_starts[probe + 1]]
-        overlaps = np.bincount(entries[ranges(list_starts[shingles], lengths[shingles])], minlength=len(rows))
-        linked = merged[part[similarity.links(overlaps, sets.sizes + sets.sizes[probe])]]
+        linked = merged[part[similarity.links(lists.overlaps(probe), sets.sizes + sets.sizes[probe])]]
         merged[np.isin(merged, linked, kind="table")] = linked.min()
     moved = before[merged] != before
     return pa.table({"larger": before[moved], "smaller": before[merged][moved]})
+
+
+def _link_counts(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows (fingerprint, n_links) for sets that know their component.
+
+    The members of one circle and component are hashed into chunks, and every two chunks meet in a tile.
+    """
+    own_circles = circles.groupBy("doc_id").agg(F.sort_array(F.collect_list("circle")).alias("circles"))
+    in_circles = sets.join(own_circles, "doc_id").withColumn("bytes", F.octet_length("text"))
+    members = stored(in_circles.select("fingerprint", "component_id", "copies", "text", "bytes", "circles"))
+    members = members.select("*", F.posexplode("circles").alias("place", "circle"))
+
+    group = ["circle", "component_id"]
+    chunks = F.ceil(F.sum("bytes") / _tile_bytes(members)).alias("chunks")
+    grids = stored(members.groupBy(*group).agg(F.count("*").alias("members"), chunks).where("members > 1"))
+    chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
+    placed = members.join(grids, group).select(
+        *(*group, "fingerprint", "copies", "text", "chunks"),
+        chunk.alias("chunk"),
+        F.slice("circles", 1, F.col("place")).alias("earlier"),
+    )
+    # Stored, the join can split a large circle over many tasks before its members are copied to their tiles.
+    met = stored(placed).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    tiles = met.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+    by_tile = tiles.groupBy(*group, "low", "high")
+    others = by_tile.applyInArrow(lambda rows: _count_in_tile(rows, similarity), "fingerprint binary, n_links long")
+    equals = sets.select("fingerprint", F.col("copies") - 1)
+    return others.union(equals).groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
+
+
+def _count_in_tile(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each set, the rows of the tile's other chunk that link with it and share no earlier circle with it."""
+    sets = ShingleSets.of(rows["text"], similarity.width)
+    circles, circle_counts = flat_values(rows["earlier"])
+    lists, earlier = InvertedLists(sets), InvertedLists(ShingleSets.holding(owners(circle_counts), circles, len(rows)))
+    chunk, low, high, copies = (rows[name].to_numpy() for name in ("chunk", "low", "high", "copies"))
+    waiting, counts = chunk == high, np.zeros(len(rows), np.int64)
+    for probe in np.flatnonzero(chunk == low):
+        waiting[probe] = False
+        partners = waiting & (earlier.overlaps(probe) == 0)
+        if partners.any():
+            partners &= similarity.links(lists.overlaps(probe), sets.sizes + sets.sizes[probe])
+            counts[probe] += copies[partners].sum()
+            counts[partners] += copies[probe]
+    return pa.table({"fingerprint": rows["fingerprint"], "n_links": counts}).filter(counts > 0)

@@ -1,14 +1,19 @@
 """The Jaccard join against the similarities of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from riskloom.llm import jaccard
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard import Similarity, cheapest_boundary, drop_near_duplicates, similar_components
+from riskloom.llm.shingles import InvertedLists, ShingleSets
 from riskloom.operators.frames import small_frame
 from tests.llm.support import documents, in_any_order, made_up_words, prose
 
@@ -22,16 +27,18 @@ def smallest_reachable(nodes: set, links: list[tuple]) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
-    sets = []
-    for doc_id, text in rows:
+def brute_force(rows: list[tuple], width: int = 5, percent: int = 80, count_links: bool = False) -> list[tuple]:
+    ids, sets = [doc_id for doc_id, _ in rows], []
+    for _, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append((doc_id, {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}))
-    named = [(doc_id, shingles) for doc_id, shingles in sets if doc_id is not None]
-    overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(named, 2))
+        sets.append({tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words})
+    named = [at for at, doc_id in enumerate(ids) if doc_id is not None]
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in combinations(named, 2))
     links = [(a, b) for a, b, common, both in overlaps if common and 100 * common >= percent * (both - common)]
-    components = smallest_reachable({doc_id for doc_id, _ in named}, links)
-    return in_any_order((doc_id, len(shingles), components.get(doc_id)) for doc_id, shingles in sets)
+    components = smallest_reachable({ids[at] for at in named}, [(ids[a], ids[b]) for a, b in links])
+    counts = Counter(end for link in links for end in link)
+    results = [(doc_id, len(sets[at]), components.get(doc_id), counts[at]) for at, doc_id in enumerate(ids)]
+    return in_any_order(result if count_links else result[:-1] for result in results)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +60,21 @@ def test_components_are_those_of_all_pairs(in_small_pieces, rows):
     assert in_any_order(similar_components(documents(in_small_pieces, rows)).collect()) == brute_force(rows)
 
 
+def test_link_counts_are_those_of_all_pairs(in_small_pieces, rows):
+    text = prose(random.Random(9), 60)
+    rows = [*rows, (5000, text), (5000, f"{text} more"), (5001, text)]
+    found = similar_components(documents(in_small_pieces, rows), count_links=True)
+    assert in_any_order(found.collect()) == brute_force(rows, count_links=True)
+
+
+@given(st.lists(st.sets(st.integers(0, 6)), min_size=1))
+def test_inverted_lists_count_overlaps(sets):
+    entries = np.array([(at, element) for at, one in enumerate(sets) for element in one], np.int64).reshape(-1, 2)
+    lists = InvertedLists(ShingleSets.holding(*entries.T, len(sets)))
+    for at, one in enumerate(sets):
+        assert lists.overlaps(at).tolist() == [len(one & other) for other in sets]
+
+
 @pytest.mark.parametrize("boundary, percent", [(0, 80), (9, 80), (99, 80), (6, 50)])
 def test_no_boundary_loses_a_link_among_common_shingles(spark, monkeypatch, boundary, percent):
     monkeypatch.setattr(jaccard, "_FIRST_PROBES", 2)
@@ -83,6 +105,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert similar_components(documents(spark, [])).count() == 0
+    assert similar_components(documents(spark, []), count_links=True).count() == 0
 
 
 def test_paths_and_hubs_become_stars(spark):
