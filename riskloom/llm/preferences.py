@@ -44,7 +44,14 @@ class ChatTemplate:
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Pair two tables of turns (conv_id, turn, role, text) by conversation, using only built-in functions.
+    """`format_sides` for two tables of turns (conv_id, turn, role, text), one for each side."""
+    tables = zip(_SIDES, (chosen, rejected))
+    chosen, rejected = (_with_defaults(table.withColumn("side", F.lit(side))) for side, table in tables)
+    return format_sides(chosen.union(rejected), template, turns_per_part)
+
+
+def format_sides(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+    """Pair turns (conv_id, side, turn, role, text) by conversation, using only built-in functions.
 
     The turns before the first turn number at which the sides differ are rendered once, as `prompt`. The
     rest of each side becomes `chosen` and `rejected`, with `chosen_mask` and `rejected_mask` in code points
@@ -52,22 +59,23 @@ def format_preferences(
 
     A conversation is one row, with `part` 0. One whose turn numbers go beyond `turns_per_part` continues
     in further rows, so that no task holds an endless conversation; joining each text over the parts gives the whole.
+    The texts are shuffled once. Sides that are stored together travel in one row, where what they share compresses.
 
     Equal conversations are all prompt, and one that lacks a side is all completion. A null text is empty, a
     null role is 'unknown', and turns without a number come first. Repeated rows count once, and different
-    turns with one number are ordered by role and text. Rows without a `conv_id` belong to no pair.
+    turns with one number are ordered by role and text. Rows without a `conv_id`, or whose `side` is neither
+    'chosen' nor 'rejected', belong to no pair.
     """
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(turns_per_part)}"))
+    # A key that cannot be null adds no filter to one side of the join below, so both sides share one shuffle.
+    part = F.expr(f"coalesce(greatest(turn, 0) DIV {int(turns_per_part)}, 0)").alias("part")
     turn = F.struct("turn", "role", "text")
-    parts = turns.groupBy("conv_id", "part").agg(
-        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in _SIDES)
-    )
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in _SIDES)
+    parts = _with_defaults(turns).groupBy("conv_id", part).agg(*sides)
 
     def is_shared(turn: Column) -> Column:
         return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
 
-    divided = parts.join(_forks(turns, template.trained_role), ["conv_id", "part"]).select(
+    divided = parts.join(_forks(parts, template.trained_role), ["conv_id", "part"]).select(
         *("conv_id", "part", "is_trainable"),
         F.filter("chosen", is_shared).alias("prompt_turns"),
         *(F.filter(side, lambda turn: ~is_shared(turn)).alias(f"{side}_turns") for side in _SIDES),
@@ -80,28 +88,32 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    return conversations.where(F.col("conv_id").isNotNull()).select(
+def _with_defaults(turns: DataFrame) -> DataFrame:
+    return turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES)).select(
         "conv_id",
+        "side",
         F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.lit(side).alias("side"),
     )
 
 
-def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
-    """For each part, the first turn number of its conversation that the sides do not share. Texts travel as digests."""
-    contents = turns.groupBy("conv_id", "part", "turn", "role", F.unhex(F.sha2("text", 256))).agg(
-        *(F.max(F.col("side") == side).alias(side) for side in _SIDES)
-    )
-    is_trained = F.col("role") == trained_role
-    parts = contents.groupBy("conv_id", "part").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("first_difference"),
-        *(F.max(F.when(F.col(side) & is_trained, F.col("turn"))).alias(f"last_{side}_reply") for side in _SIDES),
+def _forks(parts: DataFrame, trained_role: str) -> DataFrame:
+    """For each part, the first turn number of its conversation that the sides do not share."""
+
+    def if_different(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one["turn"], other["turn"]))
+
+    def last_reply(side: str) -> Column:
+        return F.array_max(F.transform(side, lambda turn: F.when(turn["role"] == trained_role, turn["turn"])))
+
+    outlines = parts.select(
+        *("conv_id", "part"),
+        F.array_min(F.zip_with("chosen", "rejected", if_different)).alias("first_difference"),
+        *(last_reply(side).alias(f"last_{side}_reply") for side in _SIDES),
     )
     conversation = Window.partitionBy("conv_id")
     fork = F.min("first_difference").over(conversation)
     chosen_replies, rejected_replies = (F.max(f"last_{side}_reply").over(conversation) >= fork for side in _SIDES)
     trainable = F.coalesce(chosen_replies & rejected_replies, F.lit(False))
-    return parts.select("conv_id", "part", fork.alias("fork"), trainable.alias("is_trainable"))
+    return outlines.select("conv_id", "part", fork.alias("fork"), trainable.alias("is_trainable"))

@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from riskloom.llm.preferences import ChatTemplate, format_preferences
+from riskloom.llm.preferences import ChatTemplate, format_preferences, format_sides
 from riskloom.operators.frames import small_frame
 from tests.llm.support import with_clashes
 
@@ -66,3 +66,15 @@ def test_the_default_is_chatml_and_no_python_runs(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_sides_from_one_table_share_one_shuffle(in_small_pieces, tmp_path, capsys):
+    rows = [(1, side, 0, "me", "?") for side in ("chosen", "rejected")]
+    rows += [(1, side, 1, "bot", side) for side in ("chosen", "rejected", "draft", None)] + [(2, None, 0, "me", "?")]
+    schema = "conv_id long, side string, turn int, role string, text string"
+    small_frame(in_small_pieces, rows, schema).write.parquet(f"{tmp_path}/turns")
+    found = format_sides(in_small_pieces.read.parquet(f"{tmp_path}/turns"), BRIEF)
+    pairs = [(row.prompt, row.chosen, row.rejected) for row in found.collect()]
+    assert pairs == [("<me>?$|", "<bot>chosen$|", "<bot>rejected$|")]
+    found.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
