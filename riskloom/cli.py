@@ -16,6 +16,7 @@ from riskloom.plans import (
     ingestion,
     preparation,
     profiling,
+    review,
     sampling,
     scoring,
     selection,
@@ -42,6 +43,7 @@ _JOB_MODULES = (
     scoring,
     explanation,
     evaluation,
+    review,
     end_to_end,
     applications,
     monitors,

@@ -9,23 +9,17 @@ from riskloom.operators.cleaning import ANOMALIES
 from riskloom.operators.frames import aggregate, derive, pick
 from riskloom.operators.isotonic import apply_maps, fit_maps, fit_maps_on_history
 from riskloom.operators.running import report_rank
-from riskloom.plans.inputs import outcomes
+from riskloom.plans.inputs import logged_scores
 from riskloom.runtime import checkpoint
-from riskloom.schema import ID, LABEL
+from riskloom.schema import LABEL
 from riskloom.sources.outputs import publishing
-from riskloom.sources.tables import SCORE_LOG, read_table
 
 MODEL = ["model_name"]
 STRATEGIES = ("best_f1", "balanced", "recall_70", "precision_30", "standard")
 
 
-def _scored(spark: SparkSession, data_dir: str, *attributes: str, **from_log: str) -> DataFrame:
-    log = pick(read_table(spark, data_dir, SCORE_LOG), ID, *MODEL, "score", **from_log)
-    return curves.with_outcomes(log, outcomes(spark, data_dir, *attributes))
-
-
 def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.curve(_scored(spark, data_dir), MODEL)
+    return curves.curve(logged_scores(spark, data_dir), MODEL)
 
 
 def curve_points(points: DataFrame) -> DataFrame:
@@ -55,12 +49,12 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enclose each model's AUC-ROC between bounds at most 0.002 apart, without building its curve."""
-    return curves.auc_bounds(_scored(spark, data_dir), MODEL)
+    return curves.auc_bounds(logged_scores(spark, data_dir), MODEL)
 
 
 def business_metrics(spark: SparkSession, data_dir: str, costs: Costs = STANDARD_COSTS) -> DataFrame:
     """Give each model's confusion matrix, accuracy, costs and savings at the standard threshold."""
-    confusion = aggregate(_scored(spark, data_dir), MODEL, **confusion_counts(f"score >= {STANDARD_THRESHOLD}D"))
+    confusion = aggregate(logged_scores(spark, data_dir), MODEL, **confusion_counts(f"score >= {STANDARD_THRESHOLD}D"))
     return derive(confusion, **ACCURACY, **costs.figures()).drop("annual_savings")
 
 
@@ -75,7 +69,7 @@ def threshold_by_cost(spark: SparkSession, data_dir: str, costs: Costs = STANDAR
 
 def threshold_by_cost_grid(spark: SparkSession, data_dir: str, costs: Costs = STANDARD_COSTS) -> DataFrame:
     """Give each model's cost along an even grid of a thousand thresholds and mark the cheapest."""
-    grid = derive(curves.cost_grid(_scored(spark, data_dir), MODEL, costs), missed="fn", false_alarms="fp")
+    grid = derive(curves.cost_grid(logged_scores(spark, data_dir), MODEL, costs), missed="fn", false_alarms="fp")
     return grid.select(*MODEL, "grid_no", "threshold", "missed", "false_alarms", "total_cost", "net_savings", "is_best")
 
 
@@ -87,7 +81,7 @@ def threshold_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's predicted and observed default rates in ten score bands."""
-    return curves.reliability(_scored(spark, data_dir), MODEL)
+    return curves.reliability(logged_scores(spark, data_dir), MODEL)
 
 
 def business_case(cheapest: DataFrame) -> DataFrame:
@@ -119,7 +113,7 @@ def model_metrics_by_organization(spark: SparkSession, data_dir: str, costs: Cos
     """Show how well each model ranks, and what it costs, for every kind of employer."""
     employer = "type_organization"
     keys = [*MODEL, employer]
-    known = _scored(spark, data_dir, employer).where(f"{employer} != {literal(ANOMALIES[employer])}")
+    known = logged_scores(spark, data_dir, employer).where(f"{employer} != {literal(ANOMALIES[employer])}")
     figures = {
         "applications": curves.RANKING["applications"],
         "defaults": curves.RANKING["defaults"],
@@ -132,13 +126,13 @@ def model_metrics_by_organization(spark: SparkSession, data_dir: str, costs: Cos
 
 def fit_isotonic_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the monotone map from each model's scores to the observed default rates."""
-    return fit_maps(_scored(spark, data_dir), MODEL)
+    return fit_maps(logged_scores(spark, data_dir), MODEL)
 
 
 def monthly_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recalibrate each model every month on all earlier outcomes, and measure what that gains."""
     keys = [*MODEL, "scored_month"]
-    scored = checkpoint(_scored(spark, data_dir, scored_month=utc_month("scored_at")))
+    scored = checkpoint(logged_scores(spark, data_dir, scored_month=utc_month("scored_at")))
     with publishing(spark, output_dir) as output:
         maps = output.write("maps", fit_maps_on_history(scored, MODEL, "scored_month"))
     gains = {

@@ -8,6 +8,7 @@ from riskloom.operators import profiling, rates, summaries
 from riskloom.operators.association import label_correlations
 from riskloom.operators.cleaning import clean
 from riskloom.operators.comparison import independence_tests
+from riskloom.operators.evidence import evidence_by_bin
 from riskloom.operators.features import RISK, with_features
 from riskloom.operators.sampling import ClassCounts
 from riskloom.plans.inputs import cleaned_loans, raw_loans
@@ -73,3 +74,8 @@ def default_rate_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame
 def category_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each category is really associated with default, and say how strongly."""
     return independence_tests(cleaned_loans(spark, data_dir), CATEGORIES)
+
+
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin every attribute, and give each bin's weight of evidence and the attribute's information value."""
+    return evidence_by_bin(cleaned_loans(spark, data_dir), NUMERIC_ATTRIBUTES, CATEGORIES)

@@ -1,7 +1,7 @@
 """DuckDB definitions of the results of the exploration jobs."""
 
 from riskloom.plans.exploration import KEY_MEASURES
-from riskloom.plans.inputs_sql import CLEANED_LOANS, cells, deciles, each
+from riskloom.plans.inputs_sql import CLEANED_LOANS, NUMERIC_CELLS, cells, deciles, each
 from riskloom.plans.preparation_sql import RISK_FLAGS
 from riskloom.schema import CATEGORIES, MEASURES
 
@@ -64,3 +64,26 @@ SELECT feature, count(*) FILTER (value) AS missing_rows, count(*) FILTER (NOT va
 FROM {cells(CLEANED_LOANS, {name: f"{name} IS NULL" for name in (*MEASURES, *CATEGORIES)}, "is_default")}
 GROUP BY feature
 """
+
+EVIDENCE_BY_BIN = f"""
+WITH numbers AS MATERIALIZED {NUMERIC_CELLS},
+present AS (FROM numbers WHERE value IS NOT NULL),
+cuts AS (SELECT feature, list(edge) AS edges FROM {deciles("present")} WHERE k > 0 GROUP BY feature),
+kinds AS (SELECT feature, count(DISTINCT value) AS kinds FROM numbers GROUP BY feature),
+binned AS (
+    SELECT feature, NULL::VARCHAR AS level,
+           if(kinds > 10, list_min([edge FOR edge IN edges IF edge >= value]), value) AS up_to, is_default
+    FROM numbers JOIN kinds USING (feature) LEFT JOIN cuts USING (feature)
+    UNION ALL SELECT feature, value, NULL, is_default FROM {cells(CLEANED_LOANS, CATEGORIES, "is_default")}),
+shares AS (
+    SELECT *, (applications - defaults + 0.5) / sum(applications - defaults + 0.5) OVER whole AS safe,
+           (defaults + 0.5) / sum(defaults + 0.5) OVER whole AS risky
+    FROM (SELECT feature, level, up_to, {RATE} FROM binned GROUP BY feature, level, up_to)
+    WINDOW whole AS (PARTITION BY feature))
+SELECT *, ['none', 'weak', 'medium', 'strong'][1 + len([k FOR k IN [0.02, 0.1, 0.3] IF k <= information_value])]
+              AS strength
+FROM (SELECT feature, level,
+             if(up_to IS NULL, NULL, rank() OVER (PARTITION BY feature ORDER BY up_to NULLS LAST))::INT AS bin_no,
+             up_to, applications, defaults, ln(safe / risky) AS woe,
+             sum((safe - risky) * ln(safe / risky)) OVER (PARTITION BY feature) AS information_value FROM shares)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.examples import Examples
 from riskloom.operators.cleaning import clean
-from riskloom.operators.frames import derive
+from riskloom.operators.curves import with_outcomes
+from riskloom.operators.frames import derive, pick
 from riskloom.operators.model_input import encode_sides
 from riskloom.operators.preparation import Preparer
 from riskloom.operators.sampling import SEED, split_columns
@@ -14,7 +15,7 @@ from riskloom.runtime import concurrently
 from riskloom.schema import APPLICATION_TYPES, ATTRIBUTES, ID, LABEL, require_columns
 from riskloom.sources import files
 from riskloom.sources.outputs import find_published
-from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, read_table, table_path, working_copy
+from riskloom.sources.tables import LOANS, NEW_APPLICATIONS, SCORE_LOG, read_table, table_path, working_copy
 
 
 def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,12 @@ def outcomes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     return read_table(spark, data_dir, LOANS).select(ID, LABEL, *attributes)
 
 
+def logged_scores(spark: SparkSession, data_dir: str, *attributes: str, **from_log: str) -> DataFrame:
+    """Each model's valid score of each decided application, with the label and any raw attributes."""
+    log = pick(read_table(spark, data_dir, SCORE_LOG), ID, "model_name", "score", **from_log)
+    return with_outcomes(log, outcomes(spark, data_dir, *attributes))
+
+
 def cleaned_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decided applications with their true types."""
     return clean(raw_loans(spark, data_dir))
