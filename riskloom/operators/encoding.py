@@ -1,10 +1,11 @@
 """Encoders that turn category levels into numbers. Levels are compared exactly.
 
-Only one-hot encoding, which makes a column per level, needs its levels to be few. The other
-encoders keep theirs in a table and join it, so a column may have any number of them.
+Only dummies that get a column each need their levels to be few. Codes, frequencies, rates and lists
+of dummies keep theirs in a table and join it, so a column may have any number of them. Every encoder
+learns from `count_levels`, so several can share one pass over the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,27 @@ def _level(column: str, null_level: str | None) -> str:
     return f"coalesce(string({quoted(column)}), {literal(null_level)})"
 
 
-def _levels(frame: DataFrame, columns: Sequence[str], null_level: str | None) -> DataFrame:
-    cells = melt(frame, {name: _level(name, null_level) for name in columns}, value="level")
-    return cells.where("level IS NOT NULL")
+def count_levels(
+    frame: DataFrame, null_levels: Mapping[str, str | None], fold: str = "0", label: str = "0"
+) -> DataFrame:
+    """Give the rows `n` and the sum `d` of the label by feature, level and fold, in one aggregation.
+
+    `null_levels` names the columns, each with the level that its nulls count as. The levels of a numeric
+    column come with their value as `number`.
+    """
+    levels = {name: _level(name, null_level) for name, null_level in null_levels.items()}
+    cells = melt(derive(frame, fold=fold, _label=label), levels, keep=["fold", "_label"], value="level")
+    counts = aggregate(cells, ["feature", "level", "fold"], n="count(*)", d="sum(_label)")
+    numeric = sorted(set(null_levels) - set(text_columns(frame)))
+    return derive(counts, number=only_if(one_of("feature", numeric), "try_cast(level AS double)"))
+
+
+def _levels_of(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return counts.where(f"{one_of('feature', columns)} AND level IS NOT NULL")
+
+
+def _levels_without_dummy(levels: int, drop_first: bool) -> int:
+    return min(levels, int(drop_first or levels == 2))
 
 
 def _look_up(frame: DataFrame, lookup: Lookup, column: str, keys: dict[str, str], value: str) -> DataFrame:
@@ -59,14 +78,21 @@ class OneHotEncoder:
         drop_first: bool = False,
     ) -> "OneHotEncoder":
         """Learn the levels. Fails for columns with so many that another encoder is called for."""
-        distinct = _levels(frame, columns, null_level).distinct()
+        return cls.from_counts(count_levels(frame, dict.fromkeys(columns, null_level)), columns, null_level, drop_first)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, columns: Sequence[str], null_level: str | None = MISSING_LEVEL, drop_first: bool = False
+    ) -> "OneHotEncoder":
+        """`fit` for levels that are counted already, with the same `null_level`."""
+        distinct = _levels_of(counts, columns).select("feature", "level").distinct()
         seen = collect_bounded(distinct, MOST_DUMMIES, "levels for dummies; encode by target or frequency")
         levels = {name: sorted(row["level"] for row in seen if row["feature"] == name) for name in columns}
         return cls(levels, null_level, drop_first)
 
     def _kept(self, column: str) -> list[str]:
         levels = self.levels[column]
-        return levels[1:] if self.drop_first or len(levels) == 2 else levels
+        return levels[_levels_without_dummy(len(levels), self.drop_first) :]
 
     def dummies(self) -> dict[str, str]:
         """Each dummy's name with its 0/1 expression."""
@@ -87,28 +113,15 @@ class OneHotEncoder:
             columns[name] = sql
         return columns
 
-    def active_dummies(self) -> str:
-        """An expression for the sorted names of the row's dummies that are 1."""
-        entries = []
-        for column in sorted(self.levels, key=lambda name: name + "="):
-            level = _level(column, self.null_level)
-            entries.append((one_of(level, self._kept(column)), f"concat({literal(column + '=')}, {level})"))
-        return texts_where(entries)
-
     def listed_from_columns(self) -> str:
-        """The same list as `active_dummies`, for a table that holds the `dummy_columns` instead of the levels."""
+        """An expression for the sorted names of the dummies that are 1, over a table with the `dummy_columns`."""
         named = sorted(zip(self.dummies(), self.dummy_columns()))
         return texts_where((f"{quoted(column)} = 1", literal(name)) for name, column in named)
 
-    def unseen_levels(self) -> str:
-        """An expression for how many of the row's levels did not occur in fitting."""
-        seen = (one_of(_level(column, self.null_level), levels) for column, levels in self.levels.items())
-        return " + ".join(flag(f"NOT {test}") for test in seen)
-
 
 @dataclass(frozen=True)
 class LevelEncoder:
-    """Label-free numbers for levels: their rank in sorted order, or their share of the rows.
+    """Label-free encodings of levels: their rank in sorted order, their share of the rows, or a list of dummies.
 
     `lookup` has the columns feature, level, code and share.
     """
@@ -119,10 +132,13 @@ class LevelEncoder:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "LevelEncoder":
         """Count and rank the non-null levels: text by code point, numbers by value."""
-        numeric = set(columns) - set(text_columns(frame))
-        counts = aggregate(_levels(frame, columns, None), ["feature", "level"], n="count(*)")
-        counts = derive(counts, number=only_if(one_of("feature", sorted(numeric)), "double(level)"))
-        ranked = running_totals(counts, ["feature"], ["number", "level"], place="1", rows="n")
+        return cls.from_counts(count_levels(frame, dict.fromkeys(columns)), columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "LevelEncoder":
+        """`fit` for levels that are counted already."""
+        whole = aggregate(_levels_of(counts, columns), ["feature", "level"], n="sum(n)", number="min(number)")
+        ranked = running_totals(whole, ["feature"], ["number", "level"], place="1", rows="n")
         codes = Lookup.of(pick(ranked, "feature", "level", code="int(place - 1)", share="n / rows_total"))
         usual = dict(aggregate(codes.table, ["feature"], code="min_by(code, struct(-share, code))").collect())
         return cls(codes, {name: usual.get(name, -1) for name in columns})
@@ -142,6 +158,27 @@ class LevelEncoder:
             frame = derive(found, **{name + suffix: "coalesce(_found, 0D)"}).drop("_found")
         return frame
 
+    def with_dummy_list(self, frame: DataFrame, columns: Sequence[str], drop_first: bool = False) -> DataFrame:
+        """One-hot encode sparsely, by the rules of `OneHotEncoder` but for any number of levels.
+
+        Appends `dummies`, the sorted names of the row's dummies that are 1; `unseen_levels`, the number of its
+        cells that are null or hold no fitted level; and `dummy_count`, the number of possible dummies.
+        """
+        sizes = dict(aggregate(self.lookup.table, ["feature"], levels="count(*)").collect())
+        skipped = {name: _levels_without_dummy(sizes.get(name, 0), drop_first) for name in columns}
+        codes = {name: f"_code_{at}" for at, name in enumerate(sorted(columns, key=lambda name: name + "="))}
+        for name, code in codes.items():
+            found = _look_up(frame, self.lookup, name, {"level": _level(name, None)}, "code")
+            frame = found.withColumnRenamed("_found", code)
+        names = {name: f"concat({literal(name + '=')}, {_level(name, None)})" for name in columns}
+        listed = derive(
+            frame,
+            dummies=texts_where((f"{code} >= {skipped[name]}", names[name]) for name, code in codes.items()),
+            unseen_levels=" + ".join(flag(f"{code} IS NULL") for code in codes.values()),
+            dummy_count=str(sum(sizes.get(name, 0) - skipped[name] for name in columns)),
+        )
+        return listed.drop(*codes.values())
+
 
 @dataclass(frozen=True)
 class TargetEncoder:
@@ -170,9 +207,15 @@ class TargetEncoder:
         Smoothing shrinks a level's rate towards the overall rate by an empirical Bayes weight, the
         more so the rarer the level is and the more its labels disagree.
         """
-        levels = {name: _level(name, null_level) for name in columns}
-        cells = melt(derive(labelled, fold=fold), levels, keep=["fold", LABEL], value="level")
-        own = checkpoint(aggregate(cells, ["feature", "level", "fold"], n="count(*)", d=f"sum({LABEL})"))
+        counts = checkpoint(count_levels(labelled, dict.fromkeys(columns, null_level), fold, LABEL))
+        return cls.from_counts(counts, columns, smooth, null_level)
+
+    @classmethod
+    def from_counts(
+        cls, stored: DataFrame, columns: Sequence[str], smooth: bool = True, null_level: str | None = MISSING_LEVEL
+    ) -> "TargetEncoder":
+        """`fit` for `stored` counts of levels and their labels, made with the same `null_level`."""
+        own = stored.where(one_of("feature", columns)).drop("number")
         whole = derive(aggregate(own, ["feature", "level"], n="sum(n)", d="sum(d)"), fold="0")
         others = {name: f"sum({name}) OVER (PARTITION BY feature, level) - {name}" for name in "nd"}
         counts = whole.unionByName(derive(own.where("fold > 0"), **others))

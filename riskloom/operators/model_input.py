@@ -5,12 +5,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.encoding import LevelEncoder, OneHotEncoder, TargetEncoder
+from riskloom.operators.encoding import MISSING_LEVEL, LevelEncoder, OneHotEncoder, TargetEncoder, count_levels
 from riskloom.operators.frames import derive, pick
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.preparation import PREPARED_FEATURES
 from riskloom.operators.scaling import Scale, Standardizer
-from riskloom.runtime import concurrently, stored
+from riskloom.runtime import checkpoint, concurrently, stored
 from riskloom.schema import ID, LABEL
 from riskloom.sources.outputs import Output
 
@@ -41,20 +41,25 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> "FeatureEncoder":
-        """Fit on labelled training rows that carry a `fold`."""
+        """Fit on labelled training rows that carry a `fold`. One aggregation counts the levels for all encoders."""
         small, large, ordered = (
             [name for name in group if name in features]
             for group in (ONE_HOT_COLUMNS, TARGET_COLUMNS, ORDINAL_COLUMNS)
         )
         numeric = [name for name in features if name not in (*small, *large, *ordered)]
-        parts = concurrently(
-            train.sparkSession,
-            lambda: OneHotEncoder.fit(train, small) if small else OneHotEncoder({}),
-            lambda: TargetEncoder.fit(train, large, fold="fold") if large else None,
-            lambda: LevelEncoder.fit(train, ordered) if ordered else None,
-            lambda: Standardizer.fit(train, numeric),
-        )
-        return cls(list(features), *parts)
+        null_levels = dict.fromkeys([*small, *large], MISSING_LEVEL) | dict.fromkeys(ordered)
+
+        def for_categories() -> list:
+            counts = checkpoint(count_levels(train, null_levels, "fold", LABEL)) if null_levels else None
+            return concurrently(
+                train.sparkSession,
+                lambda: OneHotEncoder.from_counts(counts, small) if small else OneHotEncoder({}),
+                lambda: TargetEncoder.from_counts(counts, large) if large else None,
+                lambda: LevelEncoder.from_counts(counts, ordered) if ordered else None,
+            )
+
+        parts, standardizer = concurrently(train.sparkSession, for_categories, lambda: Standardizer.fit(train, numeric))
+        return cls(list(features), *parts, standardizer)
 
     @property
     def numbers(self) -> list[str]:

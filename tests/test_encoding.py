@@ -4,9 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.operators.encoding import OneHotEncoder
+from riskloom.operators.encoding import LevelEncoder, OneHotEncoder
 from riskloom.operators.features import ALL_DERIVED, feature_names
-from riskloom.operators.frames import pick
+from riskloom.operators.frames import pick, small_frame
 from riskloom.operators.model_input import ONE_HOT_COLUMNS, ORDINAL_COLUMNS, TARGET_COLUMNS, FeatureEncoder
 from riskloom.plans import encoding, encoding_sql, preparation_sql
 from riskloom.plans.inputs import prepared_loans
@@ -114,6 +114,18 @@ def test_the_wide_table_is_capped_filled_and_numeric(spark, small_tables):
         np.testing.assert_allclose(wide[column], expected[column], err_msg=column)
 
 
-def test_too_many_levels_for_dummies_are_refused(spark):
+def test_a_list_of_dummies_takes_any_number_of_levels(cluster_like):
+    past = cluster_like.range(20_000).selectExpr("string(id) AS many", "string(id % 2) AS two")
+    cells = [(1, "0", "0"), (2, "19999", "1"), (3, "20000", None)]
+    new = small_frame(cluster_like, cells, "application_id long, many string, two string")
+    encoded = LevelEncoder.fit(past, past.columns).with_dummy_list(new, ["two", "many"]).drop("many", "two")
+    assert sorted(map(tuple, encoded.collect())) == [
+        (1, ["many=0"], 0, 20_001),
+        (2, ["many=19999", "two=1"], 0, 20_001),
+        (3, [], 2, 20_001),
+    ]
+
+
+def test_too_many_levels_for_a_column_each_are_refused(spark):
     with pytest.raises(ValueError, match="encode by target or frequency"):
         OneHotEncoder.fit(spark.range(20_000).selectExpr("string(id) AS level"), ["level"])
