@@ -120,17 +120,18 @@ Distributions = dict[str, Distribution]
 
 
 def distributions(
-    frame: DataFrame, columns: Sequence[str] | Mapping[str, str], parts: int, label: str = "0"
+    frame: DataFrame, columns: Sequence[str] | Mapping[str, str], parts: int | Mapping[str, int], label: str = "0"
 ) -> Distributions:
     """Summarise columns, or named SQL expressions, so that their `parts`-quantiles are exact.
 
-    `parts` is 2 for medians, 4 for quartiles and 10 for deciles. Values must not be NaN.
+    `parts` is 2 for medians, 4 for quartiles, 10 for deciles and 20 for all three, for all columns or by name.
+    Values must not be NaN.
     """
     series = columns if isinstance(columns, Mapping) else {name: quoted(name) for name in columns}
 
     def around_quantiles(found: Distributions, name: str) -> list[int]:
-        last = found[name].count - 1
-        return [(last * step + up) // parts for step in range(1, parts) for up in (0, parts - 1)]
+        last, own = found[name].count - 1, parts[name] if isinstance(parts, Mapping) else parts
+        return [(last * step + up) // own for step in range(1, own) for up in (0, own - 1)]
 
     as_doubles = {name: f"double({sql})" for name, sql in series.items()}
     return order_statistics(frame, as_doubles, around_quantiles, label)

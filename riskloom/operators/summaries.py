@@ -2,13 +2,13 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, only_if, quoted, texts_where
-from riskloom.operators.distributions import Distribution, distributions
+from riskloom.operators.distributions import Distribution, Distributions, distributions
 from riskloom.operators.frames import aggregate, melt, per_feature, pick, small_frame
 from riskloom.operators.running import in_order, top_rows
 from riskloom.runtime import concurrently
@@ -23,6 +23,11 @@ def _sample_deviation(values: Distribution) -> float | None:
 
 def describe(frame: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Count, missing share, mean, sample deviation, extremes and exact quartiles of each column."""
+    return summary_table(frame.sparkSession, distributions(frame, columns, parts=4))
+
+
+def summary_table(spark: SparkSession, found: Distributions) -> DataFrame:
+    """`describe` for columns whose quartiles are known already."""
     lines = [
         (
             name,
@@ -34,10 +39,10 @@ def describe(frame: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> Da
             *values.cuts(4),
             values.maximum,
         )
-        for name, values in distributions(frame, columns, parts=4).items()
+        for name, values in found.items()
     ]
     return small_frame(
-        frame.sparkSession,
+        spark,
         lines,
         "feature string, present bigint, missing_pct double, mean double, stddev double, "
         "min_value double, q1 double, median double, q3 double, max_value double",
@@ -74,6 +79,11 @@ def sketch(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Count each column's values in equal-width bins, empty ones included. A constant has one bin."""
     extremes = aggregate(melt(frame, columns), ["feature"], low="min(value)", high="max(value)").collect()
+    return histograms_between(frame, extremes, bins)
+
+
+def histograms_between(frame: DataFrame, extremes: Iterable[tuple], bins: int = 50) -> DataFrame:
+    """`histograms` for columns whose (name, minimum, maximum) are known already."""
     ranges = {name: (low, high) for name, low, high in extremes if low is not None}
 
     def bin_of(name: str, low: float, high: float) -> str:

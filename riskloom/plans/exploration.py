@@ -1,26 +1,38 @@
 """Jobs that explore where in the loan book the defaults are."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import profiling, rates, summaries
 from riskloom.operators.association import label_correlations
 from riskloom.operators.cleaning import clean
 from riskloom.operators.comparison import independence_tests
+from riskloom.operators.distributions import distributions
 from riskloom.operators.evidence import evidence_by_bin
 from riskloom.operators.features import RISK, with_features
-from riskloom.operators.sampling import ClassCounts
 from riskloom.plans.inputs import cleaned_loans, raw_loans
 from riskloom.runtime import concurrently
-from riskloom.schema import CATEGORIES, ID, MEASURES, NUMERIC_ATTRIBUTES
-from riskloom.sources.outputs import publishing
+from riskloom.schema import CATEGORIES, ID, LABEL, MEASURES, NUMERIC_ATTRIBUTES
+from riskloom.sources.outputs import Output, publishing
 from riskloom.sources.tables import working_copy
 
 KEY_MEASURES = ("client_income", "credit_amount", "loan_annuity", "age_days", "employed_days")
 PREVIEW_ROWS = 5
 
 
+def _write_numeric_profile(cleaned: DataFrame, output: Output) -> None:
+    """One summary of the numeric attributes gives their statistics, deciles and ranges, and the class counts."""
+    parts = dict.fromkeys((*NUMERIC_ATTRIBUTES, LABEL), 4) | dict.fromkeys(KEY_MEASURES, 20)
+    found = distributions(cleaned, list(parts), parts, LABEL)
+    labels = found.pop(LABEL)
+    output.report("class_balance", rows=labels.rows, defaults=int(labels.buckets["positives"].sum()))
+    extremes = [(name, found[name].minimum, found[name].maximum) for name in MEASURES]
+    output.write_all(
+        numeric_summary=summaries.summary_table(output.spark, found),
+        rates_by_decile=rates.quantile_rates(output.spark, {name: found[name] for name in KEY_MEASURES}),
+        histograms=summaries.histograms_between(cleaned, extremes),
+    )
+
+
 def explore_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the profile of the loan book and return the default rate of every category level."""
     raw = raw_loans(spark, data_dir)
@@ -29,15 +41,12 @@ def explore_applications(spark: SparkSession, data_dir: str, output_dir: str | N
         return concurrently(
             spark,
             lambda: output.write("rates_by_level", rates.by_level(cleaned, CATEGORIES)),
-            lambda: output.write("numeric_summary", summaries.describe(cleaned, NUMERIC_ATTRIBUTES)),
-            lambda: output.write("histograms", summaries.histograms(cleaned, MEASURES)),
-            lambda: output.write("rates_by_decile", rates.by_quantile(cleaned, KEY_MEASURES)),
+            lambda: _write_numeric_profile(cleaned, output),
             lambda: output.write("missing_values", profiling.missing_values(raw)),
             lambda: output.write("label_correlations", label_correlations(cleaned, NUMERIC_ATTRIBUTES)),
             lambda: output.write("rates_by_segment", rates.by_segment(cleaned, CATEGORIES)),
             lambda: output.write("preview", raw.orderBy(ID).limit(PREVIEW_ROWS)),
             lambda: output.report("shape", **profiling.shape(raw), types=dict(cleaned.dtypes)),
-            lambda: output.report("class_balance", **asdict(ClassCounts.of(raw))),
         )[0]
 
 
