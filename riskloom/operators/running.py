@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate, derive, totals
 from riskloom.runtime import checkpoint
 
 WINDOW_ROWS_SETTING = "spark.riskloom.windowRows"
@@ -24,7 +24,7 @@ def running_totals(
     """
     stored = checkpoint(frame)
     most = int(frame.sparkSession.conf.get(WINDOW_ROWS_SETTING, "1000000"))
-    if stored.count() <= most or aggregate(stored, keys, n="count(*)").where(f"n > {most}").isEmpty():
+    if totals(aggregate(stored, keys, n="count(*)"), {"largest": "coalesce(max(n), 0)"})["largest"] <= most:
         return _windowed(stored, keys, order, amounts)
 
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
