@@ -1,10 +1,22 @@
 """DuckDB definitions of the results of the encoding jobs that draw nothing at random."""
 
-from riskloom.operators.model_input import ONE_HOT_COLUMNS, ORDINAL_COLUMNS, TARGET_COLUMNS
-from riskloom.plans.encoding import CODE_COLUMNS, DUMMY_COLUMNS, FREQUENCY_COLUMNS
 from riskloom.plans.inputs_sql import CLEANED_LOANS, CLEANED_NEW, NUMERIC_CELLS, cells, each
 from riskloom.schema import CATEGORIES, NUMERIC_ATTRIBUTES
 
+# The columns of each encoding. They are stated again here, so that a slip in the jobs' own lists shows.
+ONE_HOT_COLUMNS = (
+    "client_gender",
+    "loan_contract_type",
+    "client_marital_status",
+    "accompany_client",
+    "client_housing_type",
+)
+ORDINAL_COLUMNS = ("client_education", "cleint_city_rating")
+TARGET_COLUMNS = ("client_occupation", "type_organization", "client_income_type")
+DUMMY_COLUMNS = ("client_gender", "loan_contract_type", "client_marital_status")
+FREQUENCY_COLUMNS = ("client_occupation", "type_organization")
+CODE_COLUMNS = ("client_income_type", "client_education", "client_housing_type", "accompany_client")
+
 _DUMMY = "if({0} > min({0}) OVER (), ['{0}=' || {0}], [])"
 
 LABEL_FREE_ENCODINGS = f"""

@@ -1,10 +1,23 @@
 """DuckDB definitions of the results of the preparation jobs."""
 
-from riskloom.operators.imputation import CONTEXT_COLUMNS, FILLABLE, GAP_FLAGS, SCORES, ZERO_FILLED
-from riskloom.operators.preparation import BINARY_FEATURES, NUMERIC_FEATURES, PREPARED_FEATURES
 from riskloom.plans.inputs_sql import CLEANED_LOANS, cells, each, number
 from riskloom.schema import ATTRIBUTES, CATEGORIES, DAY_COUNTS, FLAGS, MEASURES, NUMBER_TEXTS, PLAIN_NUMBERS, TAGS
 
+# The columns that are filled and made. They are stated again here, so that a slip in the jobs' own lists shows.
+FILLABLE = (*MEASURES, *CATEGORIES)
+SCORES = ("score_source_1", "score_source_2", "score_source_3")
+ZERO_FILLED = (*SCORES, "credit_bureau", "social_circle_default")
+_EMPLOYMENT = ("client_income_type", "employed_days", "client_occupation", "type_organization")
+CONTEXT_COLUMNS = (*_EMPLOYMENT, "own_house_age", *ZERO_FILLED)
+GAP_FLAGS = """has_house_age_info score_source_1_available score_source_2_available score_source_3_available
+    num_credit_scores_available has_credit_bureau_record social_circle_data_available has_employment_history
+    occupation_disclosed""".split()
+_DERIVED = """credit_income_ratio annuity_income_ratio monthly_payment_burden credit_annuity_ratio is_unemployed
+    employment_years age_years total_assets_owned min_external_score""".split()
+PREPARED_FEATURES = (*ATTRIBUTES, *GAP_FLAGS, *_DERIVED)
+NUMERIC_FEATURES = tuple(name for name in PREPARED_FEATURES if name not in CATEGORIES)
+BINARY_FEATURES = (*FLAGS, *TAGS, *(name for name in GAP_FLAGS if not name.startswith("num_")), "is_unemployed")
+
 CLEANED_APPLICATIONS = f"SELECT * FROM {CLEANED_LOANS}"
 
 CLEANING_HITS = f"""

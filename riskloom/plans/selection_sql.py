@@ -1,11 +1,16 @@
 """DuckDB definitions of the results of the association and selection jobs."""
 
-from riskloom.operators.preparation import NUMERIC_FEATURES
-from riskloom.operators.selection import BUSINESS_CRITICAL
 from riskloom.plans.inputs_sql import NUMERIC_CELLS, cells, deciles
-from riskloom.plans.preparation_sql import FEATURE_TABLE
+from riskloom.plans.preparation_sql import FEATURE_TABLE, NUMERIC_FEATURES
 from riskloom.schema import CATEGORIES
 
+# The protected features. They are stated again here, so that a slip in the jobs' own list shows.
+BUSINESS_CRITICAL = frozenset(
+    """credit_bureau active_loan house_own client_family_members has_credit_bureau_record employment_years
+    client_income_type is_unemployed credit_income_ratio annuity_income_ratio monthly_payment_burden
+    total_assets_owned age_years client_income credit_amount loan_annuity""".split()
+)
+
 
 def _correlation(x: str, y: str) -> str:
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"

@@ -1,9 +1,8 @@
 """DuckDB definitions of what the application streams hold once they have caught up."""
 
-from riskloom.operators.preparation import PREPARED_FEATURES
 from riskloom.plans.ingestion_sql import LATEST_MESSAGES
 from riskloom.plans.inputs_sql import CLEANED_LOANS, cleaned
-from riskloom.plans.preparation_sql import prepared
+from riskloom.plans.preparation_sql import PREPARED_FEATURES, prepared
 from riskloom.plans.scoring_sql import scorecard_scores
 
 MESSAGES = "(SELECT DISTINCT ON (message_id) * FROM application_feed)"
