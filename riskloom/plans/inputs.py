@@ -77,9 +77,14 @@ def _stored_path(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"there is no stored table '{name}' in {folder}")
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that was published in a folder or simply lies there."""
+    return spark.read.parquet(_stored_path(spark, folder, name))
+
+
 def stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The table `features`, with id and label, that was published in a folder or simply lies there."""
-    return require_columns(spark.read.parquet(_stored_path(spark, folder, "features")), (ID, LABEL))
+    """The table `features` of a folder, checked to have id and label."""
+    return require_columns(stored_table(spark, folder, "features"), (ID, LABEL))
 
 
 def stored_sides(spark: SparkSession, folder: str) -> DataFrame:
