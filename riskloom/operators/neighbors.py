@@ -6,9 +6,10 @@ centres are broadcast, some 44,000 for a trillion points; the cells' centres sta
 
 * In the approximate search a point looks at the cells of its nearest regions and visits the nearest of those.
   How many is measured beforehand, by searching exactly for a sample of the points.
-* In the exact search it first visits its own region, which bounds the distance of its neighbours, and then
-  the regions that the bound does not rule out. With dozens of dimensions that is most of them, so the cost
-  is quadratic, though evenly spread.
+* In the exact search the regions are packed into blocks of bounded size. A point first searches its own block,
+  which bounds the distance of its neighbours, and then the blocks that the bound does not rule out. With dozens
+  of dimensions that is most of them, so the time is quadratic, though evenly spread. The blocks are stored once
+  and read again for every pair, so the disk that they take is not.
 
 Copies of one point beyond the first few never enter a search, because their neighbours are known.
 """
@@ -17,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from riskloom.operators.frames import aggregate, derive, pick, small_frame, tota
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import in_order, top_rows
 from riskloom.operators.sampling import SEED, draw, uniform
-from riskloom.operators.tiles import point_matrix, squared_distances, visit_cells
+from riskloom.operators.tiles import FOUND, point_matrix, search_tile, squared_distances, visit_cells
 from riskloom.runtime import checkpoint, concurrently
 from riskloom.schema import ID
 
@@ -39,6 +41,7 @@ CELL_POINTS_SETTING = "spark.riskloom.cellPoints"
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
 _CELLS_PER_TILE = 8
+_CELLS_PER_BLOCK = 64
 # A thousand points tell the recall to about half a percent, however many there are in all.
 _RECALL_SAMPLE = 1000
 _FIRST_REGIONS = 8
@@ -69,17 +72,26 @@ def _to_nearest(count: int, centres: Broadcast, batches: Iterator[pa.RecordBatch
             yield _with_cells(batch[run], nearest, np.ones(nearest.shape, bool))
 
 
-def _to_those_in_reach(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the other regions whose dividing plane with the point's own lies within its `reach`."""
-    for batch in filter(len, batches):
-        homes, reach = batch["cell"].to_numpy()[:, None], batch["reach"].to_numpy()[:, None]
-        to_centres = squared_distances(point_matrix(batch["point"]), centres.value)
-        between_centres = squared_distances(centres.value[homes[:, 0]], centres.value)
-        for (run, squares, error), (_, apart, apart_error) in zip(to_centres, between_centres):
-            excess = squares - np.take_along_axis(squares, homes[run], axis=1)
-            cells = np.broadcast_to(np.arange(len(centres.value)), squares.shape)
-            in_reach = excess <= 2 * reach[run] * np.sqrt(np.abs(apart) + apart_error + 1e-18) + 8 * error
-            yield _with_cells(batch[run], cells, in_reach & (cells != homes[run]))
+def _in_reach(visitors: pa.Table, home: np.ndarray, away: np.ndarray) -> np.ndarray:
+    """The visitors whose `reach` gets to the plane that divides their own region's centre from another."""
+    points, reach = point_matrix(visitors["point"]), visitors["reach"].to_numpy()
+    apart = np.linalg.norm(home - away) * (1 + 1e-9)
+    near = [
+        squares[:, 1] - squares[:, 0] <= 2 * reach[run] * (apart + 1e-9) + 8 * error[:, 0]
+        for run, squares, error in squared_distances(points, np.stack([home, away]))
+    ]
+    return np.flatnonzero(np.concatenate(near))
+
+
+def _search_blocks(count: int, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of blocks, what the `visitors` from the region `home` find among the `residents` of `away`."""
+    for batch in batches:
+        for pair in (batch.slice(at, 1) for at in range(len(batch))):
+            visitors, residents = (
+                pa.table(pair[side].flatten().flatten(), [ID, "point", "reach"]) for side in ("visitors", "residents")
+            )
+            guests = _in_reach(visitors, *(centres.value[pair[side][0].as_py()] for side in ("home", "away")))
+            yield from search_tile(count, visitors, residents, [(guests, np.arange(len(residents)))]).to_batches()
 
 
 def _routed(points: DataFrame, router: partial) -> DataFrame:
@@ -117,12 +129,29 @@ class _Search:
     def _everywhere(self, few: DataFrame) -> DataFrame:
         return self._visit(derive(few, cells=f"sequence(0L, {len(self.centres.value) - 1}L)"), self.points)
 
+    def _packed(self, points: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """A row (block, cell, members) for each block of the regions of these sizes, in a partition of its own."""
+        shares = [math.ceil(size / (_CELLS_PER_BLOCK * self.cell_points)) for size in sizes.values()]
+        lines = zip(sizes, shares, accumulate(shares, initial=0))
+        plan = F.broadcast(small_frame(points.sparkSession, lines, "cell long, blocks int, earlier int"))
+        numbered = derive(points.join(plan, "cell"), block=f"earlier + pmod(hash({ID}), blocks)")
+        members = f"collect_list(struct({ID}, point, reach))"
+        return checkpoint(aggregate(numbered.repartitionById(sum(shares), "block"), ["block", "cell"], members=members))
+
+    def _meet(self, pairs: DataFrame) -> DataFrame:
+        found = pairs.mapInArrow(partial(_search_blocks, self.count, self.centres), FOUND)
+        return found.selectExpr(ID, "inline(found)")
+
     def exactly(self) -> DataFrame:
-        nearby = checkpoint(self._visit(derive(self.points, cells="array(cell)"), self.points))
+        sizes = dict(self.points.groupBy("cell").count().collect())
+        as_visitors, as_residents = {"home": "cell", "visitors": "members"}, {"away": "cell", "residents": "members"}
+        alone = pick(self._packed(self.points, sizes), **as_visitors, **as_residents)
+        nearby = checkpoint(_closest(self._meet(alone), self.count))
         reaches = pick(nearby.where(f"place = {self.count}"), ID, reach="distance")
-        bounded = self.points.drop("reach").join(reaches, ID, "left").fillna({"reach": math.inf})
-        abroad = self._visit(checkpoint(_routed(bounded, partial(_to_those_in_reach, self.centres))), self.points)
-        return _closest(nearby.unionByName(abroad), self.count)
+        blocks = self._packed(self.points.drop("reach").join(reaches, ID, "left").fillna({"reach": math.inf}), sizes)
+        hosts = pick(blocks, other="block", **as_residents).hint("shuffle_replicate_nl")
+        abroad = self._meet(pick(blocks, "block", **as_visitors).crossJoin(hosts).where("block != other"))
+        return _closest(nearby.drop("place").unionByName(abroad), self.count)
 
     def approximately(self, recall: float) -> DataFrame:
         sample = self.points.orderBy(F.expr(draw("recall", self.seed))).limit(_RECALL_SAMPLE)

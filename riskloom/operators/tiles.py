@@ -1,6 +1,6 @@
 """Comparing points with the points of the cells that they visit, in tiles of bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,11 @@ from riskloom.operators.frames import aggregate, pick, totals
 from riskloom.operators.lookup import Lookup
 from riskloom.schema import ID
 
+FOUND = f"{ID} long, found array<struct<distance: double, neighbor_id: long>>"
+
 _MOST_TASKS = 2**18
 _DISTANCES_AT_ONCE = 2**19
+_RESIDENTS_AT_ONCE = 2**11
 # A cell's residents are dealt onto shelves and its visitors into lanes; a tile is one of each.
 _TILE = ("cell", "shelf", "lane")
 
@@ -35,8 +38,40 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[
         yield run, squares, 1e-13 * (own + lengths.max())
 
 
-def _search_tile(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """Each visitor's `count` nearest residents within its `reach`.
+def _shortlists(
+    count: int, points: np.ndarray, others: np.ndarray, reach: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of pairs (point, other) among which are each point's `count` + 1 nearest others within its reach."""
+    own, lengths = np.vecdot(points, points), np.vecdot(others, others)
+    # The product of these two is the squared distance less the point's own squared length.
+    left, right = np.c_[points, np.ones(len(points))], np.c_[-2 * others, lengths].T
+    limits, errors = reach**2 - own, 4e-13 * (own + lengths.max())
+    step, last = _DISTANCES_AT_ONCE // len(others), min(count, len(others) - 1)
+    room = np.empty((min(step, len(points)), len(others)))
+    for start in range(0, len(points), step):
+        run = slice(start, start + step)
+        squares = np.matmul(left[run], right, out=room[: len(points) - start])
+        hopeful = np.flatnonzero(squares.min(axis=1) <= limits[run] + errors[run])
+        if len(hopeful):
+            squares, limit = squares[hopeful], limits[run][hopeful, None]
+            loose = np.count_nonzero(squares <= limit, axis=1) > 2 * count
+            limit[loose, 0] = np.partition(squares[loose], last, axis=1)[:, last]
+            who, whom = np.divmod(np.flatnonzero(squares <= limit + errors[run][hopeful, None]), len(others))
+            yield start + hopeful[who], whom
+
+
+def _leading(count: int, who: np.ndarray, neighbor: np.ndarray, distance: np.ndarray) -> list[np.ndarray]:
+    """Each visitor's `count` nearest pairs in order: their three columns, and their place from 0."""
+    order = np.lexsort((neighbor, distance, who))
+    who = who[order]
+    place = np.arange(len(who)) - np.searchsorted(who, who)
+    return [column[place < count] for column in (who, neighbor[order], distance[order], place)]
+
+
+def search_tile(
+    count: int, visitors: pa.Table, residents: pa.Table, meetings: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.Table:
+    """Each visitor's `count` nearest within its `reach`, given the row numbers of visitors and residents that meet.
 
     A matrix product shortlists the residents. Their distances are then taken from the differences,
     so that copies lie at exactly 0 and equal distances are exactly equal.
@@ -45,24 +80,28 @@ def _search_tile(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Tabl
     ids, resident_ids = visitors[ID].to_numpy(), residents[ID].to_numpy()
     if len(visitors) and len(residents):
         points, others = point_matrix(visitors["point"]), point_matrix(residents["point"])
-        reach, last = visitors["reach"].to_numpy(), min(count, len(others) - 1)
-        for run, squares, error in squared_distances(points, others):
-            limit = reach[run, None] ** 2
-            loose = np.count_nonzero(squares <= limit, axis=1) > 2 * count
-            limit[loose, 0] = np.partition(squares[loose], last, axis=1)[:, last]
-            who, whom = np.divmod(np.flatnonzero(squares <= limit + 4 * error), len(others))
-            who += run.start
-            who, whom = (side[ids[who] != resident_ids[whom]] for side in (who, whom))
-            distance = np.sqrt(((points[who] - others[whom]) ** 2).sum(axis=1))
-            order = np.lexsort((resident_ids[whom], distance, who))
-            leading = order[np.arange(len(who)) - np.searchsorted(who, who) < count]
-            found.append((who[leading], whom[leading], distance[leading]))
-    who, whom, distance = map(np.concatenate, zip(*found))
-    pairs = pa.StructArray.from_arrays([distance, resident_ids[whom]], ["distance", "neighbor_id"])
+        reach = visitors["reach"].to_numpy().copy()
+        for guests, hosts in meetings:
+            arrived = points[guests]
+            for start in range(0, len(hosts), _RESIDENTS_AT_ONCE):
+                some = hosts[start : start + _RESIDENTS_AT_ONCE]
+                for guest, host in _shortlists(count, arrived, others[some], reach[guests]):
+                    who, whom = guests[guest], some[host]
+                    distance = np.sqrt(((points[who] - others[whom]) ** 2).sum(axis=1))
+                    near = (distance <= reach[who]) & (ids[who] != resident_ids[whom])
+                    who, whose, distance, place = _leading(count, who[near], resident_ids[whom[near]], distance[near])
+                    reach[who[place == count - 1]] = distance[place == count - 1]
+                    found.append((who, whose, distance))
+    who, whose, distance, _ = _leading(count, *map(np.concatenate, zip(*found)))
+    pairs = pa.StructArray.from_arrays([distance, whose], ["distance", "neighbor_id"])
     offsets = np.searchsorted(who, np.arange(len(ids) + 1)).astype(np.int32)
     return pa.table({ID: ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
 
 
+def _search_cell(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    return search_tile(count, visitors, residents, [(np.arange(len(visitors)), np.arange(len(residents)))])
+
+
 def visit_cells(visitors: DataFrame, residents: DataFrame, count: int, tile_points: int) -> DataFrame:
     """Let visitors (id, point, reach, cells) meet the residents (id, point, cell) of the cells that they list.
 
@@ -88,5 +127,4 @@ def visit_cells(visitors: DataFrame, residents: DataFrame, count: int, tile_poin
         return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
 
     meetings = tiled(visits, "lane", "shelf").cogroup(tiled(residents, "shelf", "lane"))
-    schema = f"{ID} long, found array<struct<distance: double, neighbor_id: long>>"
-    return meetings.applyInArrow(lambda left, right: _search_tile(count, left, right), schema)
+    return meetings.applyInArrow(lambda left, right: _search_cell(count, left, right), FOUND)
