@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.llm.memory import release_memory
+
 Fitted = TypeVar("Fitted")
 
 
@@ -18,6 +20,7 @@ def fit_on_executor(bounded: DataFrame, fit: Callable[[pa.Table], Fitted]) -> Fi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if filled := list(filter(len, batches)):
             yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(filled)))]})
+            release_memory()
 
     found = bounded.repartition(1).mapInArrow(run, "fitted binary").collect()
     return pickle.loads(found[0].fitted) if found else fit(nothing)

@@ -6,9 +6,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskloom.llm.arrays import offsets_of, owners, ranges, run_starts
+from riskloom.llm.arrays import offsets_of, owners, portions, ranges, run_starts
+from riskloom.llm.texts import byte_lengths
 from riskloom.llm.words import Words, scramble, sequence_hashes, window_hashes
 
+_BYTES_AT_ONCE = 2**19
+
+
+def _shingles(texts: pa.ChunkedArray, portion: slice, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns (text, hash) for all the shingles in a portion of the texts."""
+    words = Words.of(pc.ascii_lower(texts[portion]))
+    hashes = words.hashes()
+    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
+    whole = sequence_hashes(hashes, words.offsets[short], words.counts[short])
+    shingles = np.r_[window_hashes(hashes, width)[words.window_starts(width)], whole]
+    return np.r_[owners(words.window_counts(width)), short].astype(np.int32) + portion.start, shingles
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -21,12 +34,10 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray, width: int) -> "ShingleSets":
-        words = Words.of(pc.ascii_lower(texts))
-        hashes = words.hashes()
-        short = np.flatnonzero((words.counts > 0) & (words.counts < width))
-        whole = sequence_hashes(hashes, words.offsets[short], words.counts[short])
-        shingles = np.r_[window_hashes(hashes, width)[words.window_starts(width)], whole]
-        return cls.holding(np.r_[owners(words.window_counts(width)), short], shingles, len(texts))
+        """Splitting and hashing take many times a text's size, so they go through a few texts at a time."""
+        pieces = portions(byte_lengths(texts), _BYTES_AT_ONCE) or [slice(0, 0)]
+        holders, shingles = map(np.concatenate, zip(*(_shingles(texts, piece, width) for piece in pieces)))
+        return cls.holding(holders, shingles, len(texts))
 
     @classmethod
     def holding(cls, holders: np.ndarray, elements: np.ndarray, count: int) -> "ShingleSets":

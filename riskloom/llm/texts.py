@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.llm.arrays import portions
+from riskloom.llm.memory import release_memory
 
 BATCH_BYTES = 2 * 2**20
 
@@ -45,6 +46,7 @@ def text_function(
             for portion in portions(byte_lengths(texts), most_bytes):
                 columns = zip(compute(texts[portion]), fields.values(), strict=True)
                 yield pa.StructArray.from_arrays([pa.array(values, kind) for values, kind in columns], type=result)
+            release_memory()
 
     return of_texts(text_or_empty())
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import list_array, offsets_of, portions
 from riskloom.llm.fitting import fit_on_executor
 from riskloom.llm.lexicon import Lexicon, compile_lexicon
+from riskloom.llm.memory import release_memory
 from riskloom.llm.texts import byte_lengths, per_document, text_function, text_or_empty
 from riskloom.llm.vocabulary import Vocabulary
 from riskloom.llm.words import Words
@@ -50,6 +51,7 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def by_word(chunk_counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         parts = []
+        release_memory()
         for chunks in summed(pa.concat_tables(chunk_counts)).to_batches(100_000):
             words = shared.value.split(chunks["word"])
             counts = chunks["count"].take(words.value_parent_indices())
@@ -67,6 +69,7 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     pending = []
         if pending:
             yield from by_word(pending)
+        release_memory()
 
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
