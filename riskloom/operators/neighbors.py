@@ -1,11 +1,12 @@
 """Nearest neighbours by Euclidean distance, exact or to a measured recall. Each has one method at every size.
 
 The points are divided around k-means centres on two levels: into regions, and each region into as many
-cells as its population calls for. There are about as many regions as a region has cells. Only the regions'
-centres are broadcast, some 44,000 for a trillion points; the cells' centres stay in a table.
+cells as its population calls for. There are about as many regions as a region has cells. The regions'
+centres are broadcast, some 44,000 for a trillion points; the cells' centres only while they are few.
 
 * In the approximate search a point looks at the cells of its nearest regions and visits the nearest of those.
-  How many is measured beforehand, by searching exactly for a sample of the points.
+  How many is measured beforehand, by searching exactly for a sample of the points. It travels once to each
+  district of a region's cells, however many of them it visits.
 * In the exact search the regions are packed into blocks of bounded size. A point first searches its own block,
   which bounds the distance of its neighbours, and then the blocks that the bound does not rule out. With dozens
   of dimensions that is most of them, so the time is quadratic, though evenly spread. The blocks are stored once
@@ -40,8 +41,13 @@ CELL_POINTS_SETTING = "spark.riskloom.cellPoints"
 
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
-_CELLS_PER_TILE = 8
+_CELLS_PER_TILE = 128
+_CELLS_PER_DIRECTORY_TILE = 8
+_CELLS_PER_DISTRICT = 64
 _CELLS_PER_BLOCK = 64
+_OFFERS_AT_ONCE = 2**20
+# A point never finds its own id, so the cells' ids start far from those of applications.
+_FIRST_CELL = 0x5CE11 << 44
 # A thousand points tell the recall to about half a percent, however many there are in all.
 _RECALL_SAMPLE = 1000
 _FIRST_REGIONS = 8
@@ -72,6 +78,29 @@ def _to_nearest(count: int, centres: Broadcast, batches: Iterator[pa.RecordBatch
             yield _with_cells(batch[run], nearest, np.ones(nearest.shape, bool))
 
 
+def _to_nearest_cells(
+    regions: int, listed: int, centres: Broadcast, directory: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """List each point's `listed` nearest cells among those of its nearest regions, the nearest first."""
+    ids, cell_centres = directory.value[ID].to_numpy(), point_matrix(directory.value["point"])
+    starts = np.searchsorted(directory.value["cell"].to_numpy(), np.arange(len(centres.value) + 1))
+    step = max(1, _OFFERS_AT_ONCE // (regions * np.diff(starts).max()))
+    for asking in _to_nearest(regions, centres, batches):
+        for batch in (asking.slice(start, step) for start in range(0, len(asking), step)):
+            points, asked = point_matrix(batch["point"]), np.sort(point_matrix(batch["cells"]))
+            sizes = np.diff(starts)[asked]
+            places = sizes.cumsum(axis=1) - sizes
+            offers = np.full((len(batch), sizes.sum(axis=1).max()), np.inf)
+            cells = np.zeros(offers.shape, np.int64)
+            for region in np.unique(asked[sizes > 0]):
+                (who, slot), own = np.nonzero(asked == region), slice(starts[region], starts[region + 1])
+                for run, squares, _ in squared_distances(points[who], cell_centres[own]):
+                    at = who[run, None], places[who[run], slot[run], None] + np.arange(squares.shape[1])
+                    offers[at], cells[at] = squares, ids[own]
+            nearest = np.arange(len(batch))[:, None], offers.argsort(axis=1)[:, :listed]
+            yield _with_cells(batch.drop_columns("cells"), cells[nearest], offers[nearest] < np.inf)
+
+
 def _in_reach(visitors: pa.Table, home: np.ndarray, away: np.ndarray) -> np.ndarray:
     """The visitors whose `reach` gets to the plane that divides their own region's centre from another."""
     points, reach = point_matrix(visitors["point"]), visitors["reach"].to_numpy()
@@ -122,8 +151,8 @@ class _Search:
         filed = pick(_routed(points, partial(_to_nearest, 1, centres)), ID, "point", cell="cells[0]", reach=INFINITY)
         return cls(checkpoint(filed), rows, centres, cell_points, min(count, rows - 1), seed)
 
-    def _visit(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        found = visit_cells(visitors, residents, self.count, _CELLS_PER_TILE * self.cell_points)
+    def _visit(self, visitors: DataFrame, residents: DataFrame, district_cells: int = 1) -> DataFrame:
+        found = visit_cells(visitors, residents, self.count, _CELLS_PER_TILE * self.cell_points, district_cells)
         return _closest(found.selectExpr(ID, "inline(found)"), self.count)
 
     def _everywhere(self, few: DataFrame) -> DataFrame:
@@ -165,7 +194,7 @@ class _Search:
             regions *= 2
             routed = self._with_nearest_cells(directory, regions)
         visitors = derive(routed, cells=f"slice(cells, 1, {probes})")
-        found = checkpoint(self._visit(visitors, derive(routed, cell="cells[0]")))
+        found = checkpoint(self._visit(visitors, derive(routed, cell="cells[0]"), _CELLS_PER_DISTRICT))
         complete = found.where(f"place = {self.count}").select(ID)
         if complete.count() == self.rows:
             return found
@@ -173,8 +202,8 @@ class _Search:
         outliers = checkpoint(self.points.join(complete, ID, "left_anti"))
         return found.join(complete, ID, "left_semi").unionByName(self._everywhere(outliers))
 
-    def _cell_centres(self) -> DataFrame:
-        """The centres of the cells as points with ids of their own, filed under their region."""
+    def _cell_centres(self) -> Lookup:
+        """The centres of the cells as points filed under their region, within which their ids are consecutive."""
 
         def divide(sample: pa.Table) -> pa.Table:
             return pa.table({"cell": sample["cell"][:1], "centres": [_k_means(sample).tolist()]})
@@ -183,13 +212,20 @@ class _Search:
         regions = drawn.where(f"drawn < {literal(_SAMPLE_PER_CENTRE / min(self.cell_points, self.rows))}")
         divided = regions.groupBy("cell").applyInArrow(divide, "cell long, centres array<array<double>>")
         centres = divided.selectExpr("cell", "posexplode(centres) AS (number, point)")
-        return checkpoint(pick(centres, "cell", "point", **{ID: "xxhash64(cell, number)"}))
+        return Lookup.of(pick(centres, "cell", "point", **{ID: f"{_FIRST_CELL}L + shiftleft(cell, 32) + number"}))
 
-    def _with_nearest_cells(self, directory: DataFrame, regions: int) -> DataFrame:
-        """The points with their nearest `cells` among those of that many regions, the nearest first."""
-        asking = checkpoint(_routed(self.points, partial(_to_nearest, regions, self.centres)))
+    def _with_nearest_cells(self, directory: Lookup, regions: int) -> DataFrame:
+        """The points with their nearest `cells` among those of that many regions, the nearest first.
+
+        A small directory comes to the points; otherwise they travel to their regions' parts of it.
+        """
         listed = _CELLS_PER_REGION_SEEN * regions
-        offers = visit_cells(asking, directory, listed, _CELLS_PER_TILE * self.cell_points)
+        if directory.is_small and len(entries := directory.table.toArrow()):
+            shared = self.points.sparkSession.sparkContext.broadcast(entries.sort_by(ID))
+            router = partial(_to_nearest_cells, regions, listed, self.centres, shared)
+            return checkpoint(_routed(self.points, router).where("size(cells) > 0"))
+        asking = checkpoint(_routed(self.points, partial(_to_nearest, regions, self.centres)))
+        offers = visit_cells(asking, directory.table, listed, _CELLS_PER_DIRECTORY_TILE * self.cell_points)
         nearest = f"slice(sort_array(flatten(collect_list(found))), 1, {listed}).neighbor_id"
         return checkpoint(self.points.join(aggregate(offers, [ID], cells=nearest), ID))
 

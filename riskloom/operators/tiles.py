@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from riskloom.operators.frames import aggregate, pick, totals
+from riskloom.operators.frames import aggregate, derive, pick, totals
 from riskloom.operators.lookup import Lookup
 from riskloom.schema import ID
 
@@ -15,8 +15,9 @@ FOUND = f"{ID} long, found array<struct<distance: double, neighbor_id: long>>"
 _MOST_TASKS = 2**18
 _DISTANCES_AT_ONCE = 2**19
 _RESIDENTS_AT_ONCE = 2**11
-# A cell's residents are dealt onto shelves and its visitors into lanes; a tile is one of each.
-_TILE = ("cell", "shelf", "lane")
+_POINTS_WORTH_A_TASK = 2**16
+# A district's residents are dealt onto shelves and its visitors into lanes; a tile is one of each.
+_TILE = ("district", "shelf", "lane")
 
 
 def point_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -98,33 +99,50 @@ def search_tile(
     return pa.table({ID: ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
 
 
-def _search_cell(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    return search_tile(count, visitors, residents, [(np.arange(len(visitors)), np.arange(len(residents)))])
+def _search_district(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Search a tile in which each visitor meets the residents of the `cells` that it lists."""
+    listed, homes = visitors["cells"].combine_chunks(), residents["cell"].to_numpy()
+    guests, wanted = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+    meetings = ((guests[wanted == cell], np.flatnonzero(homes == cell)) for cell in np.intersect1d(wanted, homes))
+    return search_tile(count, visitors, residents, meetings)
 
 
-def visit_cells(visitors: DataFrame, residents: DataFrame, count: int, tile_points: int) -> DataFrame:
+def _visits(visitors: DataFrame, district_cells: int) -> DataFrame:
+    """A line per visitor and district, with the `cells` that it lists there."""
+    if district_cells == 1:
+        return derive(pick(visitors, ID, "point", "reach", district="explode(cells)"), cells="array(district)")
+    districts = f"explode(array_distinct(transform(cells, one -> one div {district_cells})))"
+    visits = pick(visitors, ID, "point", "reach", "cells", district=districts)
+    return derive(visits, cells=f"filter(cells, one -> one div {district_cells} = district)")
+
+
+def visit_cells(
+    visitors: DataFrame, residents: DataFrame, count: int, tile_points: int, district_cells: int = 1
+) -> DataFrame:
     """Let visitors (id, point, reach, cells) meet the residents (id, point, cell) of the cells that they list.
 
     Gives a line per visitor and tile, with the `count` nearest as `found`, an array of (distance, neighbor_id).
-    A crowded cell is cut into as many tiles as it takes to have about `tile_points` on either side.
+    Every `district_cells` consecutive cells form a district, to which a visitor travels once for all of them.
+    A crowded district is cut into as many tiles as it takes to have about `tile_points` on either side.
     """
-    visits = visitors.selectExpr(ID, "point", "reach", "explode(cells) AS cell")
-    residents = residents.select(ID, "point", "cell")
-    both = pick(visits, "cell", visits="true").union(pick(residents, "cell", visits="false"))
+    visits = _visits(visitors, district_cells)
+    residents = pick(residents, ID, "point", "cell", district=f"cell div {district_cells}")
+    both = pick(visits, "district", visits="true").union(pick(residents, "district", visits="false"))
     sides = {"lane_count": "count_if(visits)", "shelf_count": "count_if(NOT visits)"}
-    cuts = aggregate(both, ["cell"], **{name: f"int(ceil({size} / {tile_points}))" for name, size in sides.items()})
+    cuts = aggregate(both, ["district"], **{name: f"int(ceil({size} / {tile_points}))" for name, size in sides.items()})
     tiling = Lookup.of(cuts.where("lane_count > 0 AND shelf_count > 0"))
     # Tiles cost far more time than their bytes suggest, so Spark is not left to size the tasks.
     tiles = totals(tiling.table, {"tiles": "sum(bigint(lane_count) * shelf_count)"})["tiles"] or 1
-    tasks = min(max(visits.sparkSession.sparkContext.defaultParallelism, tiles // 32), tiles, _MOST_TASKS)
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, tiles * tile_points // _POINTS_WORTH_A_TASK), tiles, _MOST_TASKS)
 
     def tiled(side: DataFrame, dealt_to: str, copied_to: str) -> GroupedData:
         places = {
             dealt_to: f"pmod(hash({ID}), {dealt_to}_count)",
             copied_to: f"explode(sequence(0, {copied_to}_count - 1))",
         }
-        placed = pick(tiling.join_to(side, ["cell"]), **{name: name for name in side.columns}, **places)
+        placed = pick(tiling.join_to(side, ["district"]), **{name: name for name in side.columns}, **places)
         return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
 
     meetings = tiled(visits, "lane", "shelf").cogroup(tiled(residents, "shelf", "lane"))
-    return meetings.applyInArrow(lambda left, right: _search_cell(count, left, right), FOUND)
+    return meetings.applyInArrow(lambda left, right: _search_district(count, left, right), FOUND)

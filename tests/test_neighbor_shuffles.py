@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskloom.operators.lookup import BROADCAST_BYTES_SETTING
 from riskloom.operators.neighbors import CELL_POINTS_SETTING, nearest_neighbors
 from tests.test_neighbors import all_distances, as_frame, in_order
 
@@ -37,3 +38,12 @@ def test_the_exact_search_does_not_copy_points_for_every_tile(spark, shuffled, m
     found = in_order(nearest_neighbors(in_cells_of(spark, 45, points)))
     np.testing.assert_array_equal(found["neighbor_id"], all_distances(points).argsort(axis=1)[:, :5].ravel())
     assert sum(shuffled) == 2 * len(points)
+
+
+def test_the_approximate_search_sends_a_point_once_for_many_cells(spark, shuffled):
+    frame = in_cells_of(spark, 30, np.random.default_rng(2).normal(size=(1000, 20)))
+    found = in_order(nearest_neighbors(frame, recall=0.97))
+    assert 0 < sum(shuffled) <= 14 * 1000
+
+    frame.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "2000")
+    assert found.equals(in_order(nearest_neighbors(frame, recall=0.97)))
