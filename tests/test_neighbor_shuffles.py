@@ -5,6 +5,7 @@ import pytest
 
 from riskloom.operators.lookup import BROADCAST_BYTES_SETTING
 from riskloom.operators.neighbors import CELL_POINTS_SETTING, nearest_neighbors
+from riskloom.operators.oversampling import synthetic_defaults
 from tests.test_neighbors import all_distances, as_frame, in_order
 
 
@@ -47,3 +48,9 @@ def test_the_approximate_search_sends_a_point_once_for_many_cells(spark, shuffle
 
     frame.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "2000")
     assert found.equals(in_order(nearest_neighbors(frame, recall=0.97)))
+
+
+def test_oversampling_sends_a_default_once_for_many_cells(spark, shuffled):
+    frame = in_cells_of(spark, 30, np.random.default_rng(3).normal(size=(1000, 20)))
+    assert synthetic_defaults(frame, 300).count() == 300
+    assert 0 < sum(shuffled) <= 14 * 1000
