@@ -2,27 +2,29 @@
 
 Spark's exact `percentile` gathers every distinct value of a column in one task. Here a first pass
 counts the values in narrow buckets, which tells in which bucket each wanted rank lies. Further
-passes subdivide just those buckets until each holds a single value. Only bucket summaries are
-shuffled and collected, and their number is bounded by the range of a double, not by the row count.
-Two passes settle millions of rows; each further one gains a factor of thousands.
+passes subdivide just those buckets until each holds a single value. Tasks summarise their rows column
+by column, so only bucket summaries are shuffled. The number that is collected is bounded by the range
+of a double, not by the row count. Two passes settle millions of rows; each further one gains a factor
+of thousands.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
-from riskloom.operators.frames import aggregate, derive, melt, pick, small_frame
+from riskloom.operators.frames import aggregate, derive, gathered, pick
 
 # A column with at most this many distinct values counts as discrete.
 FEW_VALUES = 10
 
-# Buckets on a signed logarithmic scale, each under 1% wide; the logarithm of no double is below -746.
-_COARSE_BUCKET = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 746) * 128))"
+# The values of a first bucket differ in no more than these last bits of a double, which is under 1%.
+_FINE_BITS = 45
 _MOST_PARTS = 2**16
 _MOST_BUCKETS_PER_PASS = 2**22
 
@@ -147,41 +149,103 @@ def order_statistics(
 
     `ranks` names a series' ranks once the counts of all series are known.
     """
-    values = melt(pick(frame, **series, _label=label), list(series), keep=["_label"])
-    values = derive(values, coarse=_COARSE_BUCKET)
-    kind = dict(values.dtypes)["value"]
+    values = pick(frame, **{f"x{at}": sql for at, sql in enumerate(series.values())}, label=f"coalesce({label}, 0L)")
 
-    first = _summaries(values, ["feature", "coarse"])
-    gaps = {row["feature"]: row["rows"] for row in first.filter(first["coarse"].is_null()).to_pylist()}
+    first = _summaries(values, dict.fromkeys(range(len(series)), _coarse_parts))
+    gaps = {row["series"]: row["rows"] for row in first.filter(first["part"].is_null()).to_pylist()}
     buckets = first.drop_null().to_pandas()
     while True:
         buckets = buckets.sort_values("low", ignore_index=True)
-        grouped = dict(list(buckets.groupby("feature")))
-        found = {name: Distribution(gaps.get(name, 0), grouped.get(name, buckets[:0])) for name in series}
+        grouped = dict(list(buckets.groupby("series")))
+        found = {name: Distribution(gaps.get(at, 0), grouped.get(at, buckets[:0])) for at, name in enumerate(series)}
         wide = pd.concat([found[name].unsettled(ranks(found, name)) for name in series])
         if wide.empty:
             return found
-        ranges = small_frame(
-            frame.sparkSession,
-            wide[["feature", "coarse", "low", "high", "rows"]].itertuples(index=False),
-            f"feature string, coarse bigint, start {kind}, stop {kind}, held bigint",
-        )
         parts = max(2, min(_MOST_PARTS, _MOST_BUCKETS_PER_PASS // len(wide)))
-        inside = values.join(F.broadcast(ranges), ["feature", "coarse"]).where("value >= start AND value <= stop")
-        # A bucket that has no more rows than it may have parts is taken apart into its values.
-        inside = derive(inside, part=f"IF(held <= {parts}, value, floor((value - start) / (stop - start) * {parts}))")
-        finer = _summaries(inside, ["feature", "coarse", "start", "part"]).to_pandas()
-        buckets = pd.concat([buckets.drop(wide.index), finer[buckets.columns]])
-
-
-def _summaries(values: DataFrame, keys: Sequence[str]):
+        dividers = {
+            int(at): partial(_finer_parts, *(own[name].to_numpy() for name in ("low", "high", "rows")), parts)
+            for at, own in wide.groupby("series")
+        }
+        buckets = pd.concat([buckets.drop(wide.index), _summaries(values, dividers).drop_null().to_pandas()])
+
+
+def _coarse_parts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All values form one stretch, whose parts follow a signed logarithmic scale."""
+    magnitudes = np.abs(values.astype(np.float64)).view(np.int64) >> _FINE_BITS
+    return np.zeros(len(values), np.int64), (np.sign(values) * (magnitudes + 1)).astype(values.dtype)
+
+
+def _finer_parts(
+    lows: np.ndarray, highs: np.ndarray, held: np.ndarray, parts: int, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's stretch among rising buckets that hold so many rows, or -1, and its part of that stretch."""
+    stretch = np.searchsorted(lows, values, side="right") - 1
+    stretch[values > highs[stretch]] = -1
+    # A bucket that has no more rows than it may have parts is taken apart into its values.
+    part, crowded = values.copy(), (stretch >= 0) & (held[stretch] > parts)
+    low, high = lows[stretch[crowded]], highs[stretch[crowded]]
+    part[crowded] = np.floor((values[crowded] - low) / (high - low) * parts)
+    return stretch, part
+
+
+def _column_summary(values: np.ndarray, labels: np.ndarray, divide: Callable) -> dict[str, np.ndarray]:
+    """The figures of each part into which `divide` puts some of the values."""
+    distinct, counts = np.unique(values + 0, return_counts=True)
+    labelled = np.flatnonzero(labels)
+    positives = np.bincount(np.searchsorted(distinct, values[labelled]), labels[labelled], len(distinct))
+    stretch, part = divide(distinct)
+    wanted = stretch >= 0
+    distinct, counts, positives, stretch, part = (one[wanted] for one in (distinct, counts, positives, stretch, part))
+
+    opens = np.ones(len(part), bool)
+    opens[1:] = (stretch[1:] != stretch[:-1]) | (part[1:] != part[:-1])
+    starts, bucket = np.flatnonzero(opens), opens.cumsum() - 1
+    rows = np.add.reduceat(counts, starts)
+    shares = counts / rows[bucket]
+    with np.errstate(over="ignore", invalid="ignore"):
+        mean = np.add.reduceat(shares * distinct, starts)
+        variance = np.add.reduceat(shares * (distinct - mean[bucket]) ** 2, starts)
+    return {
+        "stretch": stretch[starts],
+        "part": part[starts],
+        "low": distinct[starts],
+        "high": np.maximum.reduceat(distinct, starts),
+        "rows": rows,
+        "positives": np.add.reduceat(positives, starts).astype(np.int64),
+        "mean": mean,
+        "variance": variance,
+    }
+
+
+def _task_summaries(dividers: Mapping[int, Callable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summarise a task's rows series by series. A line without a part counts a series' nulls."""
+    for table in gathered(batches):
+        labels, found = table["label"].to_numpy(), []
+        for (at, divide), column in zip(dividers.items(), table.columns):
+            present = labels[column.is_valid().to_numpy()] if column.null_count else labels
+            figures = _column_summary(column.drop_null().to_numpy(), present, divide)
+            found.append(pa.table({"series": np.full(len(figures["rows"]), at, np.int32), **figures}))
+            if column.null_count:
+                found.append(pa.Table.from_pylist([{"series": at, "rows": column.null_count}], found[-1].schema))
+        yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
+def _summaries(values: DataFrame, dividers: Mapping[int, Callable]) -> pa.Table:
+    """One pass over the series that have a divider, which gives a line for each part that holds any rows."""
+    kind, keys = values.dtypes[0][1], ["series", "stretch", "part"]
+    partials = values.select(*(f"x{at}" for at in dividers), "label").mapInArrow(
+        partial(_task_summaries, dividers),
+        f"series int, stretch long, part {kind}, low {kind}, high {kind}, "
+        "rows long, positives long, mean double, variance double",
+    )
+    bucket = f"OVER (PARTITION BY {', '.join(keys)})"
     return aggregate(
-        values,
+        derive(partials, shift=f"mean - sum(rows * mean) {bucket} / sum(rows) {bucket}"),
         keys,
-        low="min(value)",
-        high="max(value)",
-        rows="count(*)",
-        positives="sum(_label)",
-        mean="avg(double(value))",
-        variance="var_pop(value)",
+        low="min(low)",
+        high="max(high)",
+        rows="sum(rows)",
+        positives="sum(positives)",
+        mean="IF(min(low) < max(high), sum(rows * mean) / sum(rows), double(min(low)))",
+        variance="IF(min(low) < max(high), sum(rows * (variance + shift * shift)) / sum(rows), 0D)",
     ).toArrow()

@@ -1,6 +1,6 @@
 """Shorthands for wide projections, named aggregates and small tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import quoted
 
+_CELLS_AT_ONCE = 2**22
+
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
@@ -106,3 +108,16 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as an array of doubles with one line per column and NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+
+
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's batches joined into tables of a few million cells, whose summaries are far smaller than they are."""
+    waiting, cells = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        cells += batch.num_rows * batch.num_columns
+        if cells >= _CELLS_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting, cells = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
