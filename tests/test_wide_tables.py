@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.operators.distributions import distributions
+from riskloom.operators.quality import column_faults
 
 
 @pytest.fixture
@@ -24,3 +25,12 @@ def test_quantiles_and_moments_are_merged_from_the_tasks(unmelted):
     assert found["gappy"].median == pytest.approx(np.median(-values[~gaps]), rel=1e-15)
     assert found["gappy"].buckets["positives"].sum() == labels[~gaps].sum()
     assert [one.missing for one in found.values()] == [0, gaps.sum(), 1001]
+
+
+def test_numeric_faults_are_merged_from_the_tasks(unmelted):
+    frame = unmelted(odd=[np.nan, None, np.inf, 2.0, 1.0], same=[1, 1, None, 1, 1], empty=pa.nulls(5, pa.float64()))
+    assert column_faults(frame, frame.columns) == {
+        "odd": {"missing": 2, "infinite": 1, "beyond_flags": 2, "varies": 1},
+        "same": {"missing": 1, "infinite": 0, "beyond_flags": 0, "varies": 0},
+        "empty": {"missing": 5, "infinite": 0, "beyond_flags": 0, "varies": 0},
+    }
