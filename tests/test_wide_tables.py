@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.operators.distributions import distributions
+from riskloom.operators.information import neighbor_information
 from riskloom.operators.quality import column_faults
 
 
@@ -34,3 +35,10 @@ def test_numeric_faults_are_merged_from_the_tasks(unmelted):
         "same": {"missing": 1, "infinite": 0, "beyond_flags": 0, "varies": 0},
         "empty": {"missing": 5, "infinite": 0, "beyond_flags": 0, "varies": 0},
     }
+
+
+def test_neighbor_information_counts_values_in_the_tasks(unmelted):
+    labels = np.arange(600) % 2
+    frame = unmelted(is_default=labels, telling=3.0 * labels, constant=np.ones(600))
+    found = dict(neighbor_information(frame, ["telling", "constant"]).select("feature", "information").collect())
+    assert found == pytest.approx({"telling": np.log(2), "constant": 0}, abs=0.005)
