@@ -20,6 +20,11 @@ Result = TypeVar("Result")
 
 PARALLEL_ACTIONS_SETTING = "spark.riskloom.parallelActions"
 
+# The JVM never compiles a method over 8,000 bytes, which a stage with forty columns easily makes.
+# Such a stage runs about three times faster without whole-stage code generation.
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -31,9 +36,7 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
-        # The JVM never compiles a method over 8,000 bytes, which a stage with forty columns easily makes.
-        # Such a stage runs about three times faster without whole-stage code generation.
-        .config("spark.sql.codegen.hugeMethodLimit", 8000)
+        .config(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
@@ -46,6 +49,12 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     return builder.getOrCreate()
 
 
+def suit_wide_tables(spark: SparkSession) -> None:
+    """Give a session that was opened elsewhere the limit on generated methods, unless it has one of its own."""
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, suit_wide_tables
 from riskloom.schema import ID, ddl
 from riskloom.sources import files
 
@@ -28,7 +28,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as it is stored."""
+    """Read a table as it is stored. For applications, the session is first readied for their many columns."""
+    if name in (LOANS, NEW_APPLICATIONS):
+        suit_wide_tables(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

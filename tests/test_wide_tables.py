@@ -7,6 +7,7 @@ import pytest
 from riskloom.operators.distributions import distributions
 from riskloom.operators.information import neighbor_information
 from riskloom.operators.quality import column_faults
+from riskloom.sources.tables import LOANS, read_table, table_path
 
 
 @pytest.fixture
@@ -42,3 +43,14 @@ def test_neighbor_information_counts_values_in_the_tasks(unmelted):
     frame = unmelted(is_default=labels, telling=3.0 * labels, constant=np.ones(600))
     found = dict(neighbor_information(frame, ["telling", "constant"]).select("feature", "information").collect())
     assert found == pytest.approx({"telling": np.log(2), "constant": 0}, abs=0.005)
+
+
+@pytest.mark.parametrize("own, limit", [(None, "8000"), ("20000", "20000")])
+def test_applications_are_read_with_methods_that_the_jvm_compiles(spark, tmp_path, own, limit):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(setting)
+    if own:
+        session.conf.set(setting, own)
+    session.range(1).write.parquet(table_path(str(tmp_path), LOANS))
+    assert read_table(session, str(tmp_path), LOANS).count() == 1
+    assert session.conf.get(setting) == limit
