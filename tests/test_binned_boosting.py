@@ -68,3 +68,17 @@ def test_a_binned_fit_leaves_nothing_cached(train, binned_only, monkeypatch):
     monkeypatch.setattr(RDD, "persist", lambda rdd, level: cached.append(rdd) or persist(rdd, level))
     Boosting(trees=9, depth=1).fit(train)
     assert [blocks.is_cached for blocks in cached] == [False, False]
+
+
+def test_the_early_stop_grows_no_tree_twice(train, binned_only, monkeypatch):
+    grown, grow_trees = [], learners.grow_trees
+
+    def counted(*arguments):
+        for tree in grow_trees(*arguments):
+            grown.append(tree)
+            yield tree
+
+    monkeypatch.setattr(learners, "grow_trees", counted)
+    learner = Boosting(trees=6, depth=3, row_share=1.0, feature_share=1.0)
+    stopped = learner.fit_while_gaining(train, train, patience=1)
+    assert stopped.notes["trees"] == len(grown) == 6
