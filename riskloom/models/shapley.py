@@ -2,7 +2,8 @@
 
 A leaf matters to an application only through which of the few features on its path the application
 agrees with. Its contributions are therefore tabulated once for every pattern of agreement (Yang 2021),
-and explaining a row is a table look-up per leaf. Rows are explained where they lie, without a shuffle.
+and the tables of neighbouring leaves are summed in advance. Explaining a row is a look-up in each of those sums.
+Rows are explained where they lie, without a shuffle.
 """
 
 import math
@@ -22,6 +23,9 @@ from riskloom.schema import ID
 
 # Every Python worker holds the tables. This allows about 1,300 full trees of depth 6.
 MOST_TABLE_BYTES = 2**28
+# Leaves share a table while this many splits decide among them, as for four leaves at depth 6.
+_SHARED_SPLITS = 7
+_SHARED_BYTES = 8 * (_SHARED_SPLITS + 1) * 2**_SHARED_SPLITS
 
 
 class _Gate(NamedTuple):
@@ -69,20 +73,56 @@ def _tabulated(turns: Sequence[tuple[Node, bool]], leaf: Node, features: Sequenc
     return _Leaf(list(gates.values()), table, leaf.value, leaf.value * share.prod())
 
 
+def _neighbourhoods(root: Node, features: Sequence[str]) -> Iterator[tuple[list[_Gate], list[tuple[list, _Leaf]]]]:
+    """Runs of a tree's leaves, each with its turns, after the left gates of the splits that lead to them."""
+    splits, members = [], []
+    for turns, leaf in root.paths():
+        sides = [(_Gate(features.index(at.feature), -math.inf, at.value, at.null_left), left) for at, left in turns]
+        own = [gate for gate, _ in sides]
+        if members and len({*splits, *own}) > _SHARED_SPLITS:
+            yield splits, members
+            splits, members = [], []
+        splits = list(dict.fromkeys([*splits, *own]))
+        members.append((sides, _tabulated(turns, leaf, features)))
+    yield splits, members
+
+
+def _own_table(leaf: _Leaf) -> tuple:
+    """Gates, features, their contributions by pattern of passed gates, and the margin by pattern."""
+    margins = np.zeros(leaf.table.shape[1])
+    margins[-1] = leaf.value
+    return list(map(tuple, leaf.gates)), [gate.feature for gate in leaf.gates], leaf.table, margins
+
+
+def _shared_table(splits: list[_Gate], members: list[tuple[list, _Leaf]]) -> tuple:
+    """`_own_table` for the sum of several leaves, by pattern of the splits at which a row goes to the left."""
+    features, patterns = sorted({split.feature for split in splits}), np.arange(2 ** len(splits))
+    table, margins = np.zeros((len(features), len(patterns))), np.zeros(len(patterns))
+    for sides, leaf in members:
+        own, failed = [gate.feature for gate in leaf.gates], np.zeros_like(patterns)
+        for split, is_left in sides:
+            failed |= ((patterns >> splits.index(split) & 1) ^ is_left) << own.index(split.feature)
+        table[list(map(features.index, own))] += leaf.table[:, 2 ** len(own) - 1 - failed]
+        margins[failed == 0] += leaf.value
+    return list(map(tuple, splits)), features, table, margins
+
+
 def _explain(models: Broadcast, keys: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         values = as_matrix(batch.columns[keys:])
         nulls = np.isnan(values)
-        for model, (base, leaves) in models.value.items():
+        for model, (base, tables) in models.value.items():
             margins, contributions = np.zeros(len(batch)), np.zeros_like(values)
-            for gates, table, value in leaves:
+            for gates, features, table, leaf_values in tables:
                 pattern = np.zeros(len(batch), np.min_scalar_type(table.shape[1] - 1))
                 for feature, low, high, null_passes in reversed(gates):
-                    passes = (values[feature] >= low) & (values[feature] < high)
-                    pattern += pattern + (passes | nulls[feature] if null_passes else passes)
-                margins[pattern == table.shape[1] - 1] += value
+                    passes = values[feature] < high
+                    if low > -math.inf:
+                        passes &= values[feature] >= low
+                    pattern += pattern + (passes | nulls[feature] if null_passes else passes).view(np.uint8)
                 pattern = pattern.astype(np.intp)
-                for (feature, *_), by_pattern in zip(gates, table):
+                margins += leaf_values.take(pattern)
+                for feature, by_pattern in zip(features, table):
                     contributions[feature] += by_pattern.take(pattern)
             constants = [pa.repeat(constant, len(batch)) for constant in (model, base)]
             names = [*batch.schema.names[:keys], "model_name", "base_value", "margin", *batch.schema.names[keys:]]
@@ -93,14 +133,19 @@ def contributions(models: TreeModels, cleaned: DataFrame, keep: Sequence[str] =
     """One line per application and model: `base_value`, `margin` and the log-odds that each feature adds."""
     paths = {model: [path for root in roots for path in root.paths()] for model, roots in models.trees.items()}
     widths = (len({split.feature for split, _ in turns}) for found in paths.values() for turns, _ in found)
-    if sum(8 * width * 2**width for width in widths) > MOST_TABLE_BYTES:
+    if (room := MOST_TABLE_BYTES - sum(8 * width * 2**width for width in widths)) < 0:
         raise ValueError("the trees are too many or too deep to tabulate their contributions")
 
     tables = {}
-    for model, found in paths.items():
-        leaves = [_tabulated(turns, leaf, models.features) for turns, leaf in found]
-        plain = [(list(map(tuple, leaf.gates)), leaf.table, leaf.value) for leaf in leaves]
-        tables[model] = (math.fsum(leaf.expected for leaf in leaves), plain)
+    for model, roots in models.trees.items():
+        expected, plain = [], []
+        for splits, members in (run for root in roots for run in _neighbourhoods(root, models.features)):
+            expected += [leaf.expected for _, leaf in members]
+            if len(members) > 1 and (room := room - _SHARED_BYTES) >= 0:
+                plain.append(_shared_table(splits, members))
+            else:
+                plain += [_own_table(leaf) for _, leaf in members]
+        tables[model] = (math.fsum(expected), plain)
 
     # The names of dummies may hold dots, which Spark would take for nested fields on the way to Python.
     entries = {f"_{at}": f"double({quoted(name)})" for at, name in enumerate(models.features)}

@@ -75,3 +75,17 @@ def test_saved_models_are_explained_and_inspected(cluster_like, awkward_tables,
     np.testing.assert_array_equal(drivers["gain_rank"], by_model["mean_gain"].rank(method="first", ascending=False))
     np.testing.assert_allclose(by_model["gain_share"].sum(), 1)
     assert published(cluster_like, str(tmp_path)).read("leading_correlations").count() == 3 * 15 * 14 // 2
+
+
+def test_neighbouring_leaves_share_their_look_ups(spark, monkeypatch):
+    splits = [("model", 0, node, FEATURES[node % 4], node / 64, False, 1.0) for node in range(1, 64)]
+    leaves = [("model", 0, node, "leaf", node / 100, False, 1.0) for node in range(64, 128)]
+    models = TreeModels.load(small_frame(spark, splits + leaves, NODE_COLUMNS), FEATURES)
+    frame = small_frame(spark, [(1, 0.5, 0.2, None, 0.7)], "application_id long, a double, b double, c double, d double")
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda tables: sent.append(tables) or broadcast(tables))
+
+    shared = contributions(models, frame).first()
+    monkeypatch.setattr("riskloom.models.shapley._SHARED_SPLITS", 0, raising=False)
+    assert shared[2:] == pytest.approx(contributions(models, frame).first()[2:], abs=1e-12)
+    assert [len(tables["model"][1]) for tables in sent] == [16, 64]
