@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.operators import selection
 from riskloom.operators.distributions import distributions
 from riskloom.operators.information import neighbor_information
 from riskloom.operators.quality import column_faults
@@ -54,3 +55,12 @@ def test_applications_are_read_with_methods_that_the_jvm_compiles(spark, tmp_pat
     session.range(1).write.parquet(table_path(str(tmp_path), LOANS))
     assert read_table(session, str(tmp_path), LOANS).count() == 1
     assert session.conf.get(setting) == limit
+
+
+def test_selection_reads_again_only_the_numbers_without_a_correlation(unmelted, monkeypatch):
+    asked, labels = [], np.arange(60) % 2
+    monkeypatch.setattr(selection, "column_faults", lambda rows, names: asked.extend(names) or column_faults(rows, names))
+    frame = unmelted(is_default=labels, telling=3.0 * labels, same=np.ones(60), gappy=[1.0, None] * 30)
+    verdicts = selection.select(frame, ["telling", "same", "gappy"]).verdicts
+    assert [verdict.reason for verdict in verdicts] == [None, "constant", "constant"]
+    assert asked == ["same", "gappy"]
