@@ -81,7 +81,8 @@ def test_neighbouring_leaves_share_their_look_ups(spark, monkeypatch):
     splits = [("model", 0, node, FEATURES[node % 4], node / 64, False, 1.0) for node in range(1, 64)]
     leaves = [("model", 0, node, "leaf", node / 100, False, 1.0) for node in range(64, 128)]
     models = TreeModels.load(small_frame(spark, splits + leaves, NODE_COLUMNS), FEATURES)
-    frame = small_frame(spark, [(1, 0.5, 0.2, None, 0.7)], "application_id long, a double, b double, c double, d double")
+    columns = "application_id long, a double, b double, c double, d double"
+    frame = small_frame(spark, [(1, 0.5, 0.2, None, 0.7)], columns)
     sent, broadcast = [], spark.sparkContext.broadcast
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda tables: sent.append(tables) or broadcast(tables))
 

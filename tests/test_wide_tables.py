@@ -59,7 +59,7 @@ def test_applications_are_read_with_methods_that_the_jvm_compiles(spark, tmp_pat
 
 def test_selection_reads_again_only_the_numbers_without_a_correlation(unmelted, monkeypatch):
     asked, labels = [], np.arange(60) % 2
-    monkeypatch.setattr(selection, "column_faults", lambda rows, names: asked.extend(names) or column_faults(rows, names))
+    monkeypatch.setattr(selection, "column_faults", lambda rows, own: asked.extend(own) or column_faults(rows, own))
     frame = unmelted(is_default=labels, telling=3.0 * labels, same=np.ones(60), gappy=[1.0, None] * 30)
     verdicts = selection.select(frame, ["telling", "same", "gappy"]).verdicts
     assert [verdict.reason for verdict in verdicts] == [None, "constant", "constant"]
