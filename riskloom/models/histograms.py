@@ -5,9 +5,9 @@ reaches the driver depends on the numbers of nodes and features, and not on that
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from operator import add
 from typing import TYPE_CHECKING
 
@@ -34,19 +34,21 @@ _MOST_RESULTS_AT_ONCE = 64
 _NOISE = 1e-11
 
 
-def _leaves(tree: np.ndarray, layout: Layout, codes: np.ndarray) -> np.ndarray:
-    """The leaf of each row, in a tree whose splits hold the first bin that goes to the right."""
+def _router(layout: Layout, codes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the leaf of each row, in trees whose splits hold the first bin that goes to the right."""
     places = {feature: (code, bits, shift) for code, held in zip(codes, layout) for feature, bits, shift in held}
 
-    def goes_right(feature: int, first: float) -> np.ndarray:
+    @cache
+    def bins(feature: int) -> np.ndarray:
         code, bits, shift = places[feature]
-        return (code & ((2**bits - 1) << shift)) >= (int(first) << shift)
+        return (code >> shift).astype(np.uint8) & (2**bits - 1)
 
-    return leaves_reached(tree, goes_right, codes.shape[1])
+    return lambda tree: leaves_reached(tree, lambda feature, first: bins(feature) >= int(first), codes.shape[1])
 
 
 def _margins(trees: Sequence[np.ndarray], layout: Layout, codes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return sum((tree["value"].take(_leaves(tree, layout, codes)) for tree in trees), earlier)
+    leaves = _router(layout, codes)
+    return sum((tree["value"].take(leaves(tree)) for tree in trees), earlier)
 
 
 def _updated(trees: Sequence[np.ndarray], layout: Layout, block: Block) -> Block:
@@ -55,34 +57,41 @@ def _updated(trees: Sequence[np.ndarray], layout: Layout, block: Block) -> Block
 
 
 def _histograms(
-    layout: Layout, default_weight: float, trees: Sequence[np.ndarray], nodes: Sequence[int], blocks: Iterator[Block]
-) -> Iterator[np.ndarray]:
-    """For nodes of the last tree: the non-defaults, the defaults and the weighted errors by feature and bin."""
-    *finished, growing = trees
-    slots, widths = np.zeros(len(growing), np.intp), [bits for held in layout for _, bits, _ in held]
+    layout: Layout, default_weight: float, trees: Sequence[np.ndarray], nodes: Sequence[int], block: Block
+) -> np.ndarray:
+    """The non-defaults, the defaults and the weighted errors by node of the last tree and by bin of the layout."""
+    (*finished, growing), (codes, labels, seen, margins) = trees, block
+    leaves, wanted = _router(layout, codes)(growing), np.zeros(len(labels), bool)
+    for node in nodes:
+        wanted |= leaves == node
+    wanted &= (seen[0] & 2 ** len(finished)) > 0
+    defaults = np.flatnonzero(wanted & labels)
+    rows, first_other = np.concatenate([defaults, np.flatnonzero(wanted & ~labels)]), len(defaults)
+
+    sizes = [2 ** sum(bits for _, bits, _ in held) for held in layout]
+    slots = np.zeros(len(growing), np.min_scalar_type(len(nodes) * max(sizes)))
     slots[nodes] = np.arange(len(nodes))
-    found = np.zeros((3, len(widths), 2 ** max(widths), len(nodes)))
-    for codes, labels, seen, margins in blocks:
-        leaves, wanted = _leaves(growing, layout, codes), np.zeros(len(labels), bool)
-        for node in nodes:
-            wanted |= leaves == node
-        wanted &= (seen[0] & 2 ** len(finished)) > 0
-        defaults = np.flatnonzero(wanted & labels)
-        rows, first_other = np.concatenate([defaults, np.flatnonzero(wanted & ~labels)]), len(defaults)
-        codes, places, cells = codes.take(rows, axis=1), slots.take(leaves.take(rows)), np.empty_like(rows)
-        errors = -1 / (1 + np.exp(-_margins(finished, layout, codes, margins.take(rows))))
-        errors[:first_other] = default_weight * (1 + errors[:first_other])
-        for code, held in zip(codes, layout):
-            size = len(nodes) * 2 ** sum(bits for _, bits, _ in held)
-            np.multiply(code, len(nodes), out=cells, dtype=np.intp)
-            cells += places
-            classes = (np.bincount(part, minlength=size) for part in (cells[first_other:], cells[:first_other]))
-            joint = np.array([*classes, np.bincount(cells, errors, size)], float)
-            for feature, bits, _ in held:
-                joint = joint.reshape(3, 2**bits, -1, len(nodes))
-                found[:, feature, : 2**bits] += np.ones(joint.shape[2]) @ joint
-                joint = joint.sum(axis=1)
-    yield np.moveaxis(found, 3, 0)
+    codes, places, cells = codes.take(rows, axis=1), slots.take(leaves.take(rows)), np.empty_like(rows)
+    errors = -1 / (1 + np.exp(-_margins(finished, layout, codes, margins.take(rows))))
+    errors[:first_other] = default_weight * (1 + errors[:first_other])
+
+    found = []
+    for code, held, size in zip(codes, layout, sizes):
+        cells[:] = places * size + code
+        classes = (np.bincount(part, None, len(nodes) * size) for part in (cells[first_other:], cells[:first_other]))
+        joint = np.array([*classes, np.bincount(cells, errors, len(nodes) * size)], float)
+        for _, bits, shift in held:
+            found.append((joint.reshape(-1, 2**shift) @ np.ones(2**shift)).reshape(3, len(nodes), -1))
+            joint = joint.reshape(-1, 2**bits, 2**shift).sum(axis=1)
+    return np.concatenate(found, axis=2)
+
+
+def _by_feature(layout: Layout, sums: np.ndarray) -> np.ndarray:
+    """`_histograms` spread out so that each node has its three figures by feature and bin."""
+    features, bins = zip(*((feature, at) for held in layout for feature, bits, _ in held for at in range(2**bits)))
+    spread = np.zeros((*sums.shape[:2], max(features) + 1, max(bins) + 1))
+    spread[:, :, features, bins] = sums
+    return spread.swapaxes(0, 1)
 
 
 @dataclass(frozen=True)
@@ -90,6 +99,7 @@ class _Grower:
     """What all trees of one fit share."""
 
     settings: "Boosting"
+    layout: Layout
     counter: Broadcast
     tasks: int
     default_weight: float
@@ -101,8 +111,9 @@ class _Grower:
 
     def _count(self, blocks: RDD[Block], trees: Sequence[np.ndarray], nodes: list[int]) -> dict[int, np.ndarray]:
         counter = self.counter
-        parts = blocks.mapPartitions(lambda own: counter.value(trees, nodes, own))
-        return dict(zip(nodes, parts.treeReduce(add) if self.tasks > _MOST_RESULTS_AT_ONCE else sum(parts.collect())))
+        parts = blocks.map(lambda block: counter.value(trees, nodes, block))
+        sums = parts.treeReduce(add) if self.tasks > _MOST_RESULTS_AT_ONCE else parts.reduce(add)
+        return dict(zip(nodes, _by_feature(self.layout, sums)))
 
     def _best_split(self, histogram: np.ndarray, seed: int) -> tuple[int, int, float] | None:
         """The feature, the first bin on the right and the fall in squared error, if any allowed split has one."""
@@ -169,7 +180,7 @@ def grow_trees(
     tasks = min(math.ceil(counts.rows / _ROWS_WORTH_A_TASK), waves * cores)
     blocks = binned_blocks(train, thresholds, layout, [seen_by(run, settings.row_share, seed) for run in runs], tasks)
     counter = share(train.sparkSession, partial(_histograms, layout, default_weight))
-    grower, cached = _Grower(settings, counter, tasks, default_weight, settings.leaf_share * total, seed), []
+    grower, cached = _Grower(settings, layout, counter, tasks, default_weight, settings.leaf_share * total, seed), []
     try:
         for at, run in enumerate(runs):
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))

@@ -1,5 +1,7 @@
 """Large tables are boosted on binned blocks, into the trees that Spark ML grows. The points are made up."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +84,11 @@ def test_the_early_stop_grows_no_tree_twice(train, binned_only, monkeypatch):
     learner = Boosting(trees=6, depth=3, row_share=1.0, feature_share=1.0)
     stopped = learner.fit_while_gaining(train, train, patience=1)
     assert stopped.notes["trees"] == len(grown) == 6
+
+
+def test_tasks_send_no_bins_that_a_feature_lacks(train, binned_only, monkeypatch):
+    sent, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: sent.append(collect(rdd)) or sent[-1])
+    flags = ", ".join(f"double(point[0] > {cut / 10})" for cut in range(20))
+    Boosting(trees=1, depth=1).fit(train.selectExpr("is_default", f"array(point[2], {flags}) AS point"))
+    assert len(sent) == 1 and len(pickle.dumps(sent)) < 2 * 3 * 8 * (32 + 20 * 2)
