@@ -92,3 +92,10 @@ def test_tasks_send_no_bins_that_a_feature_lacks(train, binned_only, monkeypatch
     flags = ", ".join(f"double(point[0] > {cut / 10})" for cut in range(20))
     Boosting(trees=1, depth=1).fit(train.selectExpr("is_default", f"array(point[2], {flags}) AS point"))
     assert len(sent) == 1 and len(pickle.dumps(sent)) < 2 * 3 * 8 * (32 + 20 * 2)
+
+
+def test_a_binned_fit_counts_its_rows_once(train, binned_only, monkeypatch):
+    collected, collect = [], type(train).collect
+    monkeypatch.setattr(type(train), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+    Boosting(trees=1, depth=1).fit(train)
+    assert sum(ROWS in map(sum, zip(*lines)) for lines in collected) == 1
