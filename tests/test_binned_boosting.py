@@ -9,8 +9,10 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from riskloom.models import learners
-from riskloom.models.examples import laid_out
+from riskloom.models.examples import Examples, laid_out
 from riskloom.models.learners import Boosting, Classifier, saved_trees
+from riskloom.models.validation import cross_validate
+from riskloom.runtime import for_each
 from riskloom.sources.outputs import Output
 from tests.support import by_id
 
@@ -99,3 +101,38 @@ def test_a_binned_fit_counts_its_rows_once(train, binned_only, monkeypatch):
     monkeypatch.setattr(type(train), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
     Boosting(trees=1, depth=1).fit(train)
     assert sum(ROWS in map(sum, zip(*lines)) for lines in collected) == 1
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """An entry for each pass over binned blocks."""
+    made, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: made.append(rdd) or collect(rdd))
+    return made
+
+
+@pytest.fixture
+def examples(train, binned_only, monkeypatch) -> Examples:
+    monkeypatch.setattr(learners, "BINNED_FROM_ROWS", ROWS // 2)
+    table = train.selectExpr("*", "'train' AS split", "int(application_id % 5 + 1) AS fold")
+    return Examples(table, list("abcdefg"), list("abcdefg"), {})
+
+
+@pytest.mark.parametrize("room", [10**9, 10**7], ids=["all_at_once", "two_at_once"])
+def test_fits_in_step_get_the_trees_that_they_get_alone(spark, examples, room, monkeypatch):
+    monkeypatch.setattr("riskloom.models.caching._BYTES_PER_CORE", room // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("riskloom.models.histograms._ROWS_WORTH_A_TASK", ROWS // 2)
+    monkeypatch.setattr("riskloom.models.bins._BLOCK_ROWS", ROWS // 6)
+    learner = Boosting(trees=9, depth=3, leaf_rows=8000)
+    conditions = ["fold != 1", "nullif(fold, 2) > 0", "application_id >= 25000"]
+    together = learner.fit_each(examples.train, conditions, seed=7)
+    alone = for_each(spark, conditions, lambda condition: learner.fit(examples.train.where(condition), seed=7))
+    for found, expected in zip(together, alone.values(), strict=True):
+        assert found.noting(seconds=0).notes == expected.noting(seconds=0).notes
+        for field in ("exists", "feature", "cover", "value", "gain"):
+            np.testing.assert_allclose(found.model.nodes[field], expected.model.nodes[field], rtol=1e-9)
+
+
+def test_the_folds_of_a_model_share_their_passes(examples, passes):
+    assert cross_validate(examples, {"boosted": Boosting(trees=2, depth=2)}).count() == 5
+    assert len(passes) == 2 * 2
