@@ -1,6 +1,7 @@
 """Large tables are boosted on binned blocks, into the trees that Spark ML grows. The points are made up."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from riskloom.models import learners
 from riskloom.models.examples import Examples, laid_out
 from riskloom.models.learners import Boosting, Classifier, saved_trees
 from riskloom.models.validation import cross_validate
+from riskloom.operators.frames import derive
+from riskloom.plans import studies
 from riskloom.runtime import for_each
 from riskloom.sources.outputs import Output
 from tests.support import by_id
@@ -136,3 +139,9 @@ def test_fits_in_step_get_the_trees_that_they_get_alone(spark, examples, room, m
 def test_the_folds_of_a_model_share_their_passes(examples, passes):
     assert cross_validate(examples, {"boosted": Boosting(trees=2, depth=2)}).count() == 5
     assert len(passes) == 2 * 2
+
+
+def test_the_folds_of_a_feature_subset_share_their_passes(examples, passes):
+    sides = replace(examples, table=derive(examples.table, split="IF(application_id < 1000, 'test', 'train')"))
+    studies._try_subsets(sides, {"few": ["c", "e"]}, Boosting(trees=1, depth=2))
+    assert len(passes) == 2 + 2
