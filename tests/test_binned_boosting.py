@@ -10,6 +10,7 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from riskloom.models import learners
+from riskloom.models.calibration import CalibratedClassifier
 from riskloom.models.examples import Examples, laid_out
 from riskloom.models.learners import Boosting, Classifier, saved_trees
 from riskloom.models.validation import cross_validate
@@ -145,3 +146,9 @@ def test_the_folds_of_a_feature_subset_share_their_passes(examples, passes):
     sides = replace(examples, table=derive(examples.table, split="IF(application_id < 1000, 'test', 'train')"))
     studies._try_subsets(sides, {"few": ["c", "e"]}, Boosting(trees=1, depth=2))
     assert len(passes) == 2 + 2
+
+
+def test_the_members_of_a_calibrated_model_share_their_passes(examples, passes):
+    calibrated = CalibratedClassifier.fit(examples, Boosting(trees=1, depth=2))
+    assert sum(member.notes["rows"] for member in calibrated.members.values()) == 2 * ROWS
+    assert len(passes) == 2
