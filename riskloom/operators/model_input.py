@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.sql import doubles
 from riskloom.operators.encoding import MISSING_LEVEL, LevelEncoder, OneHotEncoder, TargetEncoder, count_levels
 from riskloom.operators.frames import derive, pick
 from riskloom.operators.lookup import Lookup
@@ -77,12 +78,20 @@ class FeatureEncoder:
 
         Name the `fold` column when the table holds the rows that the encoder was fitted on.
         """
+        scaled, dummies = list(self.standardizer.scales), self.one_hot.dummy_columns()
+        # Each look-up copies its rows field by field, so the finished features pass through them as two arrays.
+        arrays = {"_scaled": doubles(scaled), "_dummies": f"array({', '.join(dummies.values())})"}
+        rows = derive(self.standardizer.transform(prepared), **arrays)
         if self.target:
-            prepared = self.target.transform(prepared, fold)
+            rows = self.target.transform(rows, fold)
         if self.ordinal:
-            prepared = self.ordinal.with_codes(prepared, list(self.ordinal.usual_codes))
-        codes = {name: f"double({name})" for name in ORDINAL_COLUMNS if name in self.features}
-        return derive(self.standardizer.transform(prepared), **codes, **self.one_hot.dummy_columns())
+            rows = self.ordinal.with_codes(rows, list(self.ordinal.usual_codes))
+        return derive(
+            rows,
+            **{name: f"_scaled[{at}]" for at, name in enumerate(scaled)},
+            **{name: f"double({name})" for name in ORDINAL_COLUMNS if name in self.features},
+            **{name: f"_dummies[{at}]" for at, name in enumerate(dummies)},
+        ).drop(*arrays)
 
     def save(self, output: Output) -> None:
         parts = {"target_rates": self.target, "level_codes": self.ordinal}

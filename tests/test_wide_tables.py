@@ -1,13 +1,18 @@
 """Statistics over many numeric columns are taken without making a row of every cell."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from riskloom.operators import selection
 from riskloom.operators.distributions import distributions
+from riskloom.operators.frames import pick
 from riskloom.operators.information import neighbor_information
+from riskloom.operators.model_input import FeatureEncoder
 from riskloom.operators.quality import column_faults
+from riskloom.runtime import checkpoint
 from riskloom.sources.tables import LOANS, read_table, table_path
 
 
@@ -64,3 +69,15 @@ def test_selection_reads_again_only_the_numbers_without_a_correlation(unmelted,
     verdicts = selection.select(frame, ["telling", "same", "gappy"]).verdicts
     assert [verdict.reason for verdict in verdicts] == [None, "constant", "constant"]
     assert asked == ["same", "gappy"]
+
+
+def test_finished_features_pass_the_look_ups_as_arrays(spark, capsys):
+    measures = {f"measure_{at}": f"double(id % {at + 2})" for at in range(12)}
+    keys = {"application_id": "id", "fold": "int(id % 5 + 1)", "is_default": "int(id % 3 = 0)"}
+    rows = checkpoint(pick(spark.range(60), **keys, client_occupation="string(id % 4)", **measures))
+    encoded = FeatureEncoder.fit(rows, ["client_occupation", *measures]).transform(rows, "fold")
+    encoded.explain("formatted")
+    after_the_join = re.search(r"Join condition: None.*?Input \[(\d+)\]", capsys.readouterr().out, re.DOTALL)
+    assert int(after_the_join[1]) < len(measures)
+    assert encoded.columns == rows.columns
+    assert [line.measure_0 for line in encoded.sort("application_id").collect()] == [-1, 1] * 30
