@@ -20,13 +20,17 @@ _ROWS_WORTH_A_TASK = 3_000
 _MOST_ROWS_PER_TASK = 250_000
 
 
+def _single_precision(columns: Iterable[str]) -> list[str]:
+    return [f"float(greatest(-3E38D, least(3E38D, {quoted(name)})))" for name in columns]
+
+
 def point_of(columns: Iterable[str]) -> str:
     """Encoded features as the array that models read, rounded to single precision.
 
     The rounding removes the noise that the order of summation leaves in means and deviations. Without it,
     a value that lies right on a tree's cut could change sides from one run to the next.
     """
-    rounded = (f"double(float(greatest(-3E38D, least(3E38D, {quoted(name)}))))" for name in columns)
+    rounded = (f"double({single})" for single in _single_precision(columns))
     return f"array({', '.join(rounded)})"
 
 
@@ -54,7 +58,10 @@ class Examples:
         """Pack an encoded table. `names` lists the columns of its features, each with the feature's name."""
         counts = dict.fromkeys(("train", "test"), ClassCounts(0, 0))
         counts.update((side, ClassCounts(size["rows"], size["defaults"])) for side, size in side_sizes(encoded).items())
-        table = laid_out(pick(encoded, *BOOKKEEPING, point=point_of(names)), sum(side.rows for side in counts.values()))
+        # Points are rounded to single precision anyway, so they are shuffled and stored at half the size.
+        narrow = pick(encoded, *BOOKKEEPING, point=f"array({', '.join(_single_precision(names))})")
+        rows = laid_out(narrow, sum(side.rows for side in counts.values()))
+        table = derive(rows, point="CAST(point AS array<double>)")
         return cls(table, list(names.values()), list(names), counts, seed)
 
     @property

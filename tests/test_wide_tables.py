@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.models.examples import Examples, point_of
 from riskloom.operators import selection
 from riskloom.operators.distributions import distributions
 from riskloom.operators.frames import pick
@@ -81,3 +82,13 @@ def test_finished_features_pass_the_look_ups_as_arrays(spark, capsys):
     assert int(after_the_join[1]) < len(measures)
     assert encoded.columns == rows.columns
     assert [line.measure_0 for line in encoded.sort("application_id").collect()] == [-1, 1] * 30
+
+
+def test_points_are_stored_in_single_precision_and_read_as_doubles(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr("riskloom.models.examples.checkpoint", lambda rows: kept.append(rows) or checkpoint(rows))
+    keys = {"application_id": "id", "split": "'train'", "fold": "1", "is_default": "int(id % 2)"}
+    encoded = pick(spark.range(5), **keys, third="id / 3", huge="id * 1E300D")
+    points = Examples.of(encoded, {"third": "third", "huge": "huge"}).table.select("point")
+    assert [dict(rows.dtypes)["point"] for rows in (*kept, points)] == ["array<float>", "array<double>"]
+    assert points.collect() == pick(encoded, point=point_of(["third", "huge"])).collect()
