@@ -5,9 +5,10 @@ counts the values in narrow buckets, which tells in which bucket each wanted ran
 passes subdivide just those buckets until each holds a single value. Tasks summarise their rows column
 by column, so only bucket summaries are shuffled. The number that is collected is bounded by the range
 of a double, not by the row count. Two passes settle millions of rows; each further one gains a factor
-of thousands.
+of thousands. The table itself is read once: the passes go over the tasks' counts of its distinct values.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,9 +16,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import quoted
+from riskloom.functions.sql import one_of, quoted
 from riskloom.operators.frames import aggregate, derive, gathered, pick
 
 # A column with at most this many distinct values counts as discrete.
@@ -150,8 +152,18 @@ def order_statistics(
     `ranks` names a series' ranks once the counts of all series are known.
     """
     values = pick(frame, **{f"x{at}": sql for at, sql in enumerate(series.values())}, label=f"coalesce({label}, 0L)")
+    counted = values.mapInArrow(_task_counts, "series int, missing long, counts binary").persist(StorageLevel.DISK_ONLY)
+    try:
+        return _settled(list(series), partial(_summaries, counted, values.dtypes[0][1]), ranks)
+    finally:
+        counted.unpersist()
 
-    first = _summaries(values, dict.fromkeys(range(len(series)), _coarse_parts))
+
+def _settled(
+    series: Sequence[str], summarise: Callable, ranks: Callable[[Distributions, str], Iterable[int]]
+) -> Distributions:
+    """Subdivide buckets until those at the wanted ranks hold a single value."""
+    first = summarise(dict.fromkeys(range(len(series)), _coarse_parts))
     gaps = {row["series"]: row["rows"] for row in first.filter(first["part"].is_null()).to_pylist()}
     buckets = first.drop_null().to_pandas()
     while True:
@@ -166,7 +178,7 @@ def order_statistics(
             int(at): partial(_finer_parts, *(own[name].to_numpy() for name in ("low", "high", "rows")), parts)
             for at, own in wide.groupby("series")
         }
-        buckets = pd.concat([buckets.drop(wide.index), _summaries(values, dividers).drop_null().to_pandas()])
+        buckets = pd.concat([buckets.drop(wide.index), summarise(dividers).drop_null().to_pandas()])
 
 
 def _coarse_parts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,11 +200,30 @@ def _finer_parts(
     return stretch, part
 
 
-def _column_summary(values: np.ndarray, labels: np.ndarray, divide: Callable) -> dict[str, np.ndarray]:
-    """The figures of each part into which `divide` puts some of the values."""
+def _value_counts(values: np.ndarray, labels: np.ndarray) -> bytes:
+    """The distinct values in order, with their rows and sums of labels in the narrowest type that holds them."""
     distinct, counts = np.unique(values + 0, return_counts=True)
     labelled = np.flatnonzero(labels)
     positives = np.bincount(np.searchsorted(distinct, values[labelled]), labels[labelled], len(distinct))
+    narrow = (one.astype(np.min_scalar_type(-1 - int(np.abs(one).max(initial=0)))) for one in (counts, positives))
+    return pickle.dumps((distinct, *narrow))
+
+
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's rows, a few million cells at a time, to the nulls and the `_value_counts` of each series."""
+    for table in gathered(batches):
+        labels, columns, counts = table["label"].to_numpy(), table.columns[:-1], []
+        for column in columns:
+            present = labels[column.is_valid().to_numpy()] if column.null_count else labels
+            counts.append(_value_counts(column.drop_null().to_numpy(), present))
+        missing = [column.null_count for column in columns]
+        yield pa.record_batch({"series": np.arange(len(columns), dtype=np.int32), "missing": missing, "counts": counts})
+
+
+def _column_summary(value_counts: bytes, divide: Callable) -> dict[str, np.ndarray]:
+    """The figures of each part into which `divide` puts some of the values."""
+    distinct, *narrow = pickle.loads(value_counts)
+    counts, positives = (one.astype(np.int64) for one in narrow)
     stretch, part = divide(distinct)
     wanted = stretch >= 0
     distinct, counts, positives, stretch, part = (one[wanted] for one in (distinct, counts, positives, stretch, part))
@@ -211,29 +242,28 @@ def _column_summary(values: np.ndarray, labels: np.ndarray, divide: Callable) ->
         "low": distinct[starts],
         "high": np.maximum.reduceat(distinct, starts),
         "rows": rows,
-        "positives": np.add.reduceat(positives, starts).astype(np.int64),
+        "positives": np.add.reduceat(positives, starts),
         "mean": mean,
         "variance": variance,
     }
 
 
 def _task_summaries(dividers: Mapping[int, Callable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Summarise a task's rows series by series. A line without a part counts a series' nulls."""
-    for table in gathered(batches):
-        labels, found = table["label"].to_numpy(), []
-        for (at, divide), column in zip(dividers.items(), table.columns):
-            present = labels[column.is_valid().to_numpy()] if column.null_count else labels
-            figures = _column_summary(column.drop_null().to_numpy(), present, divide)
+    """Summarise a task's counts series by series. A line without a part counts a series' nulls."""
+    for batch in filter(len, batches):
+        found = []
+        for at, missing, counts in zip(batch["series"].to_pylist(), batch["missing"].to_pylist(), batch["counts"]):
+            figures = _column_summary(counts.as_py(), dividers[at])
             found.append(pa.table({"series": np.full(len(figures["rows"]), at, np.int32), **figures}))
-            if column.null_count:
-                found.append(pa.Table.from_pylist([{"series": at, "rows": column.null_count}], found[-1].schema))
+            if missing:
+                found.append(pa.Table.from_pylist([{"series": at, "rows": missing}], found[-1].schema))
         yield from pa.concat_tables(found).combine_chunks().to_batches()
 
 
-def _summaries(values: DataFrame, dividers: Mapping[int, Callable]) -> pa.Table:
+def _summaries(counted: DataFrame, kind: str, dividers: Mapping[int, Callable]) -> pa.Table:
     """One pass over the series that have a divider, which gives a line for each part that holds any rows."""
-    kind, keys = values.dtypes[0][1], ["series", "stretch", "part"]
-    partials = values.select(*(f"x{at}" for at in dividers), "label").mapInArrow(
+    keys = ["series", "stretch", "part"]
+    partials = counted.where(one_of("series", dividers)).mapInArrow(
         partial(_task_summaries, dividers),
         f"series int, stretch long, part {kind}, low {kind}, high {kind}, "
         "rows long, positives long, mean double, variance double",

@@ -92,3 +92,18 @@ def test_points_are_stored_in_single_precision_and_read_as_doubles(spark, monkey
     points = Examples.of(encoded, {"third": "third", "huge": "huge"}).table.select("point")
     assert [dict(rows.dtypes)["point"] for rows in (*kept, points)] == ["array<float>", "array<double>"]
     assert points.collect() == pick(encoded, point=point_of(["third", "huge"])).collect()
+
+
+def test_exact_quantiles_read_the_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    frame = pick(spark.range(1001), close="1E6D + id", same="1D").mapInArrow(counted, "close double, same double")
+    found = distributions(frame.coalesce(1), ["close", "same"], parts=2, label="1")
+    assert found["close"].median == 1e6 + 500
+    assert found["same"].buckets[["rows", "positives"]].to_numpy().tolist() == [[1001, 1001]]
+    assert read.value == 1001
