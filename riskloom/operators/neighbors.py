@@ -6,7 +6,7 @@ centres are broadcast, some 44,000 for a trillion points; the cells' centres onl
 
 * In the approximate search a point looks at the cells of its nearest regions and visits the nearest of those.
   How many is measured beforehand, by searching exactly for a sample of the points. It travels once to each
-  district of a region's cells, however many of them it visits.
+  district, a run of regions or cells that about fills a tile, however many of its cells it visits.
 * In the exact search the regions are packed into blocks of bounded size. A point first searches its own block,
   which bounds the distance of its neighbours, and then the blocks that the bound does not rule out. With dozens
   of dimensions that is most of them, so the time is quadratic, though evenly spread. The blocks are stored once
@@ -42,10 +42,15 @@ CELL_POINTS_SETTING = "spark.riskloom.cellPoints"
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 6
 _CELLS_PER_TILE = 128
+_CELLS_WORTH_A_TILE = 64
 _CELLS_PER_DIRECTORY_TILE = 8
-_CELLS_PER_DISTRICT = 64
 _CELLS_PER_BLOCK = 64
 _OFFERS_AT_ONCE = 2**20
+# The coordinates on either side of a tile of the approximate search, which are 48 MiB.
+_VALUES_PER_TILE = 6 * 2**20
+# Regions differ in size, and the visitors of a district that overflows its tile travel twice.
+_DISTRICT_FILL = 0.75
+_IDS_PER_REGION = 2**32
 # A point never finds its own id, so the cells' ids start far from those of applications.
 _FIRST_CELL = 0x5CE11 << 44
 # A thousand points tell the recall to about half a percent, however many there are in all.
@@ -151,12 +156,23 @@ class _Search:
         filed = pick(_routed(points, partial(_to_nearest, 1, centres)), ID, "point", cell="cells[0]", reach=INFINITY)
         return cls(checkpoint(filed), rows, centres, cell_points, min(count, rows - 1), seed)
 
-    def _visit(self, visitors: DataFrame, residents: DataFrame, district_cells: int = 1) -> DataFrame:
-        found = visit_cells(visitors, residents, self.count, _CELLS_PER_TILE * self.cell_points, district_cells)
+    def _visit(self, visitors: DataFrame, residents: DataFrame, tile_points: int, district_cells: int = 1) -> DataFrame:
+        found = visit_cells(visitors, residents, self.count, tile_points, district_cells)
         return _closest(found.selectExpr(ID, "inline(found)"), self.count)
 
     def _everywhere(self, few: DataFrame) -> DataFrame:
-        return self._visit(derive(few, cells=f"sequence(0L, {len(self.centres.value) - 1}L)"), self.points)
+        visitors = derive(few, cells=f"sequence(0L, {len(self.centres.value) - 1}L)")
+        return self._visit(visitors, self.points, _CELLS_PER_TILE * self.cell_points)
+
+    def _tiling(self) -> tuple[int, int]:
+        """The points on a side of a tile and the cell ids in a district: as many as fit while every core has work."""
+        regions, dimensions = self.centres.value.shape
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
+        wanted = max(self.rows / math.sqrt(cores) / _DISTRICT_FILL, _CELLS_WORTH_A_TILE * self.cell_points)
+        tile_points = math.ceil(min(wanted, _VALUES_PER_TILE / dimensions))
+        residents = _DISTRICT_FILL * tile_points
+        whole_regions = int(residents * regions / self.rows)
+        return tile_points, whole_regions * _IDS_PER_REGION or math.ceil(residents / self.cell_points)
 
     def _packed(self, points: DataFrame, sizes: dict[int, int]) -> DataFrame:
         """A row (block, cell, members) for each block of the regions of these sizes, in a partition of its own."""
@@ -194,7 +210,7 @@ class _Search:
             regions *= 2
             routed = self._with_nearest_cells(directory, regions)
         visitors = derive(routed, cells=f"slice(cells, 1, {probes})")
-        found = checkpoint(self._visit(visitors, derive(routed, cell="cells[0]"), _CELLS_PER_DISTRICT))
+        found = checkpoint(self._visit(visitors, derive(routed, cell="cells[0]"), *self._tiling()))
         complete = found.where(f"place = {self.count}").select(ID)
         if complete.count() == self.rows:
             return found
@@ -212,7 +228,8 @@ class _Search:
         regions = drawn.where(f"drawn < {literal(_SAMPLE_PER_CENTRE / min(self.cell_points, self.rows))}")
         divided = regions.groupBy("cell").applyInArrow(divide, "cell long, centres array<array<double>>")
         centres = divided.selectExpr("cell", "posexplode(centres) AS (number, point)")
-        return Lookup.of(pick(centres, "cell", "point", **{ID: f"{_FIRST_CELL}L + shiftleft(cell, 32) + number"}))
+        ids = f"{_FIRST_CELL}L + cell * {_IDS_PER_REGION}L + number"
+        return Lookup.of(pick(centres, "cell", "point", **{ID: ids}))
 
     def _with_nearest_cells(self, directory: Lookup, regions: int) -> DataFrame:
         """The points with their nearest `cells` among those of that many regions, the nearest first.

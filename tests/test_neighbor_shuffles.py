@@ -54,3 +54,12 @@ def test_oversampling_sends_a_default_once_for_many_cells(spark, shuffled):
     frame = in_cells_of(spark, 30, np.random.default_rng(3).normal(size=(1000, 20)))
     assert synthetic_defaults(frame, 300).count() == 300
     assert 0 < sum(shuffled) <= 14 * 1000
+
+
+def test_a_point_travels_once_for_several_regions(spark, shuffled, monkeypatch):
+    frame = in_cells_of(spark, 30, np.random.default_rng(4).normal(size=(1000, 20)))
+    found = in_order(nearest_neighbors(frame, recall=0.97))
+    assert shuffled[-2] <= 2 * 1000
+
+    monkeypatch.setattr("riskloom.operators.neighbors._VALUES_PER_TILE", 200 * 20)
+    assert found.equals(in_order(nearest_neighbors(frame, recall=0.97)))
