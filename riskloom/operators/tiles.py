@@ -15,7 +15,9 @@ FOUND = f"{ID} long, found array<struct<distance: double, neighbor_id: long>>"
 _MOST_TASKS = 2**18
 _DISTANCES_AT_ONCE = 2**19
 _RESIDENTS_AT_ONCE = 2**11
-_POINTS_WORTH_A_TASK = 2**16
+_POINTS_WORTH_A_TASK = 2**14
+# Tiles are placed by hash, so it takes spare tasks to keep large ones apart.
+_MOST_TASKS_PER_TILE = 4
 # A district's residents are dealt onto shelves and its visitors into lanes; a tile is one of each.
 _TILE = ("district", "shelf", "lane")
 
@@ -99,11 +101,19 @@ def search_tile(
     return pa.table({ID: ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
 
 
+def _places(cells: np.ndarray, listed: np.ndarray) -> Iterator[np.ndarray]:
+    """For each cell, the places at which it is listed. One sort finds them all."""
+    order = listed.argsort(kind="stable")
+    starts, ends = (listed.searchsorted(cells, side, order) for side in ("left", "right"))
+    return (order[start:end] for start, end in zip(starts, ends))
+
+
 def _search_district(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """Search a tile in which each visitor meets the residents of the `cells` that it lists."""
     listed, homes = visitors["cells"].combine_chunks(), residents["cell"].to_numpy()
     guests, wanted = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
-    meetings = ((guests[wanted == cell], np.flatnonzero(homes == cell)) for cell in np.intersect1d(wanted, homes))
+    cells = np.unique(homes)
+    meetings = ((guests[visits], hosts) for visits, hosts in zip(_places(cells, wanted), _places(cells, homes)))
     return search_tile(count, visitors, residents, meetings)
 
 
@@ -134,7 +144,7 @@ def visit_cells(
     # Tiles cost far more time than their bytes suggest, so Spark is not left to size the tasks.
     tiles = totals(tiling.table, {"tiles": "sum(bigint(lane_count) * shelf_count)"})["tiles"] or 1
     cores = visits.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, tiles * tile_points // _POINTS_WORTH_A_TASK), tiles, _MOST_TASKS)
+    tasks = min(max(cores, tiles * tile_points // _POINTS_WORTH_A_TASK), _MOST_TASKS_PER_TILE * tiles, _MOST_TASKS)
 
     def tiled(side: DataFrame, dealt_to: str, copied_to: str) -> GroupedData:
         places = {

@@ -6,6 +6,7 @@ import pytest
 from riskloom.operators.lookup import BROADCAST_BYTES_SETTING
 from riskloom.operators.neighbors import CELL_POINTS_SETTING, nearest_neighbors
 from riskloom.operators.oversampling import synthetic_defaults
+from riskloom.operators.tiles import visit_cells
 from tests.test_neighbors import all_distances, as_frame, in_order
 
 
@@ -63,3 +64,11 @@ def test_a_point_travels_once_for_several_regions(spark, shuffled, monkeypatch):
 
     monkeypatch.setattr("riskloom.operators.neighbors._VALUES_PER_TILE", 200 * 20)
     assert found.equals(in_order(nearest_neighbors(frame, recall=0.97)))
+
+
+def test_large_tiles_get_spare_tasks_and_visitors_meet_only_their_cells(spark):
+    points = as_frame(spark, np.arange(12)[:, None]).selectExpr("*", "application_id % 6 AS cell", "1E9D AS reach")
+    visitors = points.where("application_id = 0").selectExpr("*", "array(5L, 9L, 1L, 4L) AS cells")
+    found = visit_cells(visitors, points, 5, tile_points=2**17, district_cells=3)
+    assert sorted([pair.neighbor_id for pair in line.found] for line in found.collect()) == [[1, 7], [4, 5, 10, 11]]
+    assert found.rdd.getNumPartitions() > 2
