@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import quoted
 from riskloom.models import shapley
 from riskloom.models.examples import Examples
 from riskloom.models.learners import TREES, saved_trees
@@ -71,8 +72,9 @@ def write_inspection(nodes: DataFrame, rows: DataFrame, features: Sequence[str],
     leading = gains.where(f"gain_rank <= {LEADING_FEATURES}")
 
     def write_drivers() -> DataFrame:
-        effects = melt(shapley.contributions(TreeModels.load(nodes, features), rows), features, keep=MODEL)
-        sizes = aggregate(effects, [*MODEL, "feature"], mean_abs_contribution="avg(abs(value))")
+        effects = shapley.contributions(TreeModels.load(nodes, features), rows)
+        means = aggregate(effects, MODEL, **{name: f"avg(abs({quoted(name)}))" for name in features})
+        sizes = melt(means, features, keep=MODEL, value="mean_abs_contribution")
         return output.write("drivers", gains.join(sizes, [*MODEL, "feature"], "left"))
 
     def write_correlations() -> None:

@@ -6,14 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.models.ensembles import NODE, TreeEnsemble
 from riskloom.models.examples import Examples, point_of
 from riskloom.operators import selection
 from riskloom.operators.distributions import distributions
-from riskloom.operators.frames import pick
+from riskloom.operators.frames import melt, pick
 from riskloom.operators.information import neighbor_information
 from riskloom.operators.model_input import FeatureEncoder
 from riskloom.operators.quality import column_faults
+from riskloom.plans import scoring
 from riskloom.runtime import checkpoint
+from riskloom.sources.outputs import Output
 from riskloom.sources.tables import LOANS, read_table, table_path
 
 
@@ -107,3 +110,14 @@ def test_exact_quantiles_read_the_table_once(spark):
     assert found["close"].median == 1e6 + 500
     assert found["same"].buckets[["rows", "positives"]].to_numpy().tolist() == [[1001, 1001]]
     assert read.value == 1001
+
+
+def test_mean_contributions_are_taken_before_features_become_rows(spark, monkeypatch, tmp_path):
+    melted = []
+    monkeypatch.setattr(scoring, "melt", lambda rows, *own, **named: melted.append(rows) or melt(rows, *own, **named))
+    stump = np.array([[(False, 0, 0, 0, 0), (True, 0, 5, 10, 1), (True, -1, -1, 5, 0), (True, -1, 1, 5, 0)]], NODE)
+    rows, features = pick(spark.range(10), application_id="id", **{"a.b": "id", "idle": "0"}), ["a.b", "idle"]
+    nodes = TreeEnsemble(stump).node_table(spark, "stump", features)
+    drivers = scoring.write_inspection(nodes, rows, features, Output(spark, str(tmp_path)))
+    assert dict(drivers.select("feature", "mean_abs_contribution").collect()) == pytest.approx({"a.b": 1, "idle": 0})
+    assert [lines.count() for lines in melted] == [1]
