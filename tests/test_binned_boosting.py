@@ -152,3 +152,31 @@ def test_the_members_of_a_calibrated_model_share_their_passes(examples, passes):
     calibrated = CalibratedClassifier.fit(examples, Boosting(trees=1, depth=2))
     assert sum(member.notes["rows"] for member in calibrated.members.values()) == 2 * ROWS
     assert len(passes) == 2
+
+
+@pytest.fixture
+def sides(examples) -> Examples:
+    return replace(examples, table=derive(examples.table, split="IF(application_id < 1000, 'test', 'train')"))
+
+
+def assert_same_trees(found: Classifier, expected: Classifier) -> None:
+    assert found.noting(seconds=0).notes == expected.noting(seconds=0).notes
+    for field in ("exists", "feature", "cover", "value", "gain"):
+        np.testing.assert_allclose(found.model.nodes[field], expected.model.nodes[field], rtol=1e-9)
+
+
+def test_feature_subsets_share_their_passes_and_keep_their_figures(sides, passes):
+    subsets, ranker = {"all": list("abcdefg"), "few": ["e", "c"], "others": list("bdfg")}, Boosting(trees=2, depth=2)
+    found = {line["feature_set"]: line for line in studies._try_subsets(sides, subsets, ranker).collect()}
+    assert len(passes) == 2 * (2 * 2)
+    assert len({line["test_auc"] for line in found.values()}) == 3
+    alone = cross_validate(sides.restricted_to(subsets["few"]), {"few": ranker}).toPandas()["auc_roc"]
+    assert (found["few"]["cv_auc_mean"], found["few"]["cv_auc_std"]) == pytest.approx((alone.mean(), alone.std(ddof=0)))
+
+
+def test_a_subset_on_shared_blocks_gets_the_trees_of_its_own_table(examples):
+    learner, subsets = Boosting(trees=9, depth=3), {"most": list("bcdefg"), "few": list("adf")}
+    places = {name: examples.places_of(names) for name, names in subsets.items()}
+    together = learners.fit_together(dict.fromkeys(subsets, learner), examples.train, ["true"], 7, places)
+    for name, names in subsets.items():
+        assert_same_trees(together[name][0], learner.fit(examples.restricted_to(names).train, seed=7))
