@@ -13,7 +13,7 @@ from riskloom.models import learners
 from riskloom.models.calibration import CalibratedClassifier
 from riskloom.models.examples import Examples, laid_out
 from riskloom.models.learners import Boosting, Classifier, saved_trees
-from riskloom.models.validation import cross_validate
+from riskloom.models.validation import cross_validate, fit_and_test
 from riskloom.operators.frames import derive
 from riskloom.plans import studies
 from riskloom.runtime import for_each
@@ -180,3 +180,25 @@ def test_a_subset_on_shared_blocks_gets_the_trees_of_its_own_table(examples):
     together = learners.fit_together(dict.fromkeys(subsets, learner), examples.train, ["true"], 7, places)
     for name, names in subsets.items():
         assert_same_trees(together[name][0], learner.fit(examples.restricted_to(names).train, seed=7))
+
+
+SETTINGS = {
+    "long": Boosting(trees=9, depth=1, learning_rate=0.2),
+    "deep": Boosting(trees=2, depth=3, most_leaves=5, leaf_rows=200),
+}
+
+
+def test_the_settings_of_a_search_share_their_passes(examples, passes):
+    assert cross_validate(examples, SETTINGS).count() == 2 * 5
+    assert len(passes) == 2 * 3 + (9 - 2) * 1
+
+
+def test_models_of_different_settings_get_the_trees_and_scores_that_they_get_alone(sides):
+    settings = SETTINGS | {"weighted": Boosting(trees=2, depth=2, default_weight=20, row_share=0.5)}
+    together, scores = fit_and_test(sides, settings)
+    assert list(together) == list(settings)
+    for name, learner in settings.items():
+        alone = learner.fit(sides.train, sides.seed)
+        assert_same_trees(together[name], alone)
+        expected = by_id(alone.score(sides.test).drop("point"))["score"]
+        np.testing.assert_allclose(by_id(scores.where(f"model_name = '{name}'"))["score"], expected, rtol=1e-10)
