@@ -15,7 +15,7 @@ from riskloom.models.examples import Examples, laid_out
 from riskloom.models.learners import Boosting, Classifier, saved_trees
 from riskloom.models.validation import cross_validate, fit_and_test
 from riskloom.operators.frames import derive
-from riskloom.plans import studies
+from riskloom.plans import studies, training
 from riskloom.runtime import for_each
 from riskloom.sources.outputs import Output
 from tests.support import by_id
@@ -202,3 +202,11 @@ def test_models_of_different_settings_get_the_trees_and_scores_that_they_get_alo
         assert_same_trees(together[name], alone)
         expected = by_id(alone.score(sides.test).drop("point"))["score"]
         np.testing.assert_allclose(by_id(scores.where(f"model_name = '{name}'"))["score"], expected, rtol=1e-10)
+
+
+def test_the_boosted_candidates_are_calibrated_in_the_same_passes(spark, sides, passes, tmp_path):
+    scores = training._calibrated_scores(sides, sides.test, Output(spark, str(tmp_path)), trees=1)
+    assert len(passes) == training.BOOSTED["boosted"].depth
+    alone = CalibratedClassifier.fit(sides, replace(training.BOOSTED["boosted_small"], trees=1))
+    found, expected = by_id(scores.where("model_name = 'boosted_small'")), by_id(alone.score(sides.test))
+    np.testing.assert_allclose(found["calibrated_score"], expected["calibrated_score"], rtol=1e-9)
