@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import one_of, quoted
-from riskloom.operators.frames import aggregate, derive, gathered, pick
+from riskloom.operators.frames import aggregate, derive, gathered, packed, pick
 
 # A column with at most this many distinct values counts as discrete.
 FEW_VALUES = 10
@@ -151,10 +151,12 @@ def order_statistics(
 
     `ranks` names a series' ranks once the counts of all series are known.
     """
-    values = pick(frame, **{f"x{at}": sql for at, sql in enumerate(series.values())}, label=f"coalesce({label}, 0L)")
-    counted = values.mapInArrow(_task_counts, "series int, missing long, counts binary").persist(StorageLevel.DISK_ONLY)
+    values = pick(frame, cells=packed(series.values()), label=f"coalesce({label}, 0L)")
+    kind = values.schema["cells"].dataType.elementType.simpleString()
+    counted = values.mapInArrow(partial(_task_counts, len(series)), "series int, missing long, counts binary")
+    counted.persist(StorageLevel.DISK_ONLY)
     try:
-        return _settled(list(series), partial(_summaries, counted, values.dtypes[0][1]), ranks)
+        return _settled(list(series), partial(_summaries, counted, kind), ranks)
     finally:
         counted.unpersist()
 
@@ -209,15 +211,21 @@ def _value_counts(values: np.ndarray, labels: np.ndarray) -> bytes:
     return pickle.dumps((distinct, *narrow))
 
 
-def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_counts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows, a few million cells at a time, to the nulls and the `_value_counts` of each series."""
-    for table in gathered(batches):
-        labels, columns, counts = table["label"].to_numpy(), table.columns[:-1], []
-        for column in columns:
-            present = labels[column.is_valid().to_numpy()] if column.null_count else labels
-            counts.append(_value_counts(column.drop_null().to_numpy(), present))
-        missing = [column.null_count for column in columns]
-        yield pa.record_batch({"series": np.arange(len(columns), dtype=np.int32), "missing": missing, "counts": counts})
+
+    def by_series(parts: Iterable[pa.Array]) -> np.ndarray:
+        return np.hstack([part.to_numpy(zero_copy_only=False).reshape(-1, width).T.copy() for part in parts])
+
+    for table in gathered(batches, width):
+        labels, parts = table["label"].to_numpy(), [chunk.flatten() for chunk in table["cells"].chunks]
+        columns = by_series(part.fill_null(0) if part.null_count else part for part in parts)
+        missing, counts = [], []
+        for column, present in zip(columns, by_series(part.is_valid() for part in parts)):
+            missing.append(len(present) - np.count_nonzero(present))
+            rows = present if missing[-1] else slice(None)
+            counts.append(_value_counts(column[rows], labels[rows]))
+        yield pa.record_batch({"series": np.arange(width, dtype=np.int32), "missing": missing, "counts": counts})
 
 
 def _column_summary(value_counts: bytes, divide: Callable) -> dict[str, np.ndarray]:

@@ -110,12 +110,20 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
 
 
-def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A task's batches joined into tables of a few million cells, whose summaries are far smaller than they are."""
+def packed(expressions: Iterable[str]) -> str:
+    """SQL expressions of one type as an array, which Spark hands to Python far faster than as many columns."""
+    return f"array({', '.join(expressions)})"
+
+
+def gathered(batches: Iterable[pa.RecordBatch], width: int | None = None) -> Iterator[pa.Table]:
+    """A task's batches joined into tables of a few million cells, whose summaries are far smaller than they are.
+
+    `width` is the number of cells in a row, if they are `packed`.
+    """
     waiting, cells = [], 0
     for batch in filter(len, batches):
         waiting.append(batch)
-        cells += batch.num_rows * batch.num_columns
+        cells += batch.num_rows * (width or batch.num_columns)
         if cells >= _CELLS_AT_ONCE:
             yield pa.Table.from_batches(waiting)
             waiting, cells = [], 0

@@ -121,3 +121,19 @@ def test_mean_contributions_are_taken_before_features_become_rows(spark, monkeyp
     drivers = scoring.write_inspection(nodes, rows, features, Output(spark, str(tmp_path)))
     assert dict(drivers.select("feature", "mean_abs_contribution").collect()) == pytest.approx({"a.b": 1, "idle": 0})
     assert [lines.count() for lines in melted] == [1]
+
+
+@pytest.fixture
+def widths(spark, monkeypatch) -> list[int]:
+    """The number of columns of each table that is handed to Python."""
+    seen, kind = [], type(spark.range(0))
+    hand_over = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda rows, *own: seen.append(len(rows.columns)) or hand_over(rows, *own))
+    return seen
+
+
+def test_exact_quantiles_take_their_columns_as_one_array(spark, widths):
+    columns = {f"x{at}": f"IF(id < {2 * at}, NULL, id * {at + 1}D)" for at in range(20)}
+    found = distributions(pick(spark.range(101), **columns), list(columns), parts=2)
+    assert widths[0] == 2
+    assert [(one.missing, one.median) for one in found.values()] == [(2 * at, (50 + at) * (at + 1)) for at in range(20)]
