@@ -59,10 +59,16 @@ class Examples:
     seed: int = SEED
 
     @classmethod
-    def of(cls, encoded: DataFrame, names: Mapping[str, str], seed: int = SEED) -> "Examples":
-        """Pack an encoded table. `names` lists the columns of its features, each with the feature's name."""
+    def of(
+        cls, encoded: DataFrame, names: Mapping[str, str], seed: int = SEED, divided: DataFrame | None = None
+    ) -> "Examples":
+        """Pack an encoded table. `names` lists the columns of its features, each with the feature's name.
+
+        Given the same rows as they were `divided` before encoding, the sides are counted without its look-ups.
+        """
+        sizes = side_sizes(encoded if divided is None else divided)
         counts = dict.fromkeys(("train", "test"), ClassCounts(0, 0))
-        counts.update((side, ClassCounts(size["rows"], size["defaults"])) for side, size in side_sizes(encoded).items())
+        counts.update((side, ClassCounts(size["rows"], size["defaults"])) for side, size in sizes.items())
         # Points are rounded to single precision anyway, so they are shuffled and stored at half the size.
         narrow = pick(encoded, *BOOKKEEPING, point=f"array({', '.join(_single_precision(names))})")
         rows = laid_out(narrow, sum(side.rows for side in counts.values()))

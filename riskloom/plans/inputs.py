@@ -65,8 +65,9 @@ def divided_loans(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 
 def loan_examples(spark: SparkSession, data_dir: str, seed: int = SEED) -> Examples:
     """The decided applications prepared, split and encoded for modelling."""
-    encoded, encoder = encode_sides(divided_loans(spark, data_dir, seed))
-    return Examples.of(encoded, encoder.names, seed)
+    divided = divided_loans(spark, data_dir, seed)
+    encoded, encoder = encode_sides(divided)
+    return Examples.of(encoded, encoder.names, seed, divided)
 
 
 def _stored_path(spark: SparkSession, folder: str, name: str) -> str:
