@@ -9,6 +9,7 @@ import pytest
 from riskloom.models.ensembles import NODE, TreeEnsemble
 from riskloom.models.examples import Examples, point_of
 from riskloom.operators import selection
+from riskloom.operators.association import correlations, inflation_factors
 from riskloom.operators.distributions import distributions
 from riskloom.operators.frames import melt, pick
 from riskloom.operators.information import neighbor_information
@@ -137,3 +138,13 @@ def test_exact_quantiles_take_their_columns_as_one_array(spark, widths):
     found = distributions(pick(spark.range(101), **columns), list(columns), parts=2)
     assert widths[0] == 2
     assert [(one.missing, one.median) for one in found.values()] == [(2 * at, (50 + at) * (at + 1)) for at in range(20)]
+
+
+def test_checks_and_associations_take_their_columns_as_one_array(spark, widths):
+    rows, names = pick(spark.range(30), a="id", b="IF(id = 0, NULL, id * id)", c="-2 * id"), list("abc")
+    assert [faults["missing"] for faults in column_faults(rows, names).values()] == [0, 1, 0]
+    curved = np.corrcoef(np.arange(1, 30), np.arange(1, 30) ** 2)[0, 1]
+    pairs = correlations(rows, names).sort("feature_1", "feature_2").collect()
+    assert [pair.correlation for pair in pairs] == pytest.approx([curved, -1, -curved])
+    assert [line.is_collinear for line in inflation_factors(rows, names).collect()] == [True, False, True]
+    assert set(widths) == {1}
